@@ -86,9 +86,13 @@ def assign_contract_ids(spark: SparkSession, folder: str, day=BOOKING_DAY) -> Da
     return lg.assign_contract_ids(batch, base)
 
 
-def _book(spark: SparkSession, batch: DataFrame, day: dt.date, ledger: str) -> DataFrame:
-    """Number, stage and write one day's orders into the named ledger; return the staged rows."""
-    base = store.next_id_base(spark, [day], ledger)
+def _book(spark: SparkSession, batch: DataFrame, day: dt.date, ledger: str, exclude: list | None = None) -> DataFrame:
+    """Number, stage and write one day's orders into the named ledger; return the staged rows.
+
+    Ids continue after the highest id on other dates, leaving out ``exclude``
+    as well (days about to be booked again after this one).
+    """
+    base = store.next_id_base(spark, [day, *(exclude or [])], ledger)
     staged = store.stage(lg.assign_contract_ids(batch, base), f"{ledger}/{day.isoformat()}")
     store.replace_dates(staged, ledger)
     publish(run_marker(spark, day), f"last_gen_{ledger}")
@@ -141,6 +145,22 @@ def _mark_booked(spark: SparkSession, run: str, day: dt.date) -> None:
     spark.range(1).select(F.lit(day).alias("day")).write.mode("append").parquet(_progress_path(spark, run))
 
 
+def book_days(spark: SparkSession, orders: DataFrame, days: list, ledger: str, done: set | None = None) -> None:
+    """Book ``days`` of the staged ``orders`` in date order into the named ledger.
+
+    Each day is numbered after the ledger as the earlier days left it,
+    leaving out the later days of the same run, so ids stay gap-free and
+    increase from day to day even when days are booked again.  Days in
+    ``done`` are skipped; each finished day is recorded for a restart.
+    """
+    days = sorted(to_date(d) for d in days)
+    for i, day in enumerate(days):
+        if done and day in done:
+            continue
+        _book(spark, orders.where(F.col("contract_date") == F.lit(day)), day, ledger, days[i + 1 :])
+        _mark_booked(spark, ledger, day)
+
+
 def order_booking_backfill(spark: SparkSession, folder: str, ledger: str = "backfill") -> DataFrame:
     """Book every day of the request stream in date order; return all rows added over the run.
 
@@ -153,12 +173,7 @@ def order_booking_backfill(spark: SparkSession, folder: str, ledger: str = "back
     store.ensure_ledger(spark, t.contracts, ledger)
     staged = store.stage(priced_orders(t.order_requests, t.price_book), f"{ledger}/orders")
     days = sorted(to_date(r["contract_date"]) for r in staged.select("contract_date").distinct().collect())
-    done = booked_days(spark, ledger)
-    for day in days:
-        if day in done:
-            continue
-        _book(spark, staged.where(F.col("contract_date") == F.lit(day)), day, ledger)
-        _mark_booked(spark, ledger, day)
+    book_days(spark, staged, days, ledger, booked_days(spark, ledger))
     return store.read_ledger(spark, t.contracts, ledger).where(F.col("contract_date").isin(days))
 
 

@@ -84,42 +84,46 @@ def _amount(field: Column) -> tuple[Column, Column]:
 def parsed_lines(files: DataFrame) -> DataFrame:
     """Data lines with their typed values and a validity flag.
 
-    Columns: ``file_path, received_at, line_no, line, valid``, the eight
-    ledger columns (NULL where a field is not valid) and ``reason``.
+    Columns: ``file_path, received_at, line_no, line``, the eight ledger
+    columns (NULL unless the line has eight fields), ``reason`` (the first
+    failed check, NULL for a valid line) and ``valid``.  The line is split
+    and unquoted once, in its own projection, before the fields are typed.
     """
+    keep = ["file_path", "received_at", "line_no", "line"]
     lines = file_lines(files).where((F.col("line_no") > 1) & (F.col("line") != ""))
-    f = split_fields(F.col("line"))
-    n = F.size(f)
-    g = [unquote(f.getItem(i)) for i in range(8)]
-    typed = {
-        "account_id": _int(g[0], "bigint"),
-        "contract_id": _int(g[1], "bigint"),
-        "contract_date": _date(g[2]),
-        "product_id": _int(g[4], "int"),
-        "quantity": _int(g[5], "bigint"),
-        "start_date": _date(g[6]),
-        "end_date": _date(g[7]),
-    }
-    amount_ok, amount = _amount(g[3])
-    typed["contract_amount"] = amount
+    split = lines.select(*keep, F.transform(split_fields(F.col("line")), unquote).alias("v"))
+    v = F.col("v")
+    typed = split.select(
+        *keep,
+        F.size(v).alias("n_fields"),
+        _int(F.get(v, 0), "bigint").alias("account_id"),
+        _int(F.get(v, 1), "bigint").alias("contract_id"),
+        _date(F.get(v, 2)).alias("contract_date"),
+        F.get(v, 3).alias("amount_text"),
+        _int(F.get(v, 4), "int").alias("product_id"),
+        _int(F.get(v, 5), "bigint").alias("quantity"),
+        _date(F.get(v, 6)).alias("start_date"),
+        _date(F.get(v, 7)).alias("end_date"),
+    )
+    amount_ok, amount = _amount(F.col("amount_text"))
+    typed = typed.select("*", amount_ok.alias("amount_ok"), amount.alias("contract_amount"))
     checks = [
-        (n == 8, "field_count"),
-        (typed["account_id"].isNotNull(), "account_id"),
-        (typed["contract_id"].isNotNull(), "contract_id"),
-        (typed["contract_date"].isNotNull(), "contract_date"),
-        (amount_ok, "contract_amount"),
-        (typed["product_id"].isNotNull(), "product_id"),
-        (typed["quantity"].isNotNull(), "quantity"),
-        (typed["start_date"].isNotNull(), "start_date"),
-        (typed["end_date"].isNotNull(), "end_date"),
+        (F.col("n_fields") == 8, "field_count"),
+        (F.col("account_id").isNotNull(), "account_id"),
+        (F.col("contract_id").isNotNull(), "contract_id"),
+        (F.col("contract_date").isNotNull(), "contract_date"),
+        (F.col("amount_ok"), "contract_amount"),
+        (F.col("product_id").isNotNull(), "product_id"),
+        (F.col("quantity").isNotNull(), "quantity"),
+        (F.col("start_date").isNotNull(), "start_date"),
+        (F.col("end_date").isNotNull(), "end_date"),
     ]
     reason = F.lit(None).cast("string")
     for ok, name in reversed(checks):
         reason = F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)).otherwise(reason)
-    with_fields = lines.select("file_path", "received_at", "line_no", "line", *[
-        F.when(n == 8, typed[c]).alias(c) for c in FIELD_NAMES
-    ], reason.alias("reason"))
-    return with_fields.withColumn("valid", F.col("reason").isNull())
+    eight = F.col("n_fields") == 8
+    out = typed.select(*keep, *[F.when(eight, F.col(c)).alias(c) for c in FIELD_NAMES], reason.alias("reason"))
+    return out.withColumn("valid", F.col("reason").isNull())
 
 
 def typed_csv_load(files: DataFrame) -> DataFrame:
