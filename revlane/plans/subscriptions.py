@@ -172,3 +172,30 @@ def fit_winback_rates(spark: SparkSession, folder: str) -> DataFrame:
     return fitting.fit_winback_rates(t.contracts, t.winback_bands, AS_OF)
 
 
+
+
+TRAIN_BEFORE = dt.date(2025, 7, 1)
+
+
+def renewal_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance to renew of each term ending in the last year, learned from earlier terms."""
+    from revlane.operators import models
+
+    t = Tables(spark, folder)
+    return models.renewal_model(t.contracts, t.customers, t.products, None, AS_OF, TRAIN_BEFORE, TRAIN_BEFORE)
+
+
+def addon_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance to take an add-on of each term ending in the last year, learned from earlier terms."""
+    from revlane.operators import models
+
+    t = Tables(spark, folder)
+    return models.addon_model(t.contracts, t.customers, t.products, None, AS_OF, TRAIN_BEFORE, TRAIN_BEFORE)
+
+
+def arr_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Projected monthly recurring revenue for the next twelve month ends, by source."""
+    from revlane.operators import projection
+
+    t = Tables(spark, folder)
+    return projection.arr_projection(t.contracts, t.day_curves, t.winback_bands, t.qty_curves, AS_OF)
