@@ -253,3 +253,56 @@ def csv_folder_upload(spark: SparkSession, folder: str) -> DataFrame:
         table_rows.write.mode("overwrite").partitionBy("table_name").parquet(lake_path(spark, "uploads"))
     out = report.select("file_path", "received_at", "table_name", "success", "rows")
     return publish(out, "upload_report")
+
+
+# Plain-SQL statements of the same results, for checking against DuckDB over the same tables.
+
+HEAVY_ACCOUNTS_SQL = """
+SELECT account_id, count(*) AS rows_estimate FROM contracts GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM contracts)
+"""
+
+LEDGER_DEDUPE_SQL = """
+SELECT account_id, min(contract_id) AS contract_id, contract_date, contract_amount, product_id, quantity, start_date, end_date
+FROM contracts GROUP BY ALL
+"""
+
+LEDGER_COPY_SQL = "SELECT * FROM contracts"
+
+ORPHAN_REFERENCES_SQL = """
+WITH dc AS (SELECT DISTINCT contract_id, account_id, product_id FROM contracts)
+SELECT contract_id, account_id, product_id,
+       account_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL) AS missing_account,
+       product_id NOT IN (SELECT product_id FROM products) AS missing_product
+FROM dc
+WHERE account_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)
+   OR product_id NOT IN (SELECT product_id FROM products)
+"""
+
+LEDGER_VALIDATION_SQL = """
+WITH dc AS (SELECT DISTINCT * FROM contracts),
+g AS (SELECT count(*) AS n FROM (SELECT DISTINCT account_id, contract_date, contract_amount, product_id, quantity,
+                                 start_date, end_date FROM contracts))
+SELECT * FROM (VALUES
+  ('repeated_contract_id', (SELECT count(*) FROM contracts) - (SELECT count(*) FROM dc)),
+  ('replayed_order', (SELECT count(*) FROM dc) - (SELECT n FROM g)),
+  ('null_amount', (SELECT count(*) FROM dc WHERE contract_amount IS NULL)),
+  ('zero_amount', (SELECT count(*) FROM dc WHERE contract_amount = 0)),
+  ('negative_amount', (SELECT count(*) FROM dc WHERE contract_amount < 0)),
+  ('end_not_after_start', (SELECT count(*) FROM dc WHERE end_date <= start_date)),
+  ('evergreen_end', (SELECT count(*) FROM dc WHERE end_date = DATE '9999-12-31')),
+  ('booked_after_start', (SELECT count(*) FROM dc WHERE contract_date > start_date)),
+  ('unknown_account', (SELECT count(*) FROM dc WHERE account_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL))),
+  ('unknown_product', (SELECT count(*) FROM dc WHERE product_id NOT IN (SELECT product_id FROM products))),
+  ('quantity_over_9999', (SELECT count(*) FROM dc WHERE quantity > 9999))
+) AS t(rule, failing)
+"""
+
+LATE_REQUEST_MONITOR_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM order_requests)
+SELECT CAST(timezone('UTC', requested_at) AS DATE) AS booking_day, count(*) AS requests,
+       count(*) FILTER (WHERE CAST(timezone('UTC', received_at) AS DATE) > CAST(timezone('UTC', requested_at) AS DATE)) AS late,
+       max(floor(epoch_us(received_at - requested_at) / 1000000))::BIGINT AS max_delay_seconds
+FROM r GROUP BY 1
+"""
+

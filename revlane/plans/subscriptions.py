@@ -199,3 +199,139 @@ def arr_projection(spark: SparkSession, folder: str) -> DataFrame:
 
     t = Tables(spark, folder)
     return projection.arr_projection(t.contracts, t.day_curves, t.winback_bands, t.qty_curves, AS_OF)
+
+
+# Plain-SQL statements of the same results, for checking against DuckDB over the same tables.
+
+_USED = "used AS (SELECT DISTINCT * FROM contracts WHERE contract_date <= DATE '2026-06-30')"
+
+SUBSCRIPTION_TERMS_SQL = """
+WITH dc AS (SELECT DISTINCT * FROM contracts)
+SELECT account_id, product_id, end_date, sum(quantity) AS quantity, sum(contract_amount) AS amount,
+       min(start_date) AS first_start, max(contract_date) AS last_booked, count(*) AS contracts
+FROM dc GROUP BY 1, 2, 3
+"""
+
+RENEWAL_OUTCOMES_SQL = f"""
+WITH {_USED},
+terms AS (SELECT account_id, product_id, end_date, sum(quantity) AS quantity FROM used
+          WHERE end_date <= DATE '2026-06-30' GROUP BY 1, 2, 3),
+succ AS (SELECT account_id, product_id, start_date AS end_date, sum(quantity) AS next_quantity FROM used GROUP BY 1, 2, 3)
+SELECT t.account_id, t.product_id, t.end_date, t.quantity, s.next_quantity IS NOT NULL AS renewed, s.next_quantity,
+       CASE WHEN s.next_quantity IS NULL THEN 'lost' WHEN s.next_quantity > t.quantity THEN 'up'
+            WHEN s.next_quantity < t.quantity THEN 'down' ELSE 'flat' END AS outcome
+FROM terms t LEFT JOIN succ s USING (account_id, product_id, end_date)
+"""
+
+RENEWAL_RATE_BY_MONTH_SQL = f"""
+WITH o AS ({RENEWAL_OUTCOMES_SQL})
+SELECT CAST(last_day(end_date) AS DATE) AS month_end, count(*) AS ending, count(*) FILTER (WHERE renewed) AS renewed,
+       count(*) FILTER (WHERE outcome = 'up') AS up, count(*) FILTER (WHERE outcome = 'down') AS down,
+       count(*) FILTER (WHERE outcome = 'flat') AS flat,
+       CAST(count(*) FILTER (WHERE renewed) AS DOUBLE) / count(*) AS renewal_rate
+FROM o GROUP BY 1
+"""
+
+RENEWAL_CALENDAR_SQL = f"""
+WITH {_USED},
+terms AS (SELECT account_id, product_id, end_date, sum(quantity) AS quantity, sum(contract_amount) AS amount FROM used
+          WHERE end_date > DATE '2026-06-30' AND end_date <= DATE '2027-06-30' GROUP BY 1, 2, 3)
+SELECT CAST(last_day(end_date) AS DATE) AS month_end, count(*) AS terms, sum(quantity) AS quantity,
+       CAST(sum(amount) AS DOUBLE) / 12 AS monthly_arr_at_stake,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM used u WHERE u.account_id = t.account_id
+                        AND u.product_id = t.product_id AND u.start_date = t.end_date)) AS renewed
+FROM terms t GROUP BY 1
+"""
+
+RENEWALS_DUE_SQL = f"""
+WITH {_USED},
+due AS (SELECT account_id, product_id, end_date, sum(quantity) AS active_quantity FROM used
+        WHERE end_date >= DATE '2026-06-30' AND end_date <= DATE '2026-06-30' + INTERVAL 59 DAY GROUP BY 1, 2, 3)
+SELECT d.account_id, d.product_id, d.end_date, d.active_quantity,
+       CAST(d.end_date - DATE '2026-06-30' + 1 AS INTEGER) AS days_to_expiry,
+       NOT EXISTS (SELECT 1 FROM used u WHERE u.account_id = d.account_id AND u.product_id = d.product_id
+                   AND u.start_date = d.end_date) AS eligible_for_renewal
+FROM due d
+"""
+
+RENEWAL_PROPENSITY_SQL = f"""
+WITH due AS ({RENEWALS_DUE_SQL}),
+w AS (SELECT DISTINCT days, weight FROM day_curves WHERE curve = 'renewal')
+SELECT d.*, CASE WHEN NOT eligible_for_renewal THEN 0.0
+    ELSE w.weight * CASE WHEN active_quantity <= 10 THEN 0.99 WHEN active_quantity > 25 THEN 0.9995
+                         ELSE (active_quantity - 9) / 15.0 * (0.9995 - 0.99) + 0.99 END END AS act_renewal_prob
+FROM due d LEFT JOIN w ON w.days = d.days_to_expiry
+"""
+
+RENEWAL_EXPECTATION_SQL = f"""
+WITH p AS ({RENEWAL_PROPENSITY_SQL})
+SELECT product_id, count(*) AS due_terms, count(*) FILTER (WHERE eligible_for_renewal) AS eligible_terms,
+       coalesce(sum(act_renewal_prob / 100), 0) AS expected_renewals,
+       coalesce(sum(act_renewal_prob / 100 * active_quantity), 0) AS expected_seats
+FROM p GROUP BY 1
+"""
+
+ACTIVE_SUBSCRIPTIONS_SQL = f"""
+WITH {_USED}
+SELECT account_id, product_id, end_date, sum(quantity) AS active_quantity FROM used
+WHERE start_date < DATE '2026-06-30' AND end_date >= DATE '2026-06-30' GROUP BY 1, 2, 3
+"""
+
+ADDON_ELIGIBLE_SQL = f"""
+WITH a AS ({ACTIVE_SUBSCRIPTIONS_SQL})
+SELECT * FROM a WHERE end_date > DATE '2026-06-30' AND NOT EXISTS (
+    SELECT 1 FROM contracts c WHERE c.account_id = a.account_id AND c.product_id = a.product_id
+      AND c.contract_date <= DATE '2026-06-30' AND c.start_date >= DATE '2026-06-30')
+"""
+
+LAPSED_SUBSCRIPTIONS_SQL = """
+SELECT account_id, product_id, max(end_date) AS last_end, CAST(DATE '2026-06-30' - max(end_date) AS INTEGER) AS days_since_exp
+FROM contracts WHERE contract_date <= DATE '2026-06-30' GROUP BY 1, 2 HAVING max(end_date) < DATE '2026-06-30'
+"""
+
+WINBACK_PROPENSITY_SQL = f"""
+WITH l AS ({LAPSED_SUBSCRIPTIONS_SQL}),
+m AS (SELECT l.*, b.recap_prob, row_number() OVER (PARTITION BY l.account_id, l.product_id ORDER BY b.min_days) AS rk
+      FROM l LEFT JOIN winback_bands b ON l.days_since_exp BETWEEN b.min_days AND b.max_days)
+SELECT account_id, product_id, last_end, days_since_exp, recap_prob * 0.01 AS act_recap_prob FROM m WHERE rk = 1
+"""
+
+LAUNCHED_PRODUCTS_SQL = """
+SELECT product_id, ptype_id, intro_date,
+       CAST(12 * (2026 - year(intro_date)) + 6 - month(intro_date) AS INTEGER) AS months_since_launch
+FROM products WHERE intro_date <= DATE '2026-06-30'
+"""
+
+ACQUISITION_RATE_SQL = f"""
+WITH l AS ({LAUNCHED_PRODUCTS_SQL}), c AS (SELECT DISTINCT * FROM logo_curve)
+SELECT l.product_id, l.ptype_id, l.months_since_launch, c.new_logos_per_month,
+       c.new_logos_per_month / 30.0 * 100 AS prob
+FROM l LEFT JOIN c ON c.ptype_id = l.ptype_id AND c.months_since_launch = least(l.months_since_launch, 12)
+"""
+
+WHITESPACE_PAIRS_SQL = f"""
+WITH l AS ({LAUNCHED_PRODUCTS_SQL})
+SELECT cu.customer_id, l.product_id FROM customers cu CROSS JOIN l
+WHERE NOT EXISTS (SELECT 1 FROM contracts c WHERE c.contract_date <= DATE '2026-06-30'
+                  AND c.account_id = cu.customer_id AND c.product_id = l.product_id)
+"""
+
+DRAW_SQL = "((CAST(('0x' || substr(md5({text}), 1, 8)) AS UBIGINT) + 0.5) / 4294967296.0 * 100)"
+
+SAMPLE_ONE_PER_GROUP_SQL = f"""
+WITH w AS ({WHITESPACE_PAIRS_SQL}), l AS ({LAUNCHED_PRODUCTS_SQL}),
+d AS (SELECT product_id, customer_id,
+             {DRAW_SQL.format(text="'42|prospect|2026-06-30|' || product_id || '|' || customer_id")} AS u FROM w),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY u, customer_id) AS rk FROM d)
+SELECT l.product_id, r.customer_id FROM l LEFT JOIN r ON r.product_id = l.product_id AND r.rk = 1
+"""
+
+ASSIGN_CHANGE_TYPE_SQL = f"""
+WITH d AS ({RENEWALS_DUE_SQL}),
+u AS (SELECT account_id, product_id, end_date, active_quantity,
+             {DRAW_SQL.format(text="'42|updown|2026-06-30|' || account_id || '|' || product_id || '|' || strftime(end_date, '%Y-%m-%d')")} AS u
+      FROM d)
+SELECT account_id, product_id, end_date, u,
+       CASE WHEN u <= 12.5 THEN 'up' WHEN active_quantity <> 1 AND u >= 90.0 THEN 'down' ELSE 'flat' END AS change_type
+FROM u
+"""

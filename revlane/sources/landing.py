@@ -45,6 +45,15 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
+RAW_SCHEMA = ", ".join(f"c{i} STRING" for i in range(8))
+CSV_LINE = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+
+
+def field_count(line: Column) -> Column:
+    """Number of comma-separated fields, not counting commas inside double quotes."""
+    return F.size(F.split(F.regexp_replace(line, '"[^"]*"', ""), ",", -1))
+
+
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line, splitting only on commas outside double quotes."""
     return F.split(line, FIELD_SPLIT, -1)
@@ -91,19 +100,19 @@ def parsed_lines(files: DataFrame) -> DataFrame:
     """
     keep = ["file_path", "received_at", "line_no", "line"]
     lines = file_lines(files).where((F.col("line_no") > 1) & (F.col("line") != ""))
-    split = lines.select(*keep, F.transform(split_fields(F.col("line")), unquote).alias("v"))
-    v = F.col("v")
+    split = lines.select(*keep, field_count(F.col("line")).alias("n_fields"), F.from_csv("line", RAW_SCHEMA, CSV_LINE).alias("v"))
+    v = [F.coalesce(F.col(f"v.c{i}"), F.lit("")) for i in range(8)]
     typed = split.select(
         *keep,
-        F.size(v).alias("n_fields"),
-        _int(F.get(v, 0), "bigint").alias("account_id"),
-        _int(F.get(v, 1), "bigint").alias("contract_id"),
-        _date(F.get(v, 2)).alias("contract_date"),
-        F.get(v, 3).alias("amount_text"),
-        _int(F.get(v, 4), "int").alias("product_id"),
-        _int(F.get(v, 5), "bigint").alias("quantity"),
-        _date(F.get(v, 6)).alias("start_date"),
-        _date(F.get(v, 7)).alias("end_date"),
+        "n_fields",
+        _int(v[0], "bigint").alias("account_id"),
+        _int(v[1], "bigint").alias("contract_id"),
+        _date(v[2]).alias("contract_date"),
+        v[3].alias("amount_text"),
+        _int(v[4], "int").alias("product_id"),
+        _int(v[5], "bigint").alias("quantity"),
+        _date(v[6]).alias("start_date"),
+        _date(v[7]).alias("end_date"),
     )
     amount_ok, amount = _amount(F.col("amount_text"))
     typed = typed.select("*", amount_ok.alias("amount_ok"), amount.alias("contract_amount"))
