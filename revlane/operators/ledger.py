@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlane.functions.dates import to_date
+from revlane.functions.dims import bounded_broadcast
 from revlane.sources.schemas import LEDGER_COLUMNS, ORDER_COLUMNS
 
 FIRST_CONTRACT_ID = 10002
@@ -111,7 +112,7 @@ def ledger_validation(contracts: DataFrame, customers: DataFrame, products: Data
     total = contracts.count()
     d = distinct_contracts(contracts)
     prod_ids = products.select("product_id").distinct().withColumn("_known", F.lit(True))
-    flagged = d.join(F.broadcast(prod_ids), "product_id", "left")
+    flagged = d.join(bounded_broadcast(prod_ids, size_of=products), "product_id", "left")
     amt = F.col("contract_amount")
     per_account = flagged.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("ids"),
@@ -161,7 +162,7 @@ def orphan_references(contracts: DataFrame, customers: DataFrame, products: Data
         customers.select(F.col("customer_id").alias("account_id")), "account_id", "left_anti"
     ).withColumn("missing_account", F.lit(True))
     prod_ids = products.select("product_id").distinct().withColumn("_known", F.lit(True))
-    j = d.join(missing_acc, "account_id", "left").join(F.broadcast(prod_ids), "product_id", "left")
+    j = d.join(missing_acc, "account_id", "left").join(bounded_broadcast(prod_ids, size_of=products), "product_id", "left")
     out = j.select(
         "contract_id",
         "account_id",

@@ -1,7 +1,9 @@
 """Monthly recurring revenue: snapshot, beginning/end balances and the bridge.
 
-Amounts stay exact decimals through every sum and comparison; a balance is
-divided by 12 only when it is reported, as ``cast(sum as double) / 12``.
+Amounts stay exact through every sum and comparison: they are carried as
+whole cents in 64-bit integers (``decimal(18,2)`` amounts scaled by 100),
+which sum and sort much faster than wide decimals; a balance is divided by 12
+only when it is reported, as ``cents / 1200`` in double.
 
 Plan shape.  Copies of a contract (same ``contract_id``) are removed first,
 with a partial aggregate.  Each contract is then expanded to the month ends it
@@ -19,6 +21,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlane.functions.dates import month_ends_before, to_date
 
@@ -28,9 +31,14 @@ SERIES_KEYS = ["account_id", "product_id"]
 EXACT = "arr_amount"
 
 
-def monthly(amount: Column) -> Column:
-    """Report an exact monthly-revenue sum: one twelfth, as double."""
-    return amount.cast("double") / F.lit(12.0)
+def monthly(cents: Column) -> Column:
+    """Report an exact sum of whole-term amounts in cents: one twelfth, in currency units, as double."""
+    return cents.cast("double") / F.lit(1200.0)
+
+
+def to_cents(amount: Column) -> Column:
+    """A ``decimal(18,2)`` amount as exact whole cents."""
+    return (amount * F.lit(100)).cast("long")
 
 
 def distinct_contracts(contracts: DataFrame) -> DataFrame:
@@ -86,18 +94,62 @@ def active_month_ends(contracts: DataFrame, through=THROUGH, keep=("account_id",
 
 
 def snapshot_exact(contracts: DataFrame, through=THROUGH) -> DataFrame:
-    """``account_id, product_id, month_end, arr_amount``: exact sums of whole-term amounts.
+    """``account_id, product_id, month_end, arr_amount``: exact sums of whole-term amounts, in cents.
 
     NULL amounts are skipped; the sum is NULL when all are NULL.
+
+    Computed from change events instead of expanding every contract: a
+    contract adds its amount at the month end of its start and removes it
+    after its last active month end.  Events are summed per
+    (account, product, month end) with partial aggregation (two rows per
+    contract cross the shuffle, not one per active month), running totals
+    come from one window per (account, product) series, which holds at most
+    one row per month end, and each running total is expanded to the month
+    ends it holds for.
     """
+    through = to_date(through)
     c = distinct_contracts(
         contracts.select("contract_id", "account_id", "product_id", "contract_amount", "start_date", "end_date")
     )
-    return (
-        active_month_ends(c, through)
-        .groupBy("account_id", "product_id", "month_end")
-        .agg(F.sum("contract_amount").alias(EXACT))
+    first = F.last_day("start_date")
+    last = F.least(month_ends_before("end_date"), F.lit(through))
+    amt = F.coalesce(to_cents(F.col("contract_amount")), F.lit(0).cast("long"))
+    known = F.col("contract_amount").isNotNull().cast("long")
+    ev = F.explode(
+        F.array(
+            F.struct(first.alias("m"), amt.alias("d_amt"), known.alias("d_known"), F.lit(1).cast("long").alias("d_n")),
+            F.struct(
+                F.last_day(F.add_months(last, 1)).alias("m"),
+                (-amt).alias("d_amt"),
+                (-known).alias("d_known"),
+                F.lit(-1).cast("long").alias("d_n"),
+            ),
+        )
+    )
+    events = (
+        c.where(first <= last)
+        .select(*SERIES_KEYS, ev.alias("e"))
+        .groupBy(*SERIES_KEYS, F.col("e.m").alias("month_end"))
+        .agg(F.sum("e.d_amt").alias("d_amt"), F.sum("e.d_known").alias("d_known"), F.sum("e.d_n").alias("d_n"))
     )
+    w = Window.partitionBy(*SERIES_KEYS).orderBy("month_end")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    state = events.select(
+        *SERIES_KEYS,
+        "month_end",
+        F.sum("d_amt").over(running).alias("amt"),
+        F.sum("d_known").over(running).alias("known"),
+        F.sum("d_n").over(running).alias("n"),
+        F.lead("month_end").over(w).alias("next_m"),
+    ).where(F.col("n") > 0)
+    span = (F.year("next_m") - F.year("month_end")) * 12 + F.month("next_m") - F.month("month_end") - 1
+    value = F.when(F.col("known") > 0, F.col("amt"))
+    return state.select(
+        *SERIES_KEYS,
+        "month_end",
+        value.alias("v"),
+        F.explode(F.sequence(F.lit(0), span)).alias("k"),
+    ).select(*SERIES_KEYS, F.last_day(F.add_months("month_end", F.col("k"))).alias("month_end"), F.col("v").alias(EXACT))
 
 
 def arr_monthly_snapshot(contracts: DataFrame, through=THROUGH, scaled: bool = True) -> DataFrame:
@@ -109,7 +161,7 @@ def arr_monthly_snapshot(contracts: DataFrame, through=THROUGH, scaled: bool = T
     """
     snap = snapshot_exact(contracts, through)
     if not scaled:
-        return snap
+        return snap.withColumn(EXACT, (F.col(EXACT).cast(T.DecimalType(38, 0)) / F.lit(100)).cast(T.DecimalType(38, 2)))
     return snap.select(*SERIES_KEYS, "month_end", monthly(F.col(EXACT)).alias("monthly_arr_local"))
 
 

@@ -1,6 +1,6 @@
 """Reports built on the snapshot and the bridges: waterfall, retention, cohorts, rankings.
 
-Every report aggregates exact decimal balances and divides by 12 last.
+Every report aggregates exact balances (whole cents) and divides by 12 last.
 Inputs are the exact frames of :mod:`revlane.operators.revenue`
 (``arr_amount`` for snapshots, ``eop``/``bop``/``bridge_category`` for bridges).
 """
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlane.functions.dates import calendar_months_between, to_date
+from revlane.functions.dims import bounded_broadcast
 from revlane.operators.revenue import EXACT, monthly
 
 
@@ -65,26 +66,35 @@ def logo_churn_by_month(bridge: DataFrame) -> DataFrame:
 def net_revenue_retention(bridge: DataFrame) -> DataFrame:
     """Net and gross revenue retention against the accounts paying twelve months earlier.
 
-    Base rows are shifted forward twelve months and joined to the bridge on
-    (account, month end), a join of unique keys on both sides.  Only month
-    ends present in the bridge are reported.
+    Each bridge row is emitted twice: as the current balance at its month
+    end and, when positive, as a base balance twelve months later.  One
+    aggregate per (account, month end) pairs them, and one per month end sums
+    them, so the bridge is read once and never joined with itself.  Only
+    month ends present in the bridge are reported.
     """
-    base = bridge.where(F.col("eop") > 0).select(
+    shifted = F.last_day(F.add_months("month_end", 12))
+    rows = bridge.select(
         "account_id",
-        F.last_day(F.add_months("month_end", 12)).alias("month_end"),
-        F.col("eop").alias("base"),
+        F.explode(
+            F.array(
+                F.struct(F.col("month_end").alias("m"), F.col("eop").alias("cur"), F.lit(None).cast("long").alias("base"), F.lit(1).alias("present")),
+                F.struct(shifted.alias("m"), F.lit(None).cast("long").alias("cur"), F.when(F.col("eop") > 0, F.col("eop")).alias("base"), F.lit(0).alias("present")),
+            )
+        ).alias("r"),
+    ).select("account_id", "r.*")
+    per_account = rows.groupBy("account_id", "m").agg(
+        F.max("cur").alias("cur"), F.max("base").alias("base"), F.max("present").alias("present")
     )
-    current = bridge.select("account_id", "month_end", F.col("eop").alias("cur"))
-    months = bridge.select("month_end").distinct()
     e = F.coalesce(F.col("cur"), F.lit(0))
-    joined = base.join(current, ["account_id", "month_end"], "left").join(months, "month_end", "left_semi")
-    agg = joined.groupBy("month_end").agg(
-        F.count(F.lit(1)).alias("base_accounts"),
+    has_base = F.col("base").isNotNull()
+    agg = per_account.groupBy(F.col("m").alias("month_end")).agg(
+        F.count(F.when(has_base, 1)).alias("base_accounts"),
         F.sum("base").alias("base_sum"),
-        F.sum(e).alias("cur_sum"),
-        F.sum(F.least(e, F.col("base"))).alias("kept_sum"),
+        F.sum(F.when(has_base, e)).alias("cur_sum"),
+        F.sum(F.when(has_base, F.least(e, F.col("base")))).alias("kept_sum"),
+        F.max("present").alias("present"),
     )
-    return agg.select(
+    return agg.where((F.col("present") == 1) & (F.col("base_accounts") > 0)).select(
         "month_end",
         "base_accounts",
         monthly(F.col("base_sum")).alias("base_eop"),
@@ -149,7 +159,7 @@ def arr_by_product_family(snapshot: DataFrame, products: DataFrame) -> DataFrame
     ``products`` forms a NULL group of its own.
     """
     fam = products.select("product_id", "pfamily_id", "ptype_id")
-    s = snapshot.join(F.broadcast(fam), "product_id", "left")
+    s = snapshot.join(bounded_broadcast(fam, size_of=products), "product_id", "left")
     per_account = s.groupBy("month_end", "pfamily_id", "ptype_id", "account_id").agg(
         F.count(F.lit(1)).alias("subs"), F.sum(EXACT).alias("amt")
     )
@@ -165,7 +175,7 @@ def account_regions(customers: DataFrame, countries: DataFrame) -> DataFrame:
     """``account_id, region_id`` through the customer's country (NULL when unknown)."""
     geo = countries.select("country_id", "region_id")
     return customers.select(F.col("customer_id").alias("account_id"), "country_id").join(
-        F.broadcast(geo), "country_id", "left"
+        bounded_broadcast(geo, size_of=countries), "country_id", "left"
     ).select("account_id", "region_id")
 
 
