@@ -202,14 +202,18 @@ def ledger_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """Merge valid booking-export rows into the ledger by contract id, latest delivery winning.
 
-    Invalid lines are quarantined as a table; the merged ledger is written
-    as a table.  The merge is a pure function of the ledger and the files,
-    so loading the same files again, or after a stop, gives the same table.
+    Every line is parsed once (the parsed lines are kept for both uses);
+    invalid lines are quarantined as a table and the merged ledger is
+    written as a table.  The merge is a pure function of the ledger and the
+    files, so loading the same files again, or after a stop, gives the same table.
     """
     t = Tables(spark, folder)
-    publish(landing.quarantine(t.landing_files), "ledger_file_quarantine")
-    merged = landing.merge_into_ledger(t.contracts, landing.typed_csv_load(t.landing_files))
-    return publish(merged.select(*LEDGER_COLUMNS), "contracts_merged")
+    parsed = landing.parsed_lines(t.landing_files).persist()
+    publish(parsed.where(~F.col("valid")).select("file_path", "received_at", "line_no", "line", "reason"), "ledger_file_quarantine")
+    valid = parsed.where("valid").select("file_path", "received_at", "line_no", *LEDGER_COLUMNS)
+    merged = publish(landing.merge_into_ledger(t.contracts, valid).select(*LEDGER_COLUMNS), "contracts_merged")
+    parsed.unpersist()
+    return merged
 
 
 def csv_folder_upload(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,7 +100,10 @@ def parsed_lines(files: DataFrame) -> DataFrame:
     """
     keep = ["file_path", "received_at", "line_no", "line"]
     lines = file_lines(files).where((F.col("line_no") > 1) & (F.col("line") != ""))
-    split = lines.select(*keep, field_count(F.col("line")).alias("n_fields"), F.from_csv("line", RAW_SCHEMA, CSV_LINE).alias("v"))
+    # The parsed fields come out of a generator (a one-element array), so a
+    # later filter on validity reads them instead of re-parsing the line.
+    parsed = F.struct(field_count(F.col("line")).alias("n_fields"), F.from_csv("line", RAW_SCHEMA, CSV_LINE).alias("v"))
+    split = lines.select(*keep, F.inline(F.array(parsed)))
     v = [F.coalesce(F.col(f"v.c{i}"), F.lit("")) for i in range(8)]
     typed = split.select(
         *keep,

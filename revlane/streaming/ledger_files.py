@@ -91,15 +91,16 @@ def merge_delivery(spark: SparkSession, job: str, files: DataFrame, batch_id: in
     else:
         merged = best_versions(loaded).withColumn("bucket", contract_bucket())
         replaced = None
+    changed = loaded.select("contract_id", "account_id")
+    if replaced is not None:
+        changed = changed.unionByName(replaced)
+    changed = changed.distinct().checkpoint()
     merged = merged.checkpoint()
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
         _versions_path(spark, job)
     )
-    changed = loaded.select("contract_id", "account_id")
-    if replaced is not None:
-        changed = changed.unionByName(replaced)
     parsed.unpersist()
-    return changed.distinct().checkpoint()
+    return changed
 
 
 def current_ledger(spark: SparkSession, job: str, contracts: DataFrame) -> DataFrame:
