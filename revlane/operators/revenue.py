@@ -3,7 +3,7 @@
 Amounts stay exact through every sum and comparison: they are carried as
 whole cents in 64-bit integers (``decimal(18,2)`` amounts scaled by 100),
 which sum and sort much faster than wide decimals; a balance is divided by 12
-only when it is reported, as ``cents / 1200`` in double.
+only when it is reported, as the double of the exact sum over 12.
 
 Plan shape.  Copies of a contract (same ``contract_id``) are removed first,
 with a partial aggregate.  Each contract is then expanded to the month ends it
@@ -32,8 +32,12 @@ EXACT = "arr_amount"
 
 
 def monthly(cents: Column) -> Column:
-    """Report an exact sum of whole-term amounts in cents: one twelfth, in currency units, as double."""
-    return cents.cast("double") / F.lit(1200.0)
+    """Report an exact sum of whole-term amounts given in cents: one twelfth, as double.
+
+    Written as ``(cents / 100) / 12`` so the result equals casting the exact
+    decimal sum to double and dividing by 12.
+    """
+    return cents.cast("double") / F.lit(100.0) / F.lit(12.0)
 
 
 def to_cents(amount: Column) -> Column:

@@ -200,3 +200,25 @@ def cross_sell_events(snapshot: DataFrame) -> DataFrame:
     return prior.join(
         held.withColumnRenamed("month_end", "prior_month"), ["account_id", "prior_month"], "inner"
     ).select("account_id", "product_id", "month_end", "products_before")
+
+
+def quick_ratio_by_month(bridge: DataFrame) -> DataFrame:
+    """Growth efficiency per month: revenue gained over revenue lost.
+
+    From the filled bridge: ``gained`` sums the change of New Customer and
+    Upsell rows, ``lost`` sums the (positive) loss of Lost Customer and
+    Downsell rows; ``quick_ratio = gained / lost``, NULL when nothing was lost.
+    """
+    chg = F.col("eop") - F.col("bop")
+    cat = F.col("bridge_category")
+    agg = bridge.groupBy("month_end").agg(
+        F.sum(F.when(cat.isin("New Customer", "Upsell"), chg)).alias("gained"),
+        F.sum(F.when(cat.isin("Lost Customer", "Downsell"), -chg)).alias("lost"),
+    )
+    gained, lost = F.coalesce(F.col("gained"), F.lit(0)), F.coalesce(F.col("lost"), F.lit(0))
+    return agg.select(
+        "month_end",
+        monthly(gained).alias("gained_arr"),
+        monthly(lost).alias("lost_arr"),
+        F.when(lost > 0, gained.cast("double") / lost.cast("double")).alias("quick_ratio"),
+    )

@@ -317,3 +317,19 @@ CROSS_SELL_EVENTS_SQL = (
         AND s.month_end = CAST(last_day(f.first_month - INTERVAL 1 MONTH) AS DATE)
     GROUP BY 1, 2, 3"""
 )
+
+
+def quick_ratio_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue gained (new, upsell) over revenue lost (churn, downsell) per month."""
+    return rr.quick_ratio_by_month(rv.dense_bridge_exact(Tables(spark, folder).contracts, THROUGH))
+
+
+QUICK_RATIO_BY_MONTH_SQL = (
+    "WITH" + _DENSE_SQL + ", lab AS (SELECT *, " + _LABEL_SQL + " AS bridge_category FROM dtot), "
+    + """g AS (SELECT month_end,
+           coalesce(sum(eop - bop) FILTER (WHERE bridge_category IN ('New Customer', 'Upsell')), 0) AS gained,
+           coalesce(sum(bop - eop) FILTER (WHERE bridge_category IN ('Lost Customer', 'Downsell')), 0) AS lost
+    FROM lab GROUP BY 1)
+    SELECT month_end, CAST(gained AS DOUBLE) / 12 AS gained_arr, CAST(lost AS DOUBLE) / 12 AS lost_arr,
+           CASE WHEN lost > 0 THEN CAST(gained AS DOUBLE) / CAST(lost AS DOUBLE) END AS quick_ratio FROM g"""
+)
