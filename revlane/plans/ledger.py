@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from revlane.functions.dates import to_date, utc_date
 from revlane.operators import ledger as lg
 from revlane.operators import pricing
-from revlane.sources import landing
+from revlane.sources import csv_files, landing
 from revlane.sources import ledger_store as store
 from revlane.sources.schemas import LEDGER_COLUMNS
 from revlane.sources.sinks import publish, read_csv_strings, run_marker, table_location, write_csv
@@ -217,46 +217,9 @@ def ledger_file_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_folder_upload(spark: SparkSession, folder: str) -> DataFrame:
-    """Upload each delivered CSV file as an all-string table; report per delivery.
-
-    All deliveries are parsed in one job.  A delivery fails when a data line
-    has more fields than its header; a failed delivery writes nothing.  For
-    each table name the latest successful delivery (by ``received_at``, then
-    ``file_path``) is the table's content; the tables are written in one
-    pass, one folder per table name, with the header's names as columns.
-    """
-    lines = landing.delivery_report_lines(Tables(spark, folder).landing_files)
-    key = ["file_path", "received_at", "table_name"]
-    header = lines.where("is_header").select(*key, F.col("fields").alias("columns"))
-    data = lines.where(~F.col("is_header"))
-    per_file = data.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("data_rows"), F.max(F.size("fields")).alias("max_fields")
-    )
-    report = header.join(per_file, key, "left").withColumn(
-        "success", F.coalesce(F.col("max_fields"), F.lit(0)) <= F.size("columns")
-    )
-    report = report.select(
-        *key,
-        "success",
-        F.when(F.col("success"), F.coalesce(F.col("data_rows"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows"),
-        "columns",
-    ).cache()
-    winners = (
-        report.where("success")
-        .groupBy("table_name")
-        .agg(F.max(F.struct("received_at", "file_path")).alias("w"))
-        .select("table_name", F.col("w.received_at").alias("received_at"), F.col("w.file_path").alias("file_path"))
-    )
-    names = sorted(
-        {c for r in report.where("success").select(F.explode("columns").alias("c")).distinct().collect() for c in [r["c"]]}
-    )
-    chosen = data.join(winners, key, "left_semi").join(report.select(*key, "columns"), key)
-    by_name = F.map_from_arrays(F.slice("columns", 1, F.size("fields")), F.slice("fields", 1, F.size("columns")))
-    table_rows = chosen.select("table_name", *[by_name[c].alias(c) for c in names])
-    if names:
-        table_rows.write.mode("overwrite").partitionBy("table_name").parquet(lake_path(spark, "uploads"))
-    out = report.select("file_path", "received_at", "table_name", "success", "rows")
-    return publish(out, "upload_report")
+    """Upload each delivered CSV file as an all-string table named after the file; report per delivery."""
+    report = csv_files.upload_csv_deliveries(Tables(spark, folder).landing_files, lake_path(spark, "uploads"))
+    return publish(report, "upload_report")
 
 
 # Plain-SQL statements of the same results, for checking against DuckDB over the same tables.

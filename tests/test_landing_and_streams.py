@@ -156,3 +156,23 @@ def test_renewal_chains_match_walk(spark, sf001):
             depth += 1
         assert chains[(a, p, e)] == (cur[2], depth)
     assert len(chains) == len(ends)
+
+
+def test_csv_folder_ingest_and_typed_load(spark):
+    folder = tempfile.mkdtemp(prefix="run-csvdir-")
+    # Made-up files: a good one with a BOM and quoted commas, one with an extra field.
+    with open(os.path.join(folder, "dim_country.csv"), "w", encoding="utf-8") as f:
+        f.write('\ufeffcountry_name, country_id ,"intro"\n"Bonaire, Sint Eustatius",1,1/5/2024\nZoë,2,12/31/2023\n\n')
+    with open(os.path.join(folder, "broken.csv"), "w", encoding="utf-8") as f:
+        f.write("a,b\n1,2\n3,4,5\n")
+    target = tempfile.mkdtemp(prefix="run-upload-") + "/tables"
+    from revlane.sources import csv_files
+
+    report = {r["table_name"]: (r["success"], r["rows"]) for r in csv_files.ingest_csv_dir(spark, folder, target).collect()}
+    assert report == {"DIM_COUNTRY": (True, 2), "BROKEN": (False, 0)}
+    table = spark.read.parquet(target + "/table_name=DIM_COUNTRY")
+    assert sorted(table.columns) == ["COUNTRY_ID", "COUNTRY_NAME", "INTRO"]
+    assert {r["COUNTRY_NAME"] for r in table.collect()} == {"Bonaire, Sint Eustatius", "Zoë"}
+    typed = csv_files.load_csv(spark, os.path.join(folder, "dim_country.csv"), column_types={"intro": "date"})
+    rows = {r[0].strip() if r[0] else r[0]: r for r in typed.collect()}
+    assert rows["Zoë"]["intro"] == dt.date(2023, 12, 31)
