@@ -51,6 +51,23 @@ def assign_change_type(due: DataFrame, as_of, seed=42, up: float = 12.5, down: f
     )
 
 
+def curve_bands(curve: DataFrame, value: str, running: str, by: tuple = (), descending: bool = False) -> DataFrame:
+    """Bands ``(lower_prob, upper_prob]`` of one weight curve, per group ``by``.
+
+    Rows are ordered by ``value`` (descending when asked); ``upper_prob`` is
+    the row's running total and ``lower_prob`` the previous row's, 0 for the
+    first row of a group.  Returns ``*by, value, lower_prob, upper_prob``.
+    """
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(order)
+    return curve.select(
+        *by,
+        F.col(value).alias("value"),
+        F.coalesce(F.lag(running).over(w), F.lit(0.0)).alias("lower_prob"),
+        F.col(running).alias("upper_prob"),
+    )
+
+
 def cdf_bands(qty_curves: DataFrame, day_curves: DataFrame) -> DataFrame:
     """Weight curves as probability bands ``(lower_prob, upper_prob]`` on the 0-100 scale.
 
@@ -59,23 +76,11 @@ def cdf_bands(qty_curves: DataFrame, day_curves: DataFrame) -> DataFrame:
     given and ``lower_prob`` the previous row's (0 for the first).  Faulty
     curves are not corrected.
     """
-    wq = Window.partitionBy("curve", "ptype_id").orderBy("quantity")
-    q = qty_curves.select(
-        F.lit("qty_curves").alias("source"),
-        "curve",
-        "ptype_id",
-        F.col("quantity").alias("value"),
-        F.coalesce(F.lag("running_total").over(wq), F.lit(0.0)).alias("lower_prob"),
-        F.col("running_total").alias("upper_prob"),
+    q = curve_bands(qty_curves, "quantity", "running_total", ("curve", "ptype_id")).select(
+        F.lit("qty_curves").alias("source"), "curve", "ptype_id", "value", "lower_prob", "upper_prob"
     )
-    wd = Window.partitionBy("curve").orderBy(F.col("days").desc())
-    d = day_curves.select(
-        F.lit("day_curves").alias("source"),
-        "curve",
-        F.lit(None).cast("int").alias("ptype_id"),
-        F.col("days").alias("value"),
-        F.coalesce(F.lag("running_total").over(wd), F.lit(0.0)).alias("lower_prob"),
-        F.col("running_total").alias("upper_prob"),
+    d = curve_bands(day_curves, "days", "running_total", ("curve",), descending=True).select(
+        F.lit("day_curves").alias("source"), "curve", F.lit(None).cast("int").alias("ptype_id"), "value", "lower_prob", "upper_prob"
     )
     return q.unionByName(d)
 
@@ -152,30 +157,36 @@ def assign_foreign_keys(customers: DataFrame, countries: DataFrame, seed=42, n_t
     )
 
 
-def validate_curves(qty_curves: DataFrame, day_curves: DataFrame) -> DataFrame:
-    """Per curve: points, total weight, whether it totals 100 and matches its running totals."""
-    wq = Window.partitionBy("curve", "ptype_id").orderBy("quantity").rowsBetween(Window.unboundedPreceding, 0)
-    q = qty_curves.select(
-        F.lit("qty_curves").alias("source"), "curve", "ptype_id", "weight", "running_total",
-        F.sum("weight").over(wq).alias("cum"),
-    )
-    wd = Window.partitionBy("curve").orderBy(F.col("days").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    d = day_curves.select(
-        F.lit("day_curves").alias("source"), "curve", F.lit(None).cast("int").alias("ptype_id"), "weight", "running_total",
-        F.sum("weight").over(wd).alias("cum"),
-    )
-    rows = q.unionByName(d)
-    agg = rows.groupBy("source", "curve", "ptype_id").agg(
+def validate_curve(curve: DataFrame, weight: str, running: str, order: str, by: tuple = (), descending: bool = False) -> DataFrame:
+    """Per group ``by``: points, total weight, whether it totals 100 and matches its running totals.
+
+    The running totals are checked against the cumulative sum of weights in
+    ``order`` (descending when asked), within ``TOLERANCE``.
+    """
+    o = F.col(order).desc() if descending else F.col(order).asc()
+    w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(o).rowsBetween(Window.unboundedPreceding, 0)
+    rows = curve.select(*by, F.col(weight).alias("_w"), F.col(running).alias("_r"), F.sum(weight).over(w).alias("_cum"))
+    agg = rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("points"),
-        F.sum("weight").alias("total_weight"),
-        F.max(F.abs(F.col("running_total") - F.col("cum"))).alias("_gap"),
+        F.sum("_w").alias("total_weight"),
+        F.max(F.abs(F.col("_r") - F.col("_cum"))).alias("_gap"),
     )
     return agg.select(
-        "source",
-        "curve",
-        "ptype_id",
+        *by,
         "points",
         "total_weight",
         (F.abs(F.col("total_weight") - F.lit(100.0)) <= F.lit(TOLERANCE)).alias("totals_100"),
         (F.col("_gap") <= F.lit(TOLERANCE)).alias("running_ok"),
     )
+
+
+def validate_curves(qty_curves: DataFrame, day_curves: DataFrame) -> DataFrame:
+    """Per curve: points, total weight, whether it totals 100 and matches its running totals."""
+    q = validate_curve(qty_curves, "weight", "running_total", "quantity", ("curve", "ptype_id")).select(
+        F.lit("qty_curves").alias("source"), "curve", "ptype_id", "points", "total_weight", "totals_100", "running_ok"
+    )
+    d = validate_curve(day_curves, "weight", "running_total", "days", ("curve",), descending=True).select(
+        F.lit("day_curves").alias("source"), "curve", F.lit(None).cast("int").alias("ptype_id"),
+        "points", "total_weight", "totals_100", "running_ok",
+    )
+    return q.unionByName(d)

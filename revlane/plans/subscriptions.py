@@ -335,3 +335,49 @@ SELECT account_id, product_id, end_date, u,
        CASE WHEN u <= 12.5 THEN 'up' WHEN active_quantity <> 1 AND u >= 90.0 THEN 'down' ELSE 'flat' END AS change_type
 FROM u
 """
+
+_FIRSTS = f"""
+{_USED},
+firsts AS (SELECT * FROM (SELECT u.*, row_number() OVER (PARTITION BY account_id, product_id
+                                                        ORDER BY start_date, contract_id) AS rk FROM used u) WHERE rk = 1)
+"""
+
+FIT_QUANTITY_CURVE_SQL = f"""
+WITH {_FIRSTS},
+c AS (SELECT p.ptype_id, f.quantity, count(*) AS orders FROM firsts f JOIN products p USING (product_id) GROUP BY 1, 2),
+w AS (SELECT ptype_id, quantity, orders, 100.0 * orders / sum(orders) OVER (PARTITION BY ptype_id) AS weight FROM c)
+SELECT *, sum(weight) OVER (PARTITION BY ptype_id ORDER BY quantity) AS running_total FROM w
+"""
+
+FIT_LEAD_TIME_CURVE_SQL = f"""
+WITH {_USED},
+c AS (SELECT CAST(start_date - contract_date AS INTEGER) AS days, count(*) AS contracts FROM used
+      WHERE start_date - contract_date BETWEEN 1 AND 60 GROUP BY 1),
+w AS (SELECT days, contracts, 100.0 * contracts / sum(contracts) OVER () AS weight FROM c)
+SELECT *, sum(weight) OVER (ORDER BY days DESC) AS running_total FROM w
+"""
+
+FIT_CHANGE_CURVES_SQL = f"""
+WITH o AS ({RENEWAL_OUTCOMES_SQL}),
+c AS (SELECT CASE WHEN outcome = 'up' THEN 'upsell' ELSE 'downsell' END AS curve, p.ptype_id,
+             abs(next_quantity - quantity) AS size, count(*) AS terms
+      FROM o JOIN products p USING (product_id) WHERE outcome IN ('up', 'down') GROUP BY 1, 2, 3),
+w AS (SELECT curve, ptype_id, size, terms, 100.0 * terms / sum(terms) OVER (PARTITION BY curve, ptype_id) AS weight FROM c)
+SELECT *, sum(weight) OVER (PARTITION BY curve, ptype_id ORDER BY size) AS running_total FROM w
+"""
+
+FIT_ACQUISITION_CURVE_SQL = f"""
+WITH {_FIRSTS},
+prods AS (SELECT product_id, ptype_id, intro_date,
+                 12 * (2026 - year(intro_date)) + 6 - month(intro_date) AS msl
+          FROM products WHERE intro_date <= DATE '2026-06-30'),
+exposure AS (SELECT ptype_id, least(k, 12) AS age, count(*) AS product_months
+             FROM prods, range(1, 100000) AS t(k) WHERE k <= msl GROUP BY 1, 2),
+orders AS (SELECT p.ptype_id,
+                  least(12 * (year(f.contract_date) - year(p.intro_date)) + month(f.contract_date) - month(p.intro_date), 12) AS age,
+                  count(*) AS first_orders
+           FROM firsts f JOIN prods p USING (product_id) GROUP BY 1, 2)
+SELECT e.ptype_id, CAST(e.age AS INTEGER) AS age, coalesce(o.first_orders, 0) AS first_orders, e.product_months,
+       coalesce(o.first_orders, 0) / e.product_months AS new_logos_per_month
+FROM exposure e LEFT JOIN orders o ON o.ptype_id = e.ptype_id AND o.age = e.age
+"""
