@@ -68,15 +68,38 @@ def _same(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_df, folder: str, sql: str, key: list[str] | None = None) -> int:
-    """Assert the Spark DataFrame and the DuckDB SQL hold the same multiset of rows."""
-    columns = spark_df.columns
-    got = spark_df.toPandas()
-    want = duckdb_frame(folder, sql)
-    assert list(want.columns) == columns, (list(want.columns), columns)
+def _slow_compare(got: pd.DataFrame, want: pd.DataFrame, columns: list[str]) -> None:
     g = sorted(rows_of(got, columns), key=_key)
     w = sorted(rows_of(want, columns), key=_key)
-    assert len(g) == len(w), f"{len(g)} rows from Spark, {len(w)} from SQL"
+    assert len(g) == len(w), f"{len(g)} differing rows from Spark, {len(w)} from SQL"
     for a, b in zip(g, w):
         assert all(_same(x, y) for x, y in zip(a, b)), f"row differs: {a} vs {b}"
-    return len(g)
+
+
+def assert_same_rows(spark_df, folder: str, sql: str, key: list[str] | None = None) -> int:
+    """Assert the Spark DataFrame and the DuckDB SQL hold the same multiset of rows.
+
+    Rows are compared inside DuckDB with doubles rounded to 6 decimals; rows
+    that differ there are compared again one by one with a relative tolerance.
+    """
+    columns = spark_df.columns
+    got = spark_df.toArrow()
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.splitext(os.path.basename(path))[0]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    want = con.execute(sql).to_arrow_table()
+    assert list(want.column_names) == columns, (list(want.column_names), columns)
+    assert got.num_rows == want.num_rows, f"{got.num_rows} rows from Spark, {want.num_rows} from SQL"
+    con.register("got_rows", got)
+    con.register("want_rows", want)
+    types = dict(con.execute("SELECT column_name, column_type FROM (DESCRIBE want_rows)").fetchall())
+    sel = ", ".join(
+        f'round(CAST("{c}" AS DOUBLE), 6) AS "{c}"' if types[c] in ("DOUBLE", "FLOAT") else f'"{c}"' for c in columns
+    )
+    only_got = con.execute(f"SELECT {sel} FROM got_rows EXCEPT ALL SELECT {sel} FROM want_rows").df()
+    only_want = con.execute(f"SELECT {sel} FROM want_rows EXCEPT ALL SELECT {sel} FROM got_rows").df()
+    if len(only_got) or len(only_want):
+        _slow_compare(only_got, only_want, columns)
+    return got.num_rows
