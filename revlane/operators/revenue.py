@@ -197,6 +197,11 @@ def account_totals_exact(balances: DataFrame) -> DataFrame:
     )
 
 
+def account_eop_exact(snapshot: DataFrame) -> DataFrame:
+    """Exact end-of-period revenue per account and month end (no beginning balance needed)."""
+    return snapshot.groupBy("account_id", "month_end").agg(F.sum(EXACT).alias("eop"))
+
+
 def account_month_totals(balances: DataFrame) -> DataFrame:
     """``account_id, month_end, cust_local_eop, cust_local_bop`` from exact balances."""
     t = account_totals_exact(balances)

@@ -86,7 +86,7 @@ def account_revenue_profile(spark: SparkSession, folder: str) -> DataFrame:
 def top_accounts_by_arr(spark: SparkSession, folder: str) -> DataFrame:
     """The ten accounts with the highest recurring revenue at each month end."""
     snap = rv.snapshot_exact(Tables(spark, folder).contracts, THROUGH)
-    return rr.top_accounts_by_arr(rv.account_totals_exact(rv.bop_eop_exact(snap)), 10)
+    return rr.top_accounts_by_arr(rv.account_eop_exact(snap), 10)
 
 
 def approx_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +98,7 @@ def approx_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_arr_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of account revenue per month end."""
     snap = rv.snapshot_exact(Tables(spark, folder).contracts, THROUGH)
-    return rr.approx_arr_percentiles(rv.account_totals_exact(rv.bop_eop_exact(snap)))
+    return rr.approx_arr_percentiles(rv.account_eop_exact(snap))
 
 
 def arr_by_product_family(spark: SparkSession, folder: str) -> DataFrame:

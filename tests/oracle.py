@@ -69,11 +69,12 @@ def _same(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
 
 
 def _slow_compare(got: pd.DataFrame, want: pd.DataFrame, columns: list[str]) -> None:
+    """Pair up rows that differ after rounding to 6 decimals; each side may be off by half a unit there."""
     g = sorted(rows_of(got, columns), key=_key)
     w = sorted(rows_of(want, columns), key=_key)
     assert len(g) == len(w), f"{len(g)} differing rows from Spark, {len(w)} from SQL"
     for a, b in zip(g, w):
-        assert all(_same(x, y) for x, y in zip(a, b)), f"row differs: {a} vs {b}"
+        assert all(_same(x, y, abs_tol=2e-6) for x, y in zip(a, b)), f"row differs: {a} vs {b}"
 
 
 def assert_same_rows(spark_df, folder: str, sql: str, key: list[str] | None = None) -> int:
