@@ -20,7 +20,7 @@ from revlane.sources import ledger_store as store
 from revlane.sources.schemas import LEDGER_COLUMNS
 from revlane.sources.sinks import publish, read_csv_strings, run_marker, table_location, write_csv
 from revlane.sources.tables import Tables
-from revlane.session import lake_path
+from revlane.session import lake_path, scoped
 
 BOOKING_DAY = dt.date(2026, 7, 1)
 
@@ -102,6 +102,7 @@ def _book(spark: SparkSession, batch: DataFrame, day: dt.date, ledger: str, excl
 def append_contracts(spark: SparkSession, folder: str, day=BOOKING_DAY, ledger: str = "appended") -> DataFrame:
     """Write a numbered batch into the ledger, replacing its booking dates; return the whole ledger."""
     day = to_date(day)
+    ledger = scoped(ledger, folder)
     t = Tables(spark, folder)
     store.ensure_ledger(spark, t.contracts, ledger)
     orders = priced_orders(_day_requests(t.order_requests, day), t.price_book).where(
@@ -120,6 +121,7 @@ def order_booking_day(spark: SparkSession, folder: str, day=BOOKING_DAY, ledger:
     A rerun replaces the same partition with the same rows.
     """
     day = to_date(day)
+    ledger = scoped(ledger, folder)
     t = Tables(spark, folder)
     store.ensure_ledger(spark, t.contracts, ledger)
     orders = priced_orders(_day_requests(t.order_requests, day), t.price_book).where(
@@ -169,6 +171,7 @@ def order_booking_backfill(spark: SparkSession, folder: str, ledger: str = "back
     previous days left it and written before the next day starts.  Finished
     days are recorded, so a restarted run resumes at the first unbooked day.
     """
+    ledger = scoped(ledger, folder)
     t = Tables(spark, folder)
     store.ensure_ledger(spark, t.contracts, ledger)
     staged = store.stage(priced_orders(t.order_requests, t.price_book), f"{ledger}/orders")

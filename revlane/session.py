@@ -43,3 +43,14 @@ def lake_dir(spark: SparkSession) -> str:
 
 def lake_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([lake_dir(spark), *parts])
+
+
+def scoped(name: str, folder: str) -> str:
+    """A lake name for state kept about one input folder (ledgers, stream checkpoints).
+
+    Jobs over different input folders in one session keep separate state;
+    re-running a job over the same folder finds and resumes its state.
+    """
+    import hashlib
+
+    return f"{name}_{hashlib.md5(folder.rstrip('/').encode()).hexdigest()[:10]}"

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from revlane.functions.dates import MICROS_PER_DAY, to_date, utc_date
 from revlane.plans import ledger as jobs
-from revlane.session import lake_path
+from revlane.session import lake_path, scoped
 from revlane.sources import ledger_store as store
 from revlane.sources.schemas import ORDER_REQUESTS
 from revlane.sources.tables import read_table
@@ -88,6 +88,7 @@ def _days_to_book(spark: SparkSession, ledger: str, new_days: set, horizon: int
 
 def booking_stream(spark: SparkSession, folder: str, max_files: int | None = None, ledger: str = "booking_stream") -> DataFrame:
     """Book the request stream into the ledger day by day; return every row booked by the run."""
+    ledger = scoped(ledger, folder)
     contracts = read_table(spark, folder, "contracts")
     prices = read_table(spark, folder, "price_book")
     store.ensure_ledger(spark, contracts, ledger)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlane.operators import revenue as rv
-from revlane.session import lake_path
+from revlane.session import lake_path, scoped
 from revlane.sources import landing
 from revlane.sources import ledger_store as store
 from revlane.sources.schemas import LEDGER_COLUMNS
@@ -113,6 +113,7 @@ def current_ledger(spark: SparkSession, job: str, contracts: DataFrame) -> DataF
 
 def ledger_file_stream(spark: SparkSession, folder: str, max_files: int | None = None, job: str = "ledger_files") -> DataFrame:
     """Merge booking exports into the ledger as they land; return the current ledger."""
+    job = scoped(job, folder)
     contracts = read_table(spark, folder, "contracts")
     checkpoint, _ = stream_paths(spark, job)
 
@@ -144,6 +145,7 @@ def revenue_stream_refresh(
     spark: SparkSession, folder: str, max_files: int | None = None, job: str = "revenue_refresh"
 ) -> DataFrame:
     """Keep the published customer bridge current while booking exports land; return the bridge."""
+    job = scoped(job, folder)
     contracts = read_table(spark, folder, "contracts")
     checkpoint, _ = stream_paths(spark, job)
     path = _bridge_path(spark, job)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from revlane.functions.dates import MICROS_PER_HOUR, utc_hour_start
 from revlane.operators.pricing import normalize_kind, priced_requests
-from revlane.session import lake_path
+from revlane.session import lake_path, scoped
 from revlane.sources.schemas import ORDER_REQUESTS, TABLES
 from revlane.sources.tables import read_table
 
@@ -67,7 +67,7 @@ def dedupe_requests(stream: DataFrame) -> DataFrame:
 
 def request_dedupe_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Order requests passed on exactly once each; returns everything passed on so far."""
-    checkpoint, out = stream_paths(spark, "request_dedupe")
+    checkpoint, out = stream_paths(spark, scoped("request_dedupe", folder))
     q = (
         dedupe_requests(read_stream(spark, folder, "order_requests", max_files))
         .writeStream.format("parquet")
@@ -88,7 +88,7 @@ def request_pricing_stream(spark: SparkSession, folder: str, max_files: int | No
     de-duplication by request id is the only state.
     """
     prices = read_table(spark, folder, "price_book")
-    checkpoint, out = stream_paths(spark, "request_pricing")
+    checkpoint, out = stream_paths(spark, scoped("request_pricing", folder))
     q = (
         priced_requests(read_stream(spark, folder, "order_requests", max_files), prices)
         .writeStream.format("parquet")
@@ -109,7 +109,7 @@ def requests_per_hour_stream(spark: SparkSession, folder: str, max_files: int |
     micro-batch publishes the complete table of counts (one row per hour
     and kind, a small state).
     """
-    checkpoint, out = stream_paths(spark, "requests_per_hour")
+    checkpoint, out = stream_paths(spark, scoped("requests_per_hour", folder))
     s = dedupe_requests(read_stream(spark, folder, "order_requests", max_files))
     window_start = utc_hour_start("requested_at")
     late = F.unix_micros("received_at") >= F.unix_micros(window_start) + F.lit(MICROS_PER_HOUR)
