@@ -86,19 +86,28 @@ def assign_contract_ids(spark: SparkSession, folder: str, day=BOOKING_DAY) -> Da
     return lg.assign_contract_ids(batch, base)
 
 
-def _book(spark: SparkSession, batch: DataFrame, day: dt.date, ledger: str, exclude: list | None = None) -> DataFrame:
+def _book(
+    spark: SparkSession, batch: DataFrame, day: dt.date, ledger: str, exclude: list | None = None, marker: bool = True
+) -> DataFrame:
     """Number, stage and write one day's orders into the named ledger; return the staged rows.
 
     Ids continue after the highest id on other dates, leaving out ``exclude``
-    as well (days about to be booked again after this one).
+    as well (days about to be booked again after this one).  With ``marker``
+    the run marker records the day.
     """
     base = store.next_id_base(spark, [day, *(exclude or [])], ledger)
     staged = store.stage(lg.assign_contract_ids(batch, base), f"{ledger}/{day.isoformat()}")
     store.replace_dates(staged, ledger)
-    publish(run_marker(spark, day), f"last_gen_{ledger}")
+    if marker:
+        write_run_marker(spark, day, ledger)
     return staged
 
 
+def write_run_marker(spark: SparkSession, day: dt.date, ledger: str) -> None:
+    """Record when the ledger was last booked and up to which booking date."""
+    publish(run_marker(spark, day), f"last_gen_{ledger}")
+
+
 def append_contracts(spark: SparkSession, folder: str, day=BOOKING_DAY, ledger: str = "appended") -> DataFrame:
     """Write a numbered batch into the ledger, replacing its booking dates; return the whole ledger."""
     day = to_date(day)
@@ -150,17 +159,24 @@ def _mark_booked(spark: SparkSession, run: str, day: dt.date) -> None:
 def book_days(spark: SparkSession, orders: DataFrame, days: list, ledger: str, done: set | None = None) -> None:
     """Book ``days`` of the staged ``orders`` in date order into the named ledger.
 
-    Each day is numbered after the ledger as the earlier days left it,
-    leaving out the later days of the same run, so ids stay gap-free and
-    increase from day to day even when days are booked again.  Days in
-    ``done`` are skipped; each finished day is recorded for a restart.
+    The days still to book are numbered in one distributed pass, after the
+    highest id the ledger holds outside them, day by day in date order (so
+    every id of a day exceeds every id of earlier days and ids stay gap-free,
+    exactly as booking each day after the previous one would give).  Then
+    each day is written over its ledger partition, earliest first, and
+    recorded as finished, so a stopped run resumes at the first unbooked day.
+    Days in ``done`` are skipped.
     """
-    days = sorted(to_date(d) for d in days)
-    for i, day in enumerate(days):
-        if done and day in done:
-            continue
-        _book(spark, orders.where(F.col("contract_date") == F.lit(day)), day, ledger, days[i + 1 :])
+    todo = sorted(d for d in (to_date(x) for x in days) if not (done and d in done))
+    if not todo:
+        return
+    base = store.next_id_base(spark, todo, ledger)
+    batch = orders.where(F.col("contract_date").isin(todo))
+    numbered = store.stage(lg.assign_contract_ids(batch, base, order_first=["contract_date"]), f"{ledger}/numbered")
+    for day in todo:
+        store.replace_dates(numbered.where(F.col("contract_date") == F.lit(day)), ledger)
         _mark_booked(spark, ledger, day)
+    write_run_marker(spark, todo[-1], ledger)
 
 
 def order_booking_backfill(spark: SparkSession, folder: str, ledger: str = "backfill") -> DataFrame:

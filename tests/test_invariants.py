@@ -67,3 +67,14 @@ def test_foreign_keys_are_spread_evenly(spark, sf001):
     assert all(_within_binomial(r["count"], n, 1.0 / countries, 5.0) for r in per)
     types = {r["cust_type_id"] for r in out.select("cust_type_id").distinct().collect()}
     assert types <= {1, 2, 3, 4}
+
+
+def test_backfill_ids_increase_day_by_day(spark, sf0001):
+    rows = ledger_jobs.order_booking_backfill(spark, sf0001, ledger="order_check")
+    per_day = rows.groupBy("contract_date").agg(F.min("contract_id").alias("lo"), F.max("contract_id").alias("hi")).orderBy("contract_date").collect()
+    for a, b in zip(per_day, per_day[1:]):
+        assert a["hi"] < b["lo"]
+    ids = sorted(r["contract_id"] for r in rows.select("contract_id").collect())
+    assert ids == list(range(ids[0], ids[0] + len(ids)))
+    base = Tables(spark, sf0001).contracts.agg(F.max("contract_id")).first()[0]
+    assert ids[0] == base + 1
