@@ -97,19 +97,23 @@ def active_month_ends(contracts: DataFrame, through=THROUGH, keep=("account_id",
     )
 
 
-def snapshot_exact(contracts: DataFrame, through=THROUGH) -> DataFrame:
-    """``account_id, product_id, month_end, arr_amount``: exact sums of whole-term amounts, in cents.
+def series_state(contracts: DataFrame, through=THROUGH) -> DataFrame:
+    """Running state of each (account, product) series at each month end where it changes.
 
-    NULL amounts are skipped; the sum is NULL when all are NULL.
-
-    Computed from change events instead of expanding every contract: a
-    contract adds its amount at the month end of its start and removes it
-    after its last active month end.  Events are summed per
+    A contract adds its amount (in cents) at the month end of its start and
+    removes it after its last active month end.  Events are summed per
     (account, product, month end) with partial aggregation (two rows per
-    contract cross the shuffle, not one per active month), running totals
-    come from one window per (account, product) series, which holds at most
-    one row per month end, and each running total is expanded to the month
-    ends it holds for.
+    contract cross the shuffle, not one per active month), and running totals
+    come from one window per series, which holds at most one row per month
+    end whatever the skew of the ledger.
+
+    Returns ``account_id, product_id, month_end, v, active, next_m, prev_v,
+    prev_active_v``: the state holds from ``month_end`` up to the month before
+    ``next_m``; ``v`` is the summed amount (NULL when no active amount is
+    known), ``active`` whether any contract is active; ``prev_v`` is the
+    previous state's amount (0 when inactive) and ``prev_active_v`` the
+    amount of the last active state before this one, as a struct (NULL when
+    there is none).
     """
     through = to_date(through)
     c = distinct_contracts(
@@ -145,15 +149,81 @@ def snapshot_exact(contracts: DataFrame, through=THROUGH) -> DataFrame:
         F.sum("d_known").over(running).alias("known"),
         F.sum("d_n").over(running).alias("n"),
         F.lead("month_end").over(w).alias("next_m"),
-    ).where(F.col("n") > 0)
-    span = (F.year("next_m") - F.year("month_end")) * 12 + F.month("next_m") - F.month("month_end") - 1
-    value = F.when(F.col("known") > 0, F.col("amt"))
+    )
+    active = F.col("n") > 0
+    v = F.when(active & (F.col("known") > 0), F.col("amt")).when(~active, F.lit(0).cast("long"))
+    state = state.select(*SERIES_KEYS, "month_end", "next_m", active.alias("active"), v.alias("v"))
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    return state.select(
+        "*",
+        F.lag("v").over(w).alias("prev_v"),
+        F.lag("month_end").over(w).alias("prev_m"),
+        F.last(F.when(F.col("active"), F.struct(F.col("v").alias("v"))), ignorenulls=True).over(before).alias("prev_active_v"),
+    )
+
+
+def _span_months(end_col: Column) -> Column:
+    """Offsets 0..k of the month ends from ``month_end`` up to ``end_col`` (a month end)."""
+    k = (F.year(end_col) - F.year("month_end")) * 12 + F.month(end_col) - F.month("month_end")
+    return F.explode(F.sequence(F.lit(0), k))
+
+
+def snapshot_exact(contracts: DataFrame, through=THROUGH) -> DataFrame:
+    """``account_id, product_id, month_end, arr_amount``: exact sums of whole-term amounts, in cents.
+
+    NULL amounts are skipped; the sum is NULL when all are NULL.  Each active
+    state of :func:`series_state` is expanded to the month ends it holds for.
+    """
+    state = series_state(contracts, through).where("active")
     return state.select(
+        *SERIES_KEYS, "month_end", F.col("v").alias(EXACT), _span_months(F.last_day(F.add_months("next_m", -1))).alias("k")
+    ).select(*SERIES_KEYS, F.last_day(F.add_months("month_end", F.col("k"))).alias("month_end"), EXACT)
+
+
+def balances_exact(contracts: DataFrame, through=THROUGH) -> DataFrame:
+    """Exact EOP and BOP per snapshot row, straight from the series state.
+
+    BOP is the previous snapshot row's amount (0 for the first, NULL kept):
+    inside a state's span it is the state's own amount; on its first month
+    it is the amount of the last active state before it.  No window runs
+    over the expanded rows.
+    """
+    state = series_state(contracts, through).where("active")
+    first_bop = F.when(F.col("prev_active_v").isNull(), F.lit(0).cast("long")).otherwise(F.col("prev_active_v.v"))
+    rows = state.select(
         *SERIES_KEYS,
         "month_end",
-        value.alias("v"),
-        F.explode(F.sequence(F.lit(0), span)).alias("k"),
-    ).select(*SERIES_KEYS, F.last_day(F.add_months("month_end", F.col("k"))).alias("month_end"), F.col("v").alias(EXACT))
+        "v",
+        first_bop.alias("bop0"),
+        _span_months(F.last_day(F.add_months("next_m", -1))).alias("k"),
+    )
+    return rows.select(
+        *SERIES_KEYS,
+        F.last_day(F.add_months("month_end", F.col("k"))).alias("month_end"),
+        F.col("v").alias("eop"),
+        F.when(F.col("k") == 0, F.col("bop0")).otherwise(F.col("v")).alias("bop"),
+    )
+
+
+def dense_exact(contracts: DataFrame, through=THROUGH) -> DataFrame:
+    """Exact EOP and BOP of every month of the completed series, straight from the series state.
+
+    A series runs from its first active month end through the month end after
+    its last, not after ``through``; inactive months have amount 0.  BOP is
+    the previous month's amount (0 for the first month).
+    """
+    through = to_date(through)
+    state = series_state(contracts, through)
+    span_end = F.when(F.col("next_m").isNull(), F.col("month_end")).otherwise(F.last_day(F.add_months("next_m", -1)))
+    first_bop = F.when(F.col("prev_m").isNull(), F.lit(0).cast("long")).otherwise(F.col("prev_v"))
+    rows = state.select(*SERIES_KEYS, "month_end", "v", first_bop.alias("bop0"), _span_months(span_end).alias("k"))
+    out = rows.select(
+        *SERIES_KEYS,
+        F.last_day(F.add_months("month_end", F.col("k"))).alias("month_end"),
+        F.col("v").alias("eop"),
+        F.when(F.col("k") == 0, F.col("bop0")).otherwise(F.col("v")).alias("bop"),
+    )
+    return out.where(F.col("month_end") <= F.lit(through))
 
 
 def arr_monthly_snapshot(contracts: DataFrame, through=THROUGH, scaled: bool = True) -> DataFrame:
@@ -248,7 +318,7 @@ def report_bridge(labelled: DataFrame) -> DataFrame:
 
 def bridge_exact(contracts: DataFrame, through=THROUGH) -> DataFrame:
     """Exact customer bridge (``eop``, ``bop`` decimals and the label)."""
-    return label_exact(account_totals_exact(bop_eop_exact(snapshot_exact(contracts, through))))
+    return label_exact(account_totals_exact(balances_exact(contracts, through)))
 
 
 def arr_bridge(contracts: DataFrame, through=THROUGH) -> DataFrame:
@@ -299,8 +369,7 @@ def dense_series_exact(snapshot: DataFrame, through=THROUGH) -> DataFrame:
 
 
 def dense_bridge_exact(contracts: DataFrame, through=THROUGH) -> DataFrame:
-    series = dense_series_exact(snapshot_exact(contracts, through), through)
-    return label_exact(account_totals_exact(series))
+    return label_exact(account_totals_exact(dense_exact(contracts, through)))
 
 
 def arr_bridge_dense(contracts: DataFrame, through=THROUGH) -> DataFrame:
@@ -314,6 +383,5 @@ def arr_bridge_dense(contracts: DataFrame, through=THROUGH) -> DataFrame:
 
 def product_bridge(contracts: DataFrame, through=THROUGH) -> DataFrame:
     """Bridge labels per account, product and month over the completed series."""
-    series = dense_series_exact(snapshot_exact(contracts, through), through)
-    labelled = label_exact(series, "product_category")
+    labelled = label_exact(dense_exact(contracts, through), "product_category")
     return _report_balances(labelled, SERIES_KEYS + ["month_end"], "arr_local", "product_category")

@@ -34,13 +34,13 @@ def arr_monthly_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def arr_bop_eop(spark: SparkSession, folder: str) -> DataFrame:
     """Beginning and end-of-period revenue per account, product and month end."""
-    return rv.arr_bop_eop(rv.snapshot_exact(Tables(spark, folder).contracts, THROUGH))
+    b = rv.balances_exact(Tables(spark, folder).contracts, THROUGH)
+    return rv._report_balances(b, rv.SERIES_KEYS + ["month_end"], "arr_local")
 
 
 def account_month_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per account and month end, summed over the account's products."""
-    snap = rv.snapshot_exact(Tables(spark, folder).contracts, THROUGH)
-    return rv.account_month_totals(rv.bop_eop_exact(snap))
+    return rv.account_month_totals(rv.balances_exact(Tables(spark, folder).contracts, THROUGH))
 
 
 def arr_bridge(spark: SparkSession, folder: str) -> DataFrame:
