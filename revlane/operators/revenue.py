@@ -6,13 +6,15 @@ which sum and sort much faster than wide decimals; a balance is divided by 12
 only when it is reported, as the double of the exact sum over 12.
 
 Plan shape.  Copies of a contract (same ``contract_id``) are removed first,
-with a partial aggregate.  Each contract is then expanded to the month ends it
-is active at (``start_date <= month_end < end_date``) with ``explode(sequence)``
-instead of an interval join to a month spine, and summed per
+with a partial aggregate.  Each contract then becomes two change events (its
+amount added at the month end of its start, removed after its last active
+month end, ``start_date <= month_end < end_date``), summed per
 (account, product, month end) with map-side partial aggregation, so a hot
-account never reaches one task with more than one row per key.  Balances come
-from one window per (account, product) series, which after the aggregation
-holds at most one row per month end.
+account never sends more than one row per key and month from a task.  One
+window per (account, product) series turns the events into running states,
+each holding for a span of month ends; snapshot rows, balances and the
+filled series are expanded from those spans, so no interval join to a month
+spine runs and no window runs over the expanded rows.
 """
 
 from __future__ import annotations
