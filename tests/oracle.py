@@ -90,7 +90,7 @@ def assert_same_rows(spark_df, folder: str, sql: str, key: list[str] | None = No
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.splitext(os.path.basename(path))[0]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    want = con.execute(sql).to_arrow_table()
+    want = con.sql(sql).to_arrow_table()
     assert list(want.column_names) == columns, (list(want.column_names), columns)
     assert got.num_rows == want.num_rows, f"{got.num_rows} rows from Spark, {want.num_rows} from SQL"
     con.register("got_rows", got)
