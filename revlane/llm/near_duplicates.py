@@ -50,6 +50,8 @@ CROWD = 16
 MEETINGS = 8
 #: Shingles of a crowd that one task holds.
 BLOCK_SHINGLES = 4_000_000
+#: Bits of the filter that tells which texts are compared by their full sets.
+FILTER_BITS = 1 << 24
 #: Buckets in which (coordinate, value) pairs are counted to order them by frequency.
 BUCKETS = 1 << 16
 
@@ -231,13 +233,32 @@ def _match_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Shingle sets (64-bit values as binary) of the texts whose id is in ``nodes``."""
+    """Shingle sets (64-bit values as binary) of the texts whose id is in ``nodes``, with its other columns.
+
+    Most texts are not in ``nodes``.  They are left out by a bitmap of ids modulo
+    ``FILTER_BITS`` before the join, so that their text is not shuffled.
+    """
+    place = F.pmod("node", F.lit(FILTER_BITS))
+    words = nodes.groupBy(F.floor(place / 64).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(node, {FILTER_BITS}) % 64 AS int))")).alias("bits")
+    )
+    found = words.toPandas()  # at most FILTER_BITS / 64 rows
+    bitmap = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bitmap[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def likely(batches: Iterator[pa.RecordBatch]):
+        bits = shared.value.view(np.uint64)
+        for batch in batches:
+            at = np.mod(batch.column("node").to_numpy(zero_copy_only=False), FILTER_BITS)
+            known = (bits[at // 64] >> (at % 64).astype(np.uint64)) & np.uint64(1)
+            yield batch.filter(pa.array(known.astype(bool)))
 
     def prepare():
         return lambda texts: {"shingles": [shingle_set(t).tobytes() for t in texts]}
 
-    found = rows.join(nodes, "node", "left_semi")
-    return map_texts(found, "text", {"shingles": ("binary", pa.binary())}, prepare)
+    some = rows.mapInArrow(likely, rows.schema).join(nodes, "node")
+    return map_texts(some, "text", {"shingles": ("binary", pa.binary())}, prepare)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -359,19 +380,24 @@ def group_near_duplicates(
     lists = _post(classes).repartition("pair").sortWithinPartitions("pair", "node")
     matches = written(lists.mapInArrow(_match_lists, "a bigint, b bigint").distinct())
     pairs = matches.where("b IS NOT NULL")
-    crowd = matches.where("b IS NULL").select(F.col("a").alias("node"))
-    nodes = matches.select(F.explode(F.array("a", "b")).alias("node")).where("node IS NOT NULL").distinct()
+    ends = F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").isNull().alias("crowded")), F.struct(F.col("b").alias("node"), F.lit(False).alias("crowded"))))
+    nodes = (
+        matches.select(ends.alias("end"))
+        .where("end.node IS NOT NULL")
+        .groupBy("end.node")
+        .agg(F.max("end.crowded").alias("crowded"), F.min("end.crowded").alias("only_crowded"))
+    )
     # A repeated id may stand for several texts; their sets are all compared.
     texts = rows.where("id IS NOT NULL").withColumnRenamed("id", "node")
-    sets = written(_sets_of(texts, nodes))
+    sets = written(_sets_of(texts, written(nodes)))
     copies = (
         signed.where("id IS NOT NULL AND set_id IS NOT NULL")
         .join(classes.where("members > 1").select("set_id", "node"), "set_id")
         .select(F.col("node").alias("a"), F.col("id").alias("b"))
     )
     links = (
-        _confirm(pairs, sets, similarity)
-        .union(_crowd_links(sets.join(crowd, "node", "left_semi"), similarity))
+        _confirm(pairs, sets.where("NOT only_crowded"), similarity)
+        .union(_crowd_links(sets.where("crowded").select("node", "shingles"), similarity))
         .union(copies)
     )
     found = connected_components(links)
