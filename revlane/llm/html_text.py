@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlane.llm.texts import map_texts
+from revlane.llm.texts import map_texts, written
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -175,7 +175,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", source: str = "html")
     host = F.coalesce(F.lower(F.regexp_extract(F.col(f"`{url}`"), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), host.alias("host"), F.col(f"`{source}`").alias("html"))
     # The page and its host's paths go to the task as one text, the paths first.
-    known = rows.join(host_templates(rows), "host", "left").select(
+    known = rows.join(written(host_templates(rows)), "host", "left").select(
         "row", F.concat(F.concat_ws("\t", "paths"), F.lit("\n"), F.coalesce("html", F.lit(""))).alias("html")
     )
 
