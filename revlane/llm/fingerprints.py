@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 K = 64
 SHINGLE = 5
+#: Documents that are put in order together, and the number of such buckets beyond which they get larger.
+BUCKET_ROWS = 256
+MOST_BUCKETS = 400_000
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str, k: int = K) -> DataFrame:
@@ -65,25 +68,21 @@ def as_text(a: Column) -> Column:
     return F.lower(F.array_join(F.transform(a, lambda x: F.lpad(F.hex(x), 16, "0")), ""))
 
 
-def next_ids(ids: DataFrame, per_bucket: int = 4096) -> DataFrame:
-    """(id, next_id): the next smaller id; after the smallest comes the largest.
+def _id_buckets(ids: DataFrame) -> tuple[Column, DataFrame]:
+    """Cut the ids into value ranges: the bucket of ``id``, and (id, bucket) of rows lent to other buckets.
 
-    Ids are sorted in buckets of value ranges; only each bucket's largest id is looked at
-    across buckets.
+    The next document of a bucket's last one is the first of the next lower bucket; that of
+    the very last is the very first.  There are about ``MOST_BUCKETS`` buckets at most.
     """
-    bounds = ids.agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).first()
-    if not bounds.n:
-        return ids.withColumn("next_id", F.col("id"))
-    width = max(1, (bounds.high - bounds.low + 1) * per_bucket // bounds.n)
-    rows = ids.withColumn("bucket", F.floor((F.col("id") - bounds.low) / width))
-    tops = rows.groupBy("bucket").agg(F.max("id").alias("top"))
-    below = tops.select("bucket", F.lag("top", 1, bounds.high).over(Window.orderBy("bucket")).alias("below"))
-    lower = F.lead("id").over(Window.partitionBy("bucket").orderBy(F.col("id").desc()))
-    return (
-        rows.withColumn("lower", lower)
-        .join(below, "bucket")
-        .select("id", F.coalesce("lower", "below").alias("next_id"))
-    )
+    bounds = ids.agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("id").alias("n")).first()
+    low, high, n = bounds.low or 0, bounds.high or 0, max(bounds.n, 1)
+    width = max(1, (high - low + 1) * max(BUCKET_ROWS, n // MOST_BUCKETS) // n)
+    # Rows without an id have no neighbours, so they may go anywhere.
+    bucket = F.coalesce(F.floor((F.col("id") - low) / width), -1 - F.pmod(F.xxhash64("text"), F.lit(4096)))
+    tops = ids.where("id IS NOT NULL").groupBy(F.floor((F.col("id") - low) / width).alias("own")).agg(F.max("id").alias("id"))
+    above = F.lead("own").over(Window.orderBy("own"))
+    first = F.min("own").over(Window.orderBy("own"))
+    return bucket, tops.select("id", F.coalesce(above, first).alias("bucket"))
 
 
 def edited_fingerprints(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -93,31 +92,26 @@ def edited_fingerprints(docs: DataFrame, id: str = "doc_id", text: str = "text")
     descending order of ids.  Returns ``id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited``, ``near_next`` (likeness to the edited text and to
     the next document) and ``n_distinct`` (estimated distinct shingles).  A null text counts
-    as empty.  Of rows that repeat an id, the smallest text is what the document before
-    borrows from.  A row with a null id has no next
-    document: its last third is cut off.
+    as empty.  Rows that repeat an id follow each other in the order of their texts.  A row
+    with a null id has no next document: its last third is cut off.
     """
-    rows = docs.select(F.col(f"`{id}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    rows = with_fingerprint(rows, "text", "sketch").withColumn("n_chars", F.length("text"))
-    lengths = docs.select(F.col(f"`{id}`").alias("id"), F.length(F.col(f"`{text}`")).alias("n")).where("id IS NOT NULL")
-    lengths = lengths.groupBy("id").agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"))
-    after = next_ids(lengths.select("id"))
-    # For each lender: who borrows from it, and how much at most.
-    lending = after.join(lengths, "id").select(
-        F.col("id").alias("borrower"), F.col("next_id").alias("id"), F.floor(F.col("n") / 3).cast("int").alias("most")
-    )
-    lent = (
-        rows.join(lending, "id")
-        .select("borrower", F.struct(F.expr("substring(text, 1, most)").alias("start"), F.col("sketch")).alias("lent"))
-        .groupBy("borrower")
-        .agg(F.min("lent").alias("lent"))
-    )
+    own = F.col(f"`{id}`").alias("id")
+    rows = docs.select(own, F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    bucket, lent = _id_buckets(docs.select(own))
+    guests = rows.join(F.broadcast(lent), "id").select("id", "text", "bucket", F.lit(True).alias("guest"))
+    placed = rows.select("id", "text", bucket.alias("bucket"), F.lit(False).alias("guest")).union(guests)
+    placed = with_fingerprint(placed, "text", "sketch")
+    order = Window.partitionBy("bucket").orderBy("guest", F.col("id").desc_nulls_last(), "text")
+    after = F.when(F.col("id").isNotNull(), F.lead(F.struct("text", "sketch")).over(order))
     third = "CAST(floor(n_chars / 3) AS int)"
-    edited = rows.join(lent, F.col("id") == F.col("borrower"), "left").withColumn(
-        "edited", F.expr(f"concat(substring(text, 1, n_chars - {third}), substring(coalesce(lent.start, ''), 1, {third}))")
+    edited = (
+        placed.withColumn("after", after)
+        .where("NOT guest")
+        .withColumn("n_chars", F.length("text"))
+        .withColumn("edited", F.expr(f"concat(substring(text, 1, n_chars - {third}), substring(coalesce(after.text, ''), 1, {third}))"))
     )
     edited = with_fingerprint(edited.drop("text"), "edited", "edited_sketch")
-    next_sketch = F.coalesce(F.col("lent.sketch"), F.expr("CAST(array() AS array<bigint>)"))
+    next_sketch = F.coalesce(F.col("after.sketch"), F.expr("CAST(array() AS array<bigint>)"))
     return edited.select(
         F.col("id").alias(id),
         F.col("n_chars").cast("bigint").alias("n_chars"),
