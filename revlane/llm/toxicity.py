@@ -68,34 +68,32 @@ def _fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarra
     return w
 
 
-def _telling_features(texts: list[set[bytes]], y: np.ndarray, clean: np.ndarray, most: int) -> list[bytes]:
+def _feature_rows(texts: list[set[bytes]], toxic: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Features of three toxic texts or more, and (text, feature) numbers for each that a text has."""
+    counts: Counter = Counter()
+    for words, is_toxic in zip(texts, toxic):
+        if is_toxic:
+            counts.update({f for w in words for f in features_of(w)})
+    names = sorted(f for f, n in counts.items() if n >= 3)
+    number = {f: i for i, f in enumerate(names)}
+    of_word = {w: [number[f] for f in features_of(w) if f in number] for words in texts for w in words}
+    found = [sorted({f for w in words for f in of_word[w]}) for words in texts]
+    return names, np.repeat(np.arange(len(texts)), [len(f) for f in found]), np.array([f for fs in found for f in fs], dtype=np.int64)
+
+
+def _telling_features(names: list[bytes], inside: np.ndarray, outside: np.ndarray, usual: float, most: int) -> list[int]:
     """Features that stand in a category's texts far more often than in clean ones.
 
     A feature must be so uneven that chance would hardly make one such among a million
-    features.  Of a word's beginnings only the most telling is kept, of equals the longest.
+    features.  Of a word's beginnings that stand in the same number of texts the longest is kept.
     """
-    inside: Counter = Counter()
-    for words, is_in in zip(texts, y):
-        if is_in:
-            inside.update({f for w in words for f in features_of(w)})
-    inside = Counter({f: n for f, n in inside.items() if n >= 3})
-    outside: Counter = Counter()
-    for words, is_clean in zip(texts, clean):
-        if is_clean:
-            outside.update({f for w in words for f in features_of(w) if f in inside})
-    usual = y.sum() / (y.sum() + clean.sum())
-    usual = max(usual, 0.1)  # a category's share may be far higher among texts of its own kind
-    strength = {}
-    for f, n in inside.items():
-        share = (n + 0.5) / (n + outside[f] + 1)
-        evidence = n * np.log(share / usual) + outside[f] * np.log((1 - share) / (1 - usual))
-        if share > 0.5 and evidence > np.log(1e6):
-            strength[f] = evidence
-    kept: list[bytes] = []
-    for f in sorted(strength, key=lambda f: (-round(strength[f], 6), -len(f), f)):
-        if not any(f.startswith(k.rstrip()) or k.startswith(f.rstrip()) for k in kept):
-            kept.append(f)
-    return kept[:most]
+    share = (inside + 0.5) / (inside + outside + 1)
+    evidence = inside * np.log(share / usual) + outside * np.log((1 - share) / (1 - usual))
+    strong = np.flatnonzero((inside >= 3) & (share > 0.5) & (evidence > np.log(1e6)))
+    kept: dict[tuple[float, float, bytes], int] = {}
+    for f in sorted(strong, key=lambda f: (-evidence[f], -len(names[f]), names[f])):
+        kept.setdefault((inside[f], outside[f], names[f][:3]), int(f))
+    return list(kept.values())[:most]
 
 
 def fit_toxicity(
@@ -128,14 +126,20 @@ def fit_toxicity(
     categories = [f"{label}_{g}" for g in groups] + [label]
     y = np.column_stack([[r[1] == g for r in seen] & toxic for g in groups] + [toxic]).astype(float)
 
-    chosen: dict[bytes, int] = {}
+    names, text_of, feature_of = _feature_rows(texts, toxic)
+    count = lambda rows: np.bincount(feature_of, weights=rows[text_of].astype(float), minlength=len(names))
+    chosen: dict[int, int] = {}
     for c in range(len(categories)):
+        # A category's share may be far higher among texts of its own kind, hence a tenth at least.
+        usual = max(y[:, c].sum() / max(y[:, c].sum() + (~toxic).sum(), 1), 0.1)
         if 0 < y[:, c].sum() < len(y):
-            for f in _telling_features(texts, y[:, c], ~toxic, most_features):
+            for f in _telling_features(names, count(y[:, c]), count(~toxic), usual, most_features):
                 chosen.setdefault(f, len(chosen))
     x = np.zeros((len(texts), len(chosen)))
-    for i, words in enumerate(texts):
-        x[i, [chosen[f] for w in words for f in features_of(w) if f in chosen]] = 1
+    column = np.full(len(names), -1)
+    column[list(chosen)] = list(chosen.values())
+    used = column[feature_of] >= 0
+    x[text_of[used], column[feature_of[used]]] = 1
     links, before = [], np.zeros((len(y), 0))
     fold = np.arange(len(y)) % folds
     for c, name in enumerate(categories):
@@ -152,7 +156,7 @@ def fit_toxicity(
         w = _fit_linear(full, y[:, c])
         links.append((name, w[: len(chosen)], w[len(chosen) : -1], float(w[-1])))
         before = np.column_stack((before, unseen))
-    return ToxicityModel(chosen, links)
+    return ToxicityModel({names[f]: i for f, i in chosen.items()}, links)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.5) -> DataFrame:
