@@ -27,12 +27,12 @@ def renewals_due(contracts: DataFrame, as_of, horizon_days: int = 59) -> DataFra
     exactly one row per term however many such contracts exist.
     """
     as_of = to_date(as_of)
-    used = booked_by(contracts, as_of)
     window_end = F.date_add(F.lit(as_of), horizon_days)
     in_window = (F.col("end_date") >= F.lit(as_of)) & (F.col("end_date") <= window_end)
-    due = used.where(in_window).groupBy(*TERM_KEYS).agg(F.sum("quantity").alias("active_quantity"))
+    due = booked_by(contracts, as_of, in_window).groupBy(*TERM_KEYS).agg(F.sum("quantity").alias("active_quantity"))
     successors = (
-        used.where((F.col("start_date") >= F.lit(as_of)) & (F.col("start_date") <= window_end))
+        contracts.where(F.col("contract_date") <= F.lit(as_of))
+        .where((F.col("start_date") >= F.lit(as_of)) & (F.col("start_date") <= window_end))
         .select("account_id", "product_id", F.col("start_date").alias("end_date"))
         .distinct()
         .withColumn("renewed_already", F.lit(True))
@@ -75,9 +75,8 @@ def renewal_propensity(due: DataFrame, day_curves: DataFrame, base: float = 0.99
 def active_subscriptions(contracts: DataFrame, as_of) -> DataFrame:
     """Seats in force per term on ``as_of``: ``start_date < as_of <= end_date``."""
     as_of = to_date(as_of)
-    used = booked_by(contracts, as_of)
     live = (F.col("start_date") < F.lit(as_of)) & (F.col("end_date") >= F.lit(as_of))
-    return used.where(live).groupBy(*TERM_KEYS).agg(F.sum("quantity").alias("active_quantity"))
+    return booked_by(contracts, as_of, live).groupBy(*TERM_KEYS).agg(F.sum("quantity").alias("active_quantity"))
 
 
 def addon_eligible(contracts: DataFrame, as_of) -> DataFrame:
@@ -170,21 +169,17 @@ def acquisition_rate(launched: DataFrame, logo_curve: DataFrame, as_of, cap: int
 def whitespace_pairs(customers: DataFrame, launched: DataFrame, contracts: DataFrame, as_of) -> DataFrame:
     """Every customer and launched product never under contract together by ``as_of``.
 
-    The launched product ids are gathered into one array row (its size is the
-    checked product dimension) and exploded per customer; the pairs already
-    sold are removed with an anti join on (customer, product), unique keys on
-    both sides.
+    The launched product ids are gathered into one array row (a dimension's
+    ids).  Each customer's sold products are gathered too, joined by customer,
+    and only the difference is exploded, so no sold pair is ever shuffled.
     """
     as_of = to_date(as_of)
-    offer = bounded_broadcast(launched.select("product_id")).agg(
-        F.collect_set("product_id").alias("offered")
-    )
-    pairs = customers.select("customer_id").join(F.broadcast(offer)).select(
-        "customer_id", F.explode("offered").alias("product_id")
-    )
+    offer = launched.agg(F.collect_set("product_id").alias("offered"))
     sold = (
         contracts.where(F.col("contract_date") <= F.lit(as_of))
-        .select(F.col("account_id").alias("customer_id"), "product_id")
-        .distinct()
+        .groupBy(F.col("account_id").alias("customer_id"))
+        .agg(F.collect_set("product_id").alias("sold"))
     )
-    return pairs.join(sold, ["customer_id", "product_id"], "left_anti")
+    left = F.array_except("offered", F.coalesce("sold", F.array().cast("array<int>")))
+    pairs = customers.select("customer_id").join(sold, "customer_id", "left").join(F.broadcast(offer))
+    return pairs.select("customer_id", F.explode(left).alias("product_id"))

@@ -10,7 +10,6 @@ from revlane.functions.dims import bounded_broadcast
 from revlane.sources.schemas import LEDGER_COLUMNS, ORDER_COLUMNS
 
 FIRST_CONTRACT_ID = 10002
-ID_BUCKETS = 64
 
 
 def consolidate_orders(*batches: DataFrame) -> DataFrame:
@@ -51,24 +50,30 @@ def _order_key() -> list[Column]:
 
 
 def assign_contract_ids(
-    batch: DataFrame, base: int, order_first: list[str] | None = None, buckets: int = ID_BUCKETS
+    batch: DataFrame, base: int, order_first: list[str] | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Number the batch rows ``base + 1 .. base + n`` without gaps, in parallel.
 
-    Rows are spread over ``buckets`` buckets by a hash of their content (and
-    by ``order_first`` columns first, so that, for example, every id of a day
-    exceeds every id of earlier days).  The small table of per-bucket counts
-    is turned into offsets with a running sum and broadcast; within a bucket
-    rows are numbered in the order of all their columns.  Ids are a function
-    of the data, so a retried task gives every row the same id.
+    Rows are ordered by ``order_first`` (so that, for example, every id of a
+    day exceeds every id of earlier days), then by a hash of their content.
+    Ranges of the hash form ``buckets`` buckets, by default as many as the
+    session's shuffle partitions.  The small table of per-bucket counts is
+    turned into offsets with a running sum and broadcast; each bucket is
+    numbered on its own.  Ids are a function of the data alone: neither a
+    retried task nor another number of buckets changes them.
     """
     order_first = order_first or []
-    b = batch.withColumn("_bucket", F.pmod(F.xxhash64(*ORDER_COLUMNS), F.lit(buckets)))
+    buckets = buckets or int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The upper 32 bits of the hash, from 0 on, cut into ranges of equal width.
+    place = F.shiftright("_hash", 32) + F.lit(1 << 31)
+    b = batch.withColumn("_hash", F.xxhash64(*ORDER_COLUMNS)).withColumn(
+        "_bucket", F.shiftright(place * F.lit(buckets), 32)
+    )
     part = [*order_first, "_bucket"]
     counts = b.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*part, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + F.lit(int(base))).alias("_offset"))
-    within = Window.partitionBy(*part).orderBy(*_order_key())
+    within = Window.partitionBy(*part).orderBy("_hash", *_order_key())
     numbered = b.join(F.broadcast(offsets), part).withColumn(
         "contract_id", (F.col("_offset") + F.row_number().over(within)).cast("long")
     )
@@ -183,11 +188,3 @@ def heavy_accounts(contracts: DataFrame, share: float = 0.01) -> DataFrame:
     total = contracts.count()
     per = contracts.groupBy("account_id").agg(F.count(F.lit(1)).alias("rows_estimate"))
     return per.where(F.col("rows_estimate") >= F.lit(total * share))
-
-
-def replace_dates(ledger: DataFrame, batch: DataFrame) -> DataFrame:
-    """The ledger with its rows on the batch's booking dates replaced by the batch."""
-    dates = batch.select("contract_date").distinct()
-    kept = ledger.join(F.broadcast(dates), "contract_date", "left_anti").select(*LEDGER_COLUMNS)
-    return kept.unionByName(batch.select(*LEDGER_COLUMNS))
-

@@ -332,44 +332,6 @@ def arr_bridge(contracts: DataFrame, through=THROUGH) -> DataFrame:
     return report_bridge(bridge_exact(contracts, through))
 
 
-def dense_series_exact(snapshot: DataFrame, through=THROUGH) -> DataFrame:
-    """Complete each (account, product) series month by month, with exact balances.
-
-    Every month end from a series' first row through the month after its
-    last row (not after ``through``) gets a row; added rows have amount 0 and
-    existing rows keep theirs, NULL included.  ``bop`` is the previous month's
-    amount, 0 for the first.  The filling is done inside one window pass:
-    each row emits itself plus the zero months up to the next row.
-    """
-    through = to_date(through)
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("month_end")
-    dtype = snapshot.schema[EXACT].dataType
-    zero = F.lit(0).cast(dtype)
-    m = F.col("month_end")
-    prev_m, prev_v, next_m = F.lag("month_end").over(w), F.lag(EXACT).over(w), F.lead("month_end").over(w)
-    prior_month = F.last_day(F.add_months(m, -1))
-    row_bop = F.when(prev_m.isNull(), zero).when(prev_m == prior_month, prev_v).otherwise(zero)
-    fill_to = F.when(
-        next_m.isNull(), F.least(F.last_day(F.add_months(m, 1)), F.lit(through))
-    ).otherwise(F.last_day(F.add_months(next_m, -1)))
-    spans = snapshot.select(
-        *SERIES_KEYS,
-        m,
-        F.col(EXACT).alias("v"),
-        row_bop.alias("row_bop"),
-        ((F.year(fill_to) - F.year(m)) * 12 + F.month(fill_to) - F.month(m)).alias("n_fill"),
-    )
-    k = F.col("k")
-    return spans.select(
-        *SERIES_KEYS, "month_end", "v", "row_bop", F.explode(F.sequence(F.lit(0), F.col("n_fill"))).alias("k")
-    ).select(
-        *SERIES_KEYS,
-        F.last_day(F.add_months("month_end", k)).alias("month_end"),
-        F.when(k == 0, F.col("v")).otherwise(zero).alias("eop"),
-        F.when(k == 0, F.col("row_bop")).when(k == 1, F.col("v")).otherwise(zero).alias("bop"),
-    )
-
-
 def dense_bridge_exact(contracts: DataFrame, through=THROUGH) -> DataFrame:
     return label_exact(account_totals_exact(dense_exact(contracts, through)))
 

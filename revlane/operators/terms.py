@@ -9,7 +9,7 @@ terms stay bounded by the number of calendar days covered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlane.functions.dates import to_date
@@ -21,9 +21,15 @@ __all__ = ["distinct_contracts", "booked_by", "subscription_terms", "successor_q
            "renewal_rate_by_month", "renewal_calendar", "renewal_chains"]
 
 
-def booked_by(contracts: DataFrame, as_of) -> DataFrame:
-    """Contracts booked on or before ``as_of``, one row per contract id."""
-    return distinct_contracts(contracts.where(F.col("contract_date") <= F.lit(to_date(as_of))))
+def booked_by(contracts: DataFrame, as_of, only: Column | None = None) -> DataFrame:
+    """Contracts booked on or before ``as_of``, one row per contract id.
+
+    Rows sharing an id are copies, so a condition ``only`` on the contracts is
+    applied before copies are removed: the scan can skip by it, and only the
+    rows it leaves are shuffled.
+    """
+    rows = contracts.where(F.col("contract_date") <= F.lit(to_date(as_of)))
+    return distinct_contracts(rows if only is None else rows.where(only))
 
 
 def subscription_terms(contracts: DataFrame) -> DataFrame:
@@ -52,9 +58,9 @@ def successor_quantities(contracts: DataFrame) -> DataFrame:
 
 def renewal_outcomes(contracts: DataFrame, as_of) -> DataFrame:
     """Whether each ended term was renewed, and whether the renewal grew, shrank or stayed flat."""
-    used = booked_by(contracts, as_of)
-    terms = subscription_terms(used.where(F.col("end_date") <= F.lit(to_date(as_of))))
-    succ = successor_quantities(used)
+    today = F.lit(to_date(as_of))
+    terms = subscription_terms(booked_by(contracts, as_of, F.col("end_date") <= today))
+    succ = successor_quantities(booked_by(contracts, as_of, F.col("start_date") <= today))
     j = terms.join(succ, TERM_KEYS, "left")
     renewed = F.col("next_quantity").isNotNull()
     outcome = (
@@ -83,13 +89,13 @@ def renewal_rate_by_month(outcomes: DataFrame) -> DataFrame:
 def renewal_calendar(contracts: DataFrame, as_of, months: int = 12) -> DataFrame:
     """Terms coming up for renewal per month of the next ``months`` months, and how many already renewed."""
     as_of = to_date(as_of)
-    used = booked_by(contracts, as_of)
     horizon = F.add_months(F.lit(as_of), months)
     due = subscription_terms(
-        used.where((F.col("end_date") > F.lit(as_of)) & (F.col("end_date") <= horizon))
+        booked_by(contracts, as_of, (F.col("end_date") > F.lit(as_of)) & (F.col("end_date") <= horizon))
     )
     starts = (
-        used.where((F.col("start_date") > F.lit(as_of)) & (F.col("start_date") <= horizon))
+        contracts.where(F.col("contract_date") <= F.lit(as_of))
+        .where((F.col("start_date") > F.lit(as_of)) & (F.col("start_date") <= horizon))
         .select("account_id", "product_id", F.col("start_date").alias("end_date"))
         .distinct()
         .withColumn("has_successor", F.lit(True))
@@ -104,16 +110,15 @@ def renewal_calendar(contracts: DataFrame, as_of, months: int = 12) -> DataFrame
     return agg
 
 
-def renewal_chains(terms: DataFrame, max_rounds: int = 64) -> DataFrame:
+def renewal_chains(terms: DataFrame) -> DataFrame:
     """Root and depth of each term's renewal chain, by pointer doubling.
 
     A term's predecessor is the term of the same account and product ending on
     its first start.  Each round joins every term with its current ancestor's
     ancestor, doubling the distance covered, so a chain of length ``n`` needs
     about ``log2(n)`` rounds; every round is a join of unique keys.  The loop
-    runs until no pointer moves (rounds are capped only as a guard against a
-    cycle, which half-open terms cannot form).  The state is checkpointed each
-    round to keep the lineage short.
+    runs until no pointer moves; terms end after they start, so chains cannot
+    form a cycle.  The state is checkpointed each round to keep the lineage short.
     """
     t = terms.where(F.col("first_start") < F.col("end_date")).select(*TERM_KEYS, "first_start")
     keys = t.select(*TERM_KEYS)
@@ -128,9 +133,7 @@ def renewal_chains(terms: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("has_parent"), F.lit(1)).otherwise(F.lit(0)).alias("depth"),
         F.coalesce(F.col("has_parent"), F.lit(False)).alias("open"),
     ).checkpoint()
-    for _ in range(max_rounds):
-        if state.where("open").limit(1).count() == 0:
-            break
+    while not state.where("open").isEmpty():
         hop = state.select(
             "account_id",
             "product_id",

@@ -17,7 +17,7 @@ from revlane.operators import ledger as lg
 from revlane.operators import pricing
 from revlane.sources import csv_files, landing
 from revlane.sources import ledger_store as store
-from revlane.sources.schemas import LEDGER_COLUMNS
+from revlane.sources.schemas import LEDGER_COLUMNS, ORDER_COLUMNS
 from revlane.sources.sinks import publish, read_csv_strings, run_marker, table_location, write_csv
 from revlane.sources.tables import Tables
 from revlane.session import lake_path, scoped
@@ -61,7 +61,9 @@ def customer_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _day_requests(requests: DataFrame, day: dt.date) -> DataFrame:
-    return requests.where(utc_date("requested_at") == F.lit(day))
+    """Requests of one UTC day, by a plain time range that the Parquet scan can skip by."""
+    start, end = (F.lit(f"{d.isoformat()}T00:00:00Z").cast("timestamp") for d in (day, day + dt.timedelta(days=1)))
+    return requests.where((F.col("requested_at") >= start) & (F.col("requested_at") < end))
 
 
 def priced_orders(requests: DataFrame, prices: DataFrame) -> DataFrame:
@@ -86,39 +88,33 @@ def assign_contract_ids(spark: SparkSession, folder: str, day=BOOKING_DAY) -> Da
     return lg.assign_contract_ids(batch, base)
 
 
-def _book(
-    spark: SparkSession, batch: DataFrame, day: dt.date, ledger: str, exclude: list | None = None, marker: bool = True
-) -> DataFrame:
-    """Number, stage and write one day's orders into the named ledger; return the staged rows.
-
-    Ids continue after the highest id on other dates, leaving out ``exclude``
-    as well (days about to be booked again after this one).  With ``marker``
-    the run marker records the day.
-    """
-    base = store.next_id_base(spark, [day, *(exclude or [])], ledger)
-    staged = store.stage(lg.assign_contract_ids(batch, base), f"{ledger}/{day.isoformat()}")
-    store.replace_dates(staged, ledger)
-    if marker:
-        write_run_marker(spark, day, ledger)
-    return staged
-
-
 def write_run_marker(spark: SparkSession, day: dt.date, ledger: str) -> None:
     """Record when the ledger was last booked and up to which booking date."""
     publish(run_marker(spark, day), f"last_gen_{ledger}")
 
 
-def append_contracts(spark: SparkSession, folder: str, day=BOOKING_DAY, ledger: str = "appended") -> DataFrame:
-    """Write a numbered batch into the ledger, replacing its booking dates; return the whole ledger."""
-    day = to_date(day)
-    ledger = scoped(ledger, folder)
-    t = Tables(spark, folder)
-    store.ensure_ledger(spark, t.contracts, ledger)
-    orders = priced_orders(_day_requests(t.order_requests, day), t.price_book).where(
-        F.col("contract_date") == F.lit(day)
+def order_digests(orders: DataFrame) -> dict[dt.date, tuple[int, int]]:
+    """Number and digest of the distinct orders per booking date (one row per calendar day)."""
+    per_day = orders.groupBy("contract_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.bit_xor(F.xxhash64(*ORDER_COLUMNS)).alias("digest")
     )
-    _book(spark, orders, day, ledger)
-    return store.read_ledger(spark, t.contracts, ledger)
+    return {r["contract_date"]: (r["orders"], r["digest"]) for r in per_day.collect()}
+
+
+def _book_day(spark: SparkSession, folder: str, day: dt.date, ledger: str) -> DataFrame:
+    """Price, number, stage and write one day's orders into the named ledger; return the whole ledger."""
+    contracts = Tables(spark, folder).contracts
+    base = store.next_id_base(spark, contracts, [day], ledger)
+    numbered = lg.assign_contract_ids(consolidate_orders(spark, folder, day), base)
+    staged = store.stage(numbered, f"{ledger}/{day.isoformat()}")
+    store.replace_day(staged, day, *order_digests(staged).get(day, (0, 0)), base + 1, ledger)
+    write_run_marker(spark, day, ledger)
+    return store.read_ledger(spark, contracts, ledger)
+
+
+def append_contracts(spark: SparkSession, folder: str, day=BOOKING_DAY, ledger: str = "appended") -> DataFrame:
+    """Write a numbered batch into the ledger, replacing its booking date; return the whole ledger."""
+    return _book_day(spark, folder, to_date(day), scoped(ledger, folder))
 
 
 def order_booking_day(spark: SparkSession, folder: str, day=BOOKING_DAY, ledger: str = "booked_day") -> DataFrame:
@@ -126,73 +122,68 @@ def order_booking_day(spark: SparkSession, folder: str, day=BOOKING_DAY, ledger:
 
     Requests are de-duplicated by id, priced by kind as of the day, identical
     orders merged, numbered after the highest id of other dates, staged and
-    written over the day's ledger partition; the run marker records the day.
-    A rerun replaces the same partition with the same rows.
+    written over the day's rows; the run marker records the day.  A rerun
+    replaces the day by what its requests give now, be it nothing.
     """
     day = to_date(day)
-    ledger = scoped(ledger, folder)
-    t = Tables(spark, folder)
-    store.ensure_ledger(spark, t.contracts, ledger)
-    orders = priced_orders(_day_requests(t.order_requests, day), t.price_book).where(
-        F.col("contract_date") == F.lit(day)
-    )
-    _book(spark, orders, day, ledger)
-    return store.read_ledger(spark, t.contracts, ledger).where(F.col("contract_date") == F.lit(day))
-
+    return _book_day(spark, folder, day, scoped(ledger, folder)).where(F.col("contract_date") == F.lit(day))
 
-def _progress_path(spark: SparkSession, run: str) -> str:
-    return lake_path(spark, "progress", run)
 
+def first_stale_day(days: list, booked: dict, first_id: int, changed) -> int:
+    """Position of the first of ``days`` to book: not booked yet, changed, or numbered from another id.
 
-def booked_days(spark: SparkSession, run: str) -> set[dt.date]:
-    """Days a backfill run has finished (read from its progress table)."""
-    path = _progress_path(spark, run)
-    if not store.exists(spark, path):
-        return set()
-    return {to_date(r["day"]) for r in spark.read.parquet(path).select("day").distinct().collect()}
-
-
-def _mark_booked(spark: SparkSession, run: str, day: dt.date) -> None:
-    spark.range(1).select(F.lit(day).alias("day")).write.mode("append").parquet(_progress_path(spark, run))
+    ``booked`` maps a day to its booking record.  Ids run on from day to day,
+    so from this day on all have to be booked.
+    """
+    for i, day in enumerate(days):
+        record = booked.get(day)
+        if record is None or record["first_id"] != first_id or changed(day, record):
+            return i
+        first_id += record["orders"]
+    return len(days)
 
 
-def book_days(spark: SparkSession, orders: DataFrame, days: list, ledger: str, done: set | None = None) -> None:
-    """Book ``days`` of the staged ``orders`` in date order into the named ledger.
+def book_days(spark: SparkSession, orders: DataFrame, days: list, first_id: int, ledger: str) -> None:
+    """Book ``days`` of the staged ``orders`` in date order, numbered from ``first_id`` without gaps.
 
-    The days still to book are numbered in one distributed pass, after the
-    highest id the ledger holds outside them, day by day in date order (so
-    every id of a day exceeds every id of earlier days and ids stay gap-free,
-    exactly as booking each day after the previous one would give).  Then
-    each day is written over its ledger partition, earliest first, and
-    recorded as finished, so a stopped run resumes at the first unbooked day.
-    Days in ``done`` are skipped.
+    All days are numbered in one distributed pass, each day's ids after those
+    of the days before.  Then each day is written over its place in the
+    ledger, earliest first, so a stopped run resumes at the first unbooked day.
     """
-    todo = sorted(d for d in (to_date(x) for x in days) if not (done and d in done))
-    if not todo:
+    if not days:
         return
-    base = store.next_id_base(spark, todo, ledger)
-    batch = orders.where(F.col("contract_date").isin(todo))
-    numbered = store.stage(lg.assign_contract_ids(batch, base, order_first=["contract_date"]), f"{ledger}/numbered")
-    for day in todo:
-        store.replace_dates(numbered.where(F.col("contract_date") == F.lit(day)), ledger)
-        _mark_booked(spark, ledger, day)
-    write_run_marker(spark, todo[-1], ledger)
+    found = order_digests(orders)
+    batch = orders.where(F.col("contract_date").isin(days))
+    numbered = store.stage(
+        lg.assign_contract_ids(batch, first_id - 1, order_first=["contract_date"]), f"{ledger}/numbered"
+    )
+    for day in days:
+        count, digest = found.get(day, (0, 0))
+        store.replace_day(numbered.where(F.col("contract_date") == F.lit(day)), day, count, digest, first_id, ledger)
+        first_id += count
+    write_run_marker(spark, days[-1], ledger)
 
 
 def order_booking_backfill(spark: SparkSession, folder: str, ledger: str = "backfill") -> DataFrame:
     """Book every day of the request stream in date order; return all rows added over the run.
 
-    All requests are priced in one distributed job and staged by booking
-    date; then each day, earliest first, is numbered after the ledger as the
-    previous days left it and written before the next day starts.  Finished
-    days are recorded, so a restarted run resumes at the first unbooked day.
+    All requests are priced in one distributed job and staged.  Days whose
+    orders and ids are as they were booked stay; from the first other day on
+    each day is numbered and written.  So a stopped run resumes where it
+    stopped, and requests that came in late are booked by running it again.
     """
     ledger = scoped(ledger, folder)
     t = Tables(spark, folder)
-    store.ensure_ledger(spark, t.contracts, ledger)
-    staged = store.stage(priced_orders(t.order_requests, t.price_book), f"{ledger}/orders")
-    days = sorted(to_date(r["contract_date"]) for r in staged.select("contract_date").distinct().collect())
-    book_days(spark, staged, days, ledger, booked_days(spark, ledger))
+    orders = store.stage(priced_orders(t.order_requests, t.price_book), f"{ledger}/orders")
+    found = order_digests(orders)
+    booked = {r["contract_date"]: r for r in store.bookings(spark, ledger).collect()}
+    days = sorted(found.keys() | booked.keys())
+    first_id = lg.next_contract_id_base(t.contracts) + 1
+    start = first_stale_day(
+        days, booked, first_id, lambda day, record: (record["orders"], record["digest"]) != found.get(day, (0, 0))
+    )
+    first_id += sum(booked[d]["orders"] for d in days[:start])
+    book_days(spark, orders, days[start:], first_id, ledger)
     return store.read_ledger(spark, t.contracts, ledger).where(F.col("contract_date").isin(days))
 
 

@@ -44,10 +44,6 @@ def publish(df: DataFrame, name: str, kind: str = "table", partition_by: list[st
     return written
 
 
-def read_published(spark: SparkSession, name: str) -> DataFrame:
-    return spark.read.parquet(table_location(spark, name))
-
-
 def run_marker(spark: SparkSession, as_of) -> DataFrame:
     """One row: wall-clock time and date of the run, and the date it processed."""
     return spark.range(1).select(
@@ -70,6 +66,10 @@ CSV_OPTIONS = {
 }
 
 
+#: A Unicode noncharacter, which no text in interchange holds.
+NULL_MARKER = "\ufdd0"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header, replacing earlier output.
 
@@ -85,8 +85,8 @@ def read_csv_strings(spark: SparkSession, path: str, columns: list[str]) -> Data
     from pyspark.sql import types as T
 
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    opts = dict(CSV_OPTIONS)
-    opts["emptyValue"] = ""
+    # An unquoted empty field is read as the marker, and only the marker as NULL, so "" stays a string.
+    opts = CSV_OPTIONS | {"emptyValue": "", "nullValue": NULL_MARKER}
     return spark.read.schema(schema).options(**opts).option("multiLine", "true").csv(path)
 
 

@@ -2,18 +2,17 @@
 
 Each micro-batch (``foreachBatch``):
 
-1. drops request ids already received (the received requests are kept in a
-   table partitioned by booking day, which is also the job's memory of what
-   it has seen across restarts);
+1. is kept under its own number, by booking day, in a table of received
+   requests; a batch that is executed again replaces itself;
 2. closes every booking day whose end lies ``LATENESS_DAYS`` or more before
    the latest arrival time seen;
-3. books the newly closed days, and books again any booked day that has
-   received late requests, together with the booked days after it, so ids
-   stay gap-free and increasing from day to day.
+3. books the newly closed days, and books again any booked day that this
+   batch brought late requests for, together with the booked days after it,
+   so ids stay gap-free and increasing from day to day.
 
 When the stream has delivered everything (the ``availableNow`` run ends),
-the remaining open days are closed and booked.  Booking a day replaces its
-ledger partition, so a re-executed micro-batch leaves the same ledger.
+the remaining open days are closed and booked.  A request that arrives twice
+is counted once, when its day is priced.
 """
 
 from __future__ import annotations
@@ -22,10 +21,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
-from revlane.functions.dates import MICROS_PER_DAY, to_date, utc_date
+from revlane.functions.dates import MICROS_PER_DAY, utc_date
+from revlane.operators.ledger import next_contract_id_base
 from revlane.plans import ledger as jobs
 from revlane.session import lake_path, scoped
 from revlane.sources import ledger_store as store
@@ -34,7 +33,9 @@ from revlane.sources.tables import read_table
 from revlane.streaming.requests import read_stream, run_to_end, stream_paths
 
 LATENESS_DAYS = 6
-RECEIVED = T.StructType([*ORDER_REQUESTS.fields, T.StructField("booking_day", T.DateType())])
+RECEIVED = T.StructType(
+    [*ORDER_REQUESTS.fields, T.StructField("batch", T.LongType()), T.StructField("booking_day", T.DateType())]
+)
 EPOCH = dt.date(1970, 1, 1)
 
 
@@ -42,48 +43,43 @@ def _received_path(spark: SparkSession, ledger: str) -> str:
     return lake_path(spark, "streams", ledger, "received_requests")
 
 
-def _received(spark: SparkSession, ledger: str) -> DataFrame | None:
+def _received(spark: SparkSession, ledger: str) -> DataFrame:
     path = _received_path(spark, ledger)
-    if not store.partitions_exist(spark, path):
-        return None
+    if not store.exists(spark, path):
+        return spark.createDataFrame([], RECEIVED)
     return spark.read.schema(RECEIVED).parquet(path)
 
 
-def _book_from(spark: SparkSession, prices: DataFrame, days: list, ledger: str) -> None:
-    """Price the received requests of ``days`` and book those days in order."""
-    if not days:
-        return
-    received = _received(spark, ledger).where(F.col("booking_day").isin(days)).drop("booking_day")
-    orders = store.stage(jobs.priced_orders(received, prices), f"{ledger}/orders")
-    jobs.book_days(spark, orders, days, ledger)
-
-
 def _closed(day: dt.date, latest_micros: int) -> bool:
     """A day closes once the latest arrival is ``LATENESS_DAYS`` past the day's end (UTC)."""
     end = ((day - EPOCH).days + 1 + LATENESS_DAYS) * MICROS_PER_DAY
     return end <= latest_micros
 
 
-def _days_to_book(spark: SparkSession, ledger: str, new_days: set, horizon: int | None) -> list:
-    """Days to (re)book: newly closed days, plus late-fed booked days and every booked day after them.
+def _book_closed(
+    spark: SparkSession, prices: DataFrame, first_id: int, ledger: str, batch_id: int | None = None
+) -> None:
+    """Book the closed days that are new, fed by batch ``batch_id``, or left behind by a stopped run.
 
-    ``horizon`` is the latest arrival time seen, in microseconds since the
-    epoch; ``None`` closes every day (the stream has ended).
+    Without a batch the stream has ended, and every day is closed.
     """
     received = _received(spark, ledger)
-    if received is None:
-        return []
-    all_days = {to_date(r["booking_day"]) for r in received.select("booking_day").distinct().collect()}
-    if horizon is None:
-        closed = all_days
-    else:
-        closed = {d for d in all_days if _closed(d, horizon)}
-    booked = jobs.booked_days(spark, ledger)
-    start = [d for d in closed if d not in booked] + [d for d in new_days if d in booked]
-    if not start:
-        return []
-    first = min(start)
-    return sorted(d for d in (closed | booked) if d >= first)
+    seen = received.groupBy("booking_day").agg(
+        F.max(F.unix_micros("received_at")).alias("latest"),
+        F.max(F.col("batch") == F.lit(batch_id if batch_id is not None else -1)).alias("fed"),
+    ).collect()  # one row per calendar day
+    latest = max((r["latest"] for r in seen), default=0)
+    fed = {r["booking_day"] for r in seen if r["fed"]}
+    booked = {r["contract_date"]: r for r in store.bookings(spark, ledger).collect()}
+    closed = {r["booking_day"] for r in seen if batch_id is None or _closed(r["booking_day"], latest)}
+    days = sorted(closed | booked.keys())
+    start = jobs.first_stale_day(days, booked, first_id, lambda day, _: day in fed)
+    if start == len(days):
+        return
+    first_id += sum(booked[d]["orders"] for d in days[:start])
+    requests = received.where(F.col("booking_day").isin(days[start:])).drop("batch", "booking_day")
+    orders = store.stage(jobs.priced_orders(requests, prices), f"{ledger}/orders")
+    jobs.book_days(spark, orders, days[start:], first_id, ledger)
 
 
 def booking_stream(spark: SparkSession, folder: str, max_files: int | None = None, ledger: str = "booking_stream") -> DataFrame:
@@ -91,21 +87,15 @@ def booking_stream(spark: SparkSession, folder: str, max_files: int | None = Non
     ledger = scoped(ledger, folder)
     contracts = read_table(spark, folder, "contracts")
     prices = read_table(spark, folder, "price_book")
-    store.ensure_ledger(spark, contracts, ledger)
+    first_id = next_contract_id_base(contracts) + 1
     checkpoint, _ = stream_paths(spark, ledger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["request_id"]).withColumn("booking_day", utc_date("requested_at"))
-        seen = _received(spark, ledger)
-        if seen is not None:
-            fresh = fresh.join(seen.select("request_id"), "request_id", "left_anti")
-        fresh = store.stage(fresh, f"{ledger}/batch")
-        if fresh.limit(1).count() == 0:
-            return
-        fresh.write.mode("append").partitionBy("booking_day").parquet(_received_path(spark, ledger))
-        new_days = {to_date(r["booking_day"]) for r in fresh.select("booking_day").distinct().collect()}
-        horizon = _received(spark, ledger).agg(F.max(F.unix_micros("received_at")).alias("m")).first()["m"]
-        _book_from(spark, prices, _days_to_book(spark, ledger, new_days, horizon), ledger)
+        requests = batch.dropDuplicates(["request_id"]).withColumn("booking_day", utc_date("requested_at"))
+        requests.write.mode("overwrite").partitionBy("booking_day").parquet(
+            f"{_received_path(spark, ledger)}/batch={batch_id}"
+        )
+        _book_closed(spark, prices, first_id, ledger, batch_id)
 
     q = (
         read_stream(spark, folder, "order_requests", max_files)
@@ -115,6 +105,6 @@ def booking_stream(spark: SparkSession, folder: str, max_files: int | None = Non
         .start()
     )
     run_to_end(q)
-    _book_from(spark, prices, _days_to_book(spark, ledger, set(), None), ledger)
-    booked = sorted(jobs.booked_days(spark, ledger))
-    return store.read_ledger(spark, contracts, ledger).where(F.col("contract_date").isin(booked))
+    _book_closed(spark, prices, first_id, ledger)
+    days = store.bookings(spark, ledger).select("contract_date")
+    return store.read_ledger(spark, contracts, ledger).join(F.broadcast(days), "contract_date", "left_semi").select(*contracts.columns)

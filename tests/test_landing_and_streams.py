@@ -99,6 +99,7 @@ def test_customer_csv_round_trip(spark):
     assert back["2"]["customer_name"] == 'Say "hi"' and back["2"]["country_id"] is None
     assert back["3"]["customer_name"] is None and back["3"]["cust_type_id"] is None
     assert back["4"]["customer_name"] == "Zoë "
+    assert back["5"]["customer_name"] == ""
 
 
 def _split_table(src: str, dst_dir: str, parts: int) -> None:
