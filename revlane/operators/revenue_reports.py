@@ -192,6 +192,23 @@ def arr_by_region_month(snapshot: DataFrame, regions: DataFrame) -> DataFrame:
     return agg.select("month_end", "region_id", "accounts", monthly(F.col("amt")).alias("monthly_arr_local"))
 
 
+def arr_by_customer_type(snapshot: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue, accounts and paying accounts per customer type and month end.
+
+    Accounts that are missing from ``customers``, or have no type there, form
+    a NULL group.  As for regions, the snapshot is reduced to one row per
+    account and month end before it meets the customers.
+    """
+    per_account = snapshot.groupBy("account_id", "month_end").agg(F.sum(EXACT).alias("amt"))
+    types = customers.select(F.col("customer_id").alias("account_id"), "cust_type_id")
+    agg = per_account.join(types, "account_id", "left").groupBy("month_end", "cust_type_id").agg(
+        F.count(F.lit(1)).alias("accounts"), F.count(F.when(F.col("amt") > 0, 1)).alias("paying_accounts"), F.sum("amt").alias("amt")
+    )
+    return agg.select(
+        "month_end", "cust_type_id", "accounts", "paying_accounts", monthly(F.col("amt")).alias("monthly_arr_local")
+    )
+
+
 def cross_sell_events(snapshot: DataFrame) -> DataFrame:
     """A paying account starting a product it never had while holding another product."""
     first = snapshot.groupBy("account_id", "product_id").agg(F.min("month_end").alias("month_end"))

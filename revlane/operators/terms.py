@@ -18,7 +18,7 @@ from revlane.operators.revenue import distinct_contracts
 TERM_KEYS = ["account_id", "product_id", "end_date"]
 
 __all__ = ["distinct_contracts", "booked_by", "subscription_terms", "successor_quantities", "renewal_outcomes",
-           "renewal_rate_by_month", "renewal_calendar", "renewal_chains"]
+           "renewal_rate_by_month", "renewal_calendar", "renewal_chains", "renewal_cohort_curve"]
 
 
 def booked_by(contracts: DataFrame, as_of, only: Column | None = None) -> DataFrame:
@@ -150,3 +150,26 @@ def renewal_chains(terms: DataFrame) -> DataFrame:
             F.when(F.col("open"), F.col("open2")).otherwise(F.lit(False)).alias("open"),
         ).checkpoint()
     return state.select(*TERM_KEYS, F.col("anc").alias("root_end_date"), F.col("depth").cast("int").alias("depth"))
+
+
+def renewal_cohort_curve(contracts: DataFrame, as_of, renewals: int = 3) -> DataFrame:
+    """Share of each booking month's new subscriptions that renewed at least once, twice, ... ``renewals`` times.
+
+    A new subscription is the first term of a renewal chain; its cohort is the
+    month of its earliest booking.  Renewals run for a year, so a subscription
+    counts for ``terms`` renewals only if its first term ended at least
+    ``terms - 1`` years before ``as_of``.
+    """
+    as_of = to_date(as_of)
+    used = booked_by(contracts, as_of)
+    depths = renewal_chains(subscription_terms(used)).groupBy(
+        "account_id", "product_id", F.col("root_end_date").alias("end_date")
+    ).agg(F.max("depth").alias("renewed"))
+    booked = used.groupBy(*TERM_KEYS).agg(F.last_day(F.min("contract_date")).alias("cohort_month"))
+    each = depths.join(booked, TERM_KEYS).select(
+        "cohort_month", "end_date", "renewed", F.explode(F.sequence(F.lit(1), F.lit(renewals))).alias("terms")
+    )
+    old_enough = F.col("end_date") <= F.add_months(F.lit(as_of), -12 * (F.col("terms") - 1))
+    return each.where(old_enough).groupBy("cohort_month", "terms").agg(
+        F.count(F.lit(1)).alias("subscriptions"), F.count(F.when(F.col("renewed") >= F.col("terms"), 1)).alias("renewed")
+    ).withColumn("share", F.col("renewed").cast("double") / F.col("subscriptions"))

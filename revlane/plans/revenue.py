@@ -113,6 +113,12 @@ def arr_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
     return rr.arr_by_region_month(rv.snapshot_exact(t.contracts, THROUGH), rr.account_regions(t.customers, t.countries))
 
 
+def arr_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, accounts and paying accounts per customer type and month end."""
+    t = Tables(spark, folder)
+    return rr.arr_by_customer_type(rv.snapshot_exact(t.contracts, THROUGH), t.customers)
+
+
 def cross_sell_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each time a paying account starts a new product while paying for another."""
     return rr.cross_sell_events(rv.snapshot_exact(Tables(spark, folder).contracts, THROUGH))
@@ -309,6 +315,14 @@ ARR_BY_REGION_MONTH_SQL = (
     LEFT JOIN countries co ON co.country_id = cu.country_id GROUP BY 1, 2"""
 )
 
+ARR_BY_CUSTOMER_TYPE_SQL = (
+    "WITH" + _SPINE_SQL
+    + """, acc AS (SELECT month_end, account_id, sum(amt) AS amt FROM snap GROUP BY 1, 2)
+    SELECT a.month_end, cu.cust_type_id, count(*) AS accounts, count(*) FILTER (WHERE a.amt > 0) AS paying_accounts,
+           CAST(sum(a.amt) AS DOUBLE) / 12 AS monthly_arr_local
+    FROM acc a LEFT JOIN customers cu ON cu.customer_id = a.account_id GROUP BY 1, 2"""
+)
+
 CROSS_SELL_EVENTS_SQL = (
     "WITH" + _SPINE_SQL
     + """, firsts AS (SELECT account_id, product_id, min(month_end) AS first_month FROM snap GROUP BY 1, 2)

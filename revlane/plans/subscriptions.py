@@ -45,6 +45,11 @@ def renewal_chains(spark: SparkSession, folder: str) -> DataFrame:
     return terms.renewal_chains(terms.subscription_terms(terms.distinct_contracts(c)))
 
 
+def renewal_cohort_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each booking month's new subscriptions that renewed at least once, twice and three times."""
+    return terms.renewal_cohort_curve(Tables(spark, folder).contracts, AS_OF)
+
+
 def renewals_due(spark: SparkSession, folder: str) -> DataFrame:
     """Terms ending within the next 60 days, with seats and renewal eligibility."""
     return cohorts.renewals_due(Tables(spark, folder).contracts, AS_OF)
@@ -212,6 +217,24 @@ SELECT account_id, product_id, end_date, sum(quantity) AS quantity, sum(contract
 FROM dc GROUP BY 1, 2, 3
 """
 
+RENEWAL_COHORT_CURVE_SQL = f"""
+WITH RECURSIVE {_USED},
+t AS (SELECT account_id, product_id, end_date, min(start_date) AS first_start, min(contract_date) AS booked
+      FROM used GROUP BY 1, 2, 3 HAVING min(start_date) < end_date),
+chain AS (
+  SELECT account_id, product_id, end_date, end_date AS root, booked, 0 AS depth FROM t
+  WHERE NOT EXISTS (SELECT 1 FROM t p WHERE p.account_id = t.account_id AND p.product_id = t.product_id AND p.end_date = t.first_start)
+  UNION ALL
+  SELECT t.account_id, t.product_id, t.end_date, c.root, c.booked, c.depth + 1
+  FROM chain c JOIN t ON t.account_id = c.account_id AND t.product_id = c.product_id AND t.first_start = c.end_date),
+subs AS (SELECT root, CAST(last_day(booked) AS DATE) AS cohort_month, max(depth) AS renewals
+         FROM chain GROUP BY account_id, product_id, root, booked)
+SELECT cohort_month, k.terms, count(*) AS subscriptions, count(*) FILTER (WHERE renewals >= k.terms) AS renewed,
+       count(*) FILTER (WHERE renewals >= k.terms) / count(*) AS share
+FROM subs JOIN (VALUES (1, DATE '2026-06-30'), (2, DATE '2025-06-30'), (3, DATE '2024-06-30')) k(terms, latest) ON root <= k.latest
+GROUP BY 1, 2
+"""
+
 RENEWAL_OUTCOMES_SQL = f"""
 WITH {_USED},
 terms AS (SELECT account_id, product_id, end_date, sum(quantity) AS quantity FROM used

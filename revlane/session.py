@@ -3,7 +3,8 @@
 Spark clusters name a shared, fault-tolerant folder in ``spark.checkpoint.dir``.
 Jobs cut lineage with ``DataFrame.checkpoint()`` there and keep the tables they
 publish in a lake folder, ``spark.revlane.lake.dir`` when it is set, otherwise
-a ``revlane-lake`` folder inside the session's checkpoint folder.  Only a
+a ``revlane-lake`` folder inside the one that ``spark.checkpoint.dir`` names, so
+that a later session finds them.  Only a
 local-mode session with no checkpoint setting gets a fresh private folder.
 """
 
@@ -38,7 +39,9 @@ def lake_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(LAKE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/revlane-lake"
+    # Spark gives each session a subfolder of its own for checkpoints; the lake must outlive it.
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return root.rstrip("/") + "/revlane-lake"
 
 
 def lake_path(spark: SparkSession, *parts: str) -> str:

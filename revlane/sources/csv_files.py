@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlane.session import checkpoint_dir, lake_path
 from revlane.sources import landing
 
 US_DATE_FORMAT = "M/d/yyyy"
+#: Names the folder of each uploaded table.
+TABLE_FOLDER = "uploaded_table"
 
 
 def load_csv(
@@ -59,54 +64,66 @@ def read_csv_folder(spark: SparkSession, directory: str) -> DataFrame:
     )
 
 
+def _empty_table(spark: SparkSession, columns: list[str], path: str) -> None:
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
+
 def upload_csv_deliveries(files: DataFrame, target: str) -> DataFrame:
     """Write each delivered CSV file as an all-string table under ``target``; report per delivery.
 
     A table is named by the upper-cased file name without folder and
     extension; its columns are the header's names (byte-order mark,
     surrounding spaces and quotes removed, upper-cased).  A delivery fails
-    when a data line has more fields than its header; a failed delivery
-    writes nothing and does not stop the others.  Shorter lines load with
-    NULLs; blank lines are not rows.  For each name the latest successful
-    delivery (by ``received_at``, then ``file_path``) is the table's content.
-    All deliveries are parsed and written in one distributed pass, one folder
-    per table (``target/table_name=<NAME>``).
+    when a data line has more fields than its header, or when its header
+    cannot name the columns of a table (a name comes twice, or is the one kept
+    for the folders, ``UPLOADED_TABLE``).  A failed delivery writes nothing and
+    does not stop the others.  Shorter lines load with NULLs; blank lines are
+    not rows.  For each name the latest successful delivery (by
+    ``received_at``, then ``file_path``) is the table's content.
+
+    All files are parsed in one distributed pass; then files with the same
+    header are written together, one folder per table
+    (``target/uploaded_table=<NAME>``).
 
     Returns ``file_path, received_at, table_name, success, rows``.
     """
-    lines = landing.delivery_report_lines(files)
+    spark = files.sparkSession
+    checkpoint_dir(spark)
     key = ["file_path", "received_at", "table_name"]
+    lines = landing.delivery_report_lines(files)
     header = lines.where("is_header").select(*key, F.col("fields").alias("columns"))
     data = lines.where(~F.col("is_header"))
     per_file = data.groupBy(*key).agg(
         F.count(F.lit(1)).alias("data_rows"), F.max(F.size("fields")).alias("max_fields")
     )
+    nameable = (F.size(F.array_distinct("columns")) == F.size("columns")) & ~F.array_contains("columns", TABLE_FOLDER.upper())
     report = (
         header.join(per_file, key, "left")
-        .withColumn("success", F.coalesce(F.col("max_fields"), F.lit(0)) <= F.size("columns"))
-        .select(
-            *key,
-            "success",
-            F.when(F.col("success"), F.coalesce(F.col("data_rows"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows"),
-            "columns",
-        )
-        .persist()
+        .withColumn("success", nameable & (F.coalesce("max_fields", F.lit(0)) <= F.size("columns")))
+        .withColumn("rows", F.when(F.col("success"), F.coalesce("data_rows", F.lit(0))).otherwise(0).cast("long"))
+        .select(*key, "success", "rows", "columns", F.md5(F.to_json("columns")).alias("shape"))
+        .checkpoint()
     )
-    winners = (
-        report.where("success")
-        .groupBy("table_name")
-        .agg(F.max(F.struct("received_at", "file_path")).alias("w"))
-        .select("table_name", F.col("w.received_at").alias("received_at"), F.col("w.file_path").alias("file_path"))
+    latest = Window.partitionBy("table_name").orderBy(F.desc("received_at"), F.desc("file_path"))
+    chosen = (
+        report.where("success").withColumn("_n", F.row_number().over(latest)).where("_n = 1").drop("_n", "success").checkpoint()
     )
-    names = sorted(r["c"] for r in report.where("success").select(F.explode("columns").alias("c")).distinct().collect())
-    chosen = data.join(winners, key, "left_semi").join(report.select(*key, "columns"), key)
-    by_name = F.map_from_arrays(F.slice("columns", 1, F.size("fields")), F.slice("fields", 1, F.size("columns")))
-    if names:
-        chosen.select("table_name", *[by_name[c].alias(c) for c in names]).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("table_name").parquet(target)
-    out = report.select("file_path", "received_at", "table_name", "success", "rows")
-    return out
+    parsed = lake_path(spark, "staging", f"uploads-{uuid4().hex}")
+    rows = data.join(chosen.select(*key, "shape"), key).select("table_name", "fields", "shape")
+    rows.write.partitionBy("shape").parquet(parsed)
+    for group in chosen.groupBy("shape").agg(F.first("columns").alias("columns"), F.sum("rows").alias("n")).toLocalIterator():
+        columns, same = group["columns"], F.col("shape") == group["shape"]
+        if group["n"]:
+            named = [F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(columns)]
+            part = spark.read.schema("table_name string, fields array<string>, shape string").parquet(parsed).where(same)
+            part.select(F.col("table_name").alias(TABLE_FOLDER), *named).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy(TABLE_FOLDER).parquet(target)
+        for table in chosen.where(same & (F.col("rows") == 0)).select("table_name").toLocalIterator():
+            folder = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(table["table_name"])
+            _empty_table(spark, columns, f"{target}/{TABLE_FOLDER}={folder}")
+    return report.select("file_path", "received_at", "table_name", "success", "rows")
 
 
 def ingest_csv_dir(spark: SparkSession, directory: str, target: str) -> DataFrame:

@@ -15,7 +15,7 @@ line numbers count the header (line 1) and blank lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlane.sources.schemas import LEDGER_COLUMNS
@@ -155,28 +155,13 @@ def merge_into_ledger(ledger: DataFrame, loaded: DataFrame) -> DataFrame:
 
     The version from the latest ``received_at`` wins, then the greater
     ``file_path``, then the later line; a ledger row loses to any file row.
-    One aggregate per contract id (``max_by`` on the priority) does the merge,
-    with partial aggregation before the shuffle.
+    The winners are picked among the file rows alone; the ledger only loses
+    its copies (by hash) and the contracts that the files bring.
     """
-    base = ledger.select(
-        *FIELD_NAMES,
-        F.struct(
-            F.lit(0).alias("src"),
-            F.lit(None).cast("timestamp").alias("received_at"),
-            F.lit(None).cast("string").alias("file_path"),
-            F.lit(None).cast("int").alias("line_no"),
-        ).alias("_prio"),
-    )
-    upd = loaded.select(
-        *FIELD_NAMES,
-        F.struct(
-            F.lit(1).alias("src"), F.col("received_at"), F.col("file_path"), F.col("line_no")
-        ).alias("_prio"),
-    )
-    rows = base.unionByName(upd)
-    value = F.struct(*[F.col(c) for c in FIELD_NAMES if c != "contract_id"])
-    best = rows.groupBy("contract_id").agg(F.max_by(value, F.col("_prio")).alias("_v"))
-    return best.select(*[F.col("contract_id") if c == "contract_id" else F.col(f"_v.{c}").alias(c) for c in FIELD_NAMES])
+    latest = Window.partitionBy("contract_id").orderBy(F.desc("received_at"), F.desc("file_path"), F.desc("line_no"))
+    new = loaded.withColumn("_n", F.row_number().over(latest)).where("_n = 1").select(*FIELD_NAMES)
+    kept = ledger.select(*FIELD_NAMES).join(new.select("contract_id"), "contract_id", "left_anti")
+    return kept.dropDuplicates(["contract_id"]).select(*FIELD_NAMES).unionByName(new)
 
 
 def delivery_report_lines(files: DataFrame) -> DataFrame:

@@ -171,9 +171,28 @@ def test_csv_folder_ingest_and_typed_load(spark):
 
     report = {r["table_name"]: (r["success"], r["rows"]) for r in csv_files.ingest_csv_dir(spark, folder, target).collect()}
     assert report == {"DIM_COUNTRY": (True, 2), "BROKEN": (False, 0)}
-    table = spark.read.parquet(target + "/table_name=DIM_COUNTRY")
+    table = spark.read.parquet(target + "/uploaded_table=DIM_COUNTRY")
     assert sorted(table.columns) == ["COUNTRY_ID", "COUNTRY_NAME", "INTRO"]
     assert {r["COUNTRY_NAME"] for r in table.collect()} == {"Bonaire, Sint Eustatius", "Zoë"}
     typed = csv_files.load_csv(spark, os.path.join(folder, "dim_country.csv"), column_types={"intro": "date"})
     rows = {r[0].strip() if r[0] else r[0]: r for r in typed.collect()}
     assert rows["Zoë"]["intro"] == dt.date(2023, 12, 31)
+
+
+def test_uploaded_tables_have_only_their_own_columns(spark):
+    # Made-up files: two headers, a repeated header name, and a table that is delivered again, empty.
+    day = [dt.datetime(2026, 1, d, tzinfo=UTC) for d in (1, 2)]
+    rows = [("in/a.csv", day[0], "x,y\n1,2\n3"), ("in/b.csv", day[0], "p,q\n5,6"), ("in/twice.csv", day[0], "p,P\n1,2")]
+    rows += [("in/c.csv", day[0], "x,y\n1,2"), ("in/c.csv", day[1], "z")]
+    target = tempfile.mkdtemp(prefix="run-upload-") + "/tables"
+    from revlane.sources import csv_files
+
+    report = csv_files.upload_csv_deliveries(files_df(spark, rows), target).collect()
+    assert sorted((r["table_name"], r["success"], r["rows"]) for r in report) == [
+        ("A", True, 2), ("B", True, 1), ("C", True, 0), ("C", True, 1), ("TWICE", False, 0)
+    ]
+    tables = {name: spark.read.parquet(f"{target}/uploaded_table={name}") for name in "ABC"}
+    assert {name: t.columns for name, t in tables.items()} == {"A": ["X", "Y"], "B": ["P", "Q"], "C": ["Z"]}
+    assert sorted(map(tuple, tables["A"].collect())) == [("1", "2"), ("3", None)]
+    assert tables["C"].count() == 0
+    assert not os.path.exists(f"{target}/uploaded_table=TWICE")

@@ -23,6 +23,7 @@ CASES = [
     (jobs.top_accounts_by_arr, jobs.TOP_ACCOUNTS_BY_ARR_SQL),
     (jobs.arr_by_product_family, jobs.ARR_BY_PRODUCT_FAMILY_SQL),
     (jobs.arr_by_region_month, jobs.ARR_BY_REGION_MONTH_SQL),
+    (jobs.arr_by_customer_type, jobs.ARR_BY_CUSTOMER_TYPE_SQL),
     (jobs.cross_sell_events, jobs.CROSS_SELL_EVENTS_SQL),
     (jobs.quick_ratio_by_month, jobs.QUICK_RATIO_BY_MONTH_SQL),
 ]
