@@ -126,13 +126,13 @@ def weighted_assign(
 def sample_one_per_group(candidates: DataFrame, groups: DataFrame, group_col: str, member_col: str, draw: Column) -> DataFrame:
     """One member per group: the smallest draw, ties broken by the lower member id.
 
-    A min-by aggregate over ``(draw, member)`` keeps one candidate per group
-    in each task before the shuffle.  Groups without candidates get a NULL member.
+    The smallest draw per group comes first; only members with that draw are
+    then compared.  Both are plain minima, so candidates are neither sorted
+    nor shuffled.  Groups without candidates get a NULL member.
     """
-    best = candidates.withColumn("_u", draw).groupBy(group_col).agg(
-        F.min(F.struct(F.col("_u"), F.col(member_col))).alias("_best")
-    )
-    picked = best.select(group_col, F.col(f"_best.{member_col}").alias(member_col))
+    drawn = candidates.select(group_col, member_col, draw.alias("_u"))
+    lowest = drawn.groupBy(group_col).agg(F.min("_u").alias("_u"))
+    picked = drawn.join(lowest, [group_col, "_u"]).groupBy(group_col).agg(F.min(member_col).alias(member_col))
     return groups.select(group_col).join(picked, group_col, "left")
 
 

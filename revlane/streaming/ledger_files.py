@@ -68,12 +68,8 @@ def best_versions(rows: DataFrame) -> DataFrame:
 
 
 def merge_delivery(spark: SparkSession, job: str, files: DataFrame, batch_id: int) -> DataFrame:
-    """Quarantine and merge one micro-batch of deliveries; return the new versions it brought.
-
-    Returns ``contract_id, account_id`` of the merged rows together with the
-    account of any version they replaced, for the revenue refresh.
-    """
-    parsed = landing.parsed_lines(files).cache()
+    """Quarantine invalid lines and merge the valid ones of a micro-batch; return the valid lines, as stored."""
+    parsed = store.stage(landing.parsed_lines(files), f"{job}/parsed")
     parsed.where(~F.col("valid")).select("file_path", "received_at", "line_no", "line", "reason").withColumn(
         "batch_id", F.lit(batch_id)
     ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
@@ -81,26 +77,27 @@ def merge_delivery(spark: SparkSession, job: str, files: DataFrame, batch_id: in
     )
     loaded = parsed.where("valid").select(*PRIORITY, *LEDGER_COLUMNS).withColumn("bucket", contract_bucket())
     current = read_versions(spark, job)
-    touched = loaded.select("bucket").distinct()
+    merged = loaded
     if current is not None:
-        old = current.join(F.broadcast(touched), "bucket", "left_semi")
-        merged = best_versions(old.unionByName(loaded)).withColumn("bucket", contract_bucket())
-        replaced = old.join(loaded.select("contract_id").distinct(), "contract_id", "left_semi").select(
-            "contract_id", "account_id"
-        )
-    else:
-        merged = best_versions(loaded).withColumn("bucket", contract_bucket())
-        replaced = None
-    changed = loaded.select("contract_id", "account_id")
-    if replaced is not None:
-        changed = changed.unionByName(replaced)
-    changed = changed.distinct().checkpoint()
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-        _versions_path(spark, job)
-    )
-    parsed.unpersist()
-    return changed
+        merged = current.join(F.broadcast(loaded.select("bucket").distinct()), "bucket", "left_semi").unionByName(loaded)
+    best_versions(merged).withColumn("bucket", contract_bucket()).checkpoint().write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("bucket").parquet(_versions_path(spark, job))
+    return loaded
+
+
+def changed_accounts(spark: SparkSession, job: str, ledger: DataFrame, files: DataFrame, batch_id: int) -> DataFrame:
+    """Accounts whose contracts a micro-batch adds, changes or takes away, given the ledger before it.
+
+    They are kept per batch: when a stopped batch is executed again, the ledger
+    may already hold its changes and no longer tell whose contracts they were.
+    """
+    path = lake_path(spark, "streams", job, "changed_accounts", f"batch_id={batch_id}")
+    if not store.exists(spark, f"{path}/_SUCCESS"):
+        new = landing.typed_csv_load(files).select("contract_id", "account_id")
+        old = ledger.select("contract_id", "account_id").join(new.select("contract_id"), "contract_id", "left_semi")
+        new.unionByName(old).select("account_id").distinct().write.mode("overwrite").parquet(path)
+    return spark.read.schema("account_id long").parquet(path)
 
 
 def current_ledger(spark: SparkSession, job: str, contracts: DataFrame) -> DataFrame:
@@ -135,8 +132,16 @@ def _bridge_path(spark: SparkSession, job: str) -> str:
     return lake_path(spark, "streams", job, "bridge")
 
 
-def _write_bridge(bridge: DataFrame, path: str) -> None:
-    bridge.withColumn("account_bucket", account_bucket()).write.mode("overwrite").option(
+def _write_bridge(bridge: DataFrame, path: str, buckets: DataFrame | None = None) -> None:
+    """Write the bridge by buckets of accounts.
+
+    Each of ``buckets`` also gets a row without an account, so that a bucket
+    whose last account has gone is replaced as well.
+    """
+    bridge = bridge.withColumn("account_bucket", account_bucket())
+    if buckets is not None:
+        bridge = bridge.unionByName(buckets, allowMissingColumns=True)
+    bridge.write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("account_bucket").parquet(path)
 
@@ -153,7 +158,8 @@ def revenue_stream_refresh(
         _write_bridge(rv.arr_bridge(current_ledger(spark, job, contracts)), path)
 
     def on_batch(files: DataFrame, batch_id: int) -> None:
-        changed = merge_delivery(spark, job, files, batch_id)
+        changed = changed_accounts(spark, job, current_ledger(spark, job, contracts), files, batch_id)
+        merge_delivery(spark, job, files, batch_id)
         buckets = changed.select(account_bucket().alias("account_bucket")).distinct()
         if buckets.limit(1).count() == 0:
             return
@@ -161,7 +167,7 @@ def revenue_stream_refresh(
         affected = ledger.withColumn("account_bucket", account_bucket()).join(
             F.broadcast(buckets), "account_bucket", "left_semi"
         ).drop("account_bucket")
-        _write_bridge(rv.arr_bridge(affected).checkpoint(), path)
+        _write_bridge(rv.arr_bridge(affected).checkpoint(), path, buckets)
 
     q = (
         read_stream(spark, folder, "landing_files", max_files)
@@ -171,4 +177,4 @@ def revenue_stream_refresh(
         .start()
     )
     run_to_end(q)
-    return spark.read.parquet(path).drop("account_bucket")
+    return spark.read.parquet(path).where("account_id IS NOT NULL").drop("account_bucket")

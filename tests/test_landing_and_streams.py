@@ -196,3 +196,17 @@ def test_uploaded_tables_have_only_their_own_columns(spark):
     assert sorted(map(tuple, tables["A"].collect())) == [("1", "2"), ("3", None)]
     assert tables["C"].count() == 0
     assert not os.path.exists(f"{target}/uploaded_table=TWICE")
+
+
+def test_bridge_follows_a_contract_to_another_account(spark):
+    # A made-up ledger of one contract, and a delivery that books it on account 77.
+    folder = tempfile.mkdtemp(prefix="run-bridge-")
+    ledger = [(1, 100, dt.date(2026, 1, 5), Decimal("12.00"), 3, 5, dt.date(2026, 1, 7), dt.date(2027, 1, 7))]
+    spark.createDataFrame(ledger, CONTRACTS).write.parquet(folder + "/contracts.parquet")
+    body = HEADER + "\n77,100,1/5/2026,12.00,3,5,1/7/2026,1/7/2027\n"
+    moved = files_df(spark, [("in/bookings.csv", dt.datetime(2026, 1, 6, tzinfo=UTC), body)])
+    moved.write.parquet(folder + "/landing_files.parquet")
+    bridge = ledger_files.revenue_stream_refresh(spark, folder)
+    expected = revenue.arr_bridge(ledger_files.ledger_file_stream(spark, folder))
+    assert {r["account_id"] for r in bridge.collect()} == {77}
+    assert sorted(map(str, bridge.select(expected.columns).collect())) == sorted(map(str, expected.collect()))

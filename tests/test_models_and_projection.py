@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from revlane.operators import projection, revenue, terms
+from revlane.operators import models, projection, revenue, terms
 from revlane.plans import subscriptions
+from revlane.sources.schemas import CONTRACTS
 from revlane.sources.tables import Tables
 
 KEYS = ["account_id", "product_id", "end_date"]
@@ -58,3 +60,28 @@ def test_winback_rates_are_rates(spark, sf001):
         assert r["returns"] <= r["lapses_at_risk"]
         if r["daily_rate"] is not None:
             assert 0.0 <= r["daily_rate"] <= 100.0
+
+
+def test_renewal_features_ignore_what_is_booked_in_the_last_sixty_days(spark):
+    day = dt.date.fromisoformat
+
+    def contract(number, product, booked, start, end):
+        return (1, number, day(booked), Decimal("12.00"), product, 5, day(start), day(end))
+
+    known = [contract(1, 1, "2024-12-20", "2025-01-01", "2025-12-31"), contract(2, 2, "2024-06-01", "2024-06-30", "2025-06-30")]
+    late = [
+        contract(3, 3, "2025-12-15", "2025-01-01", "2025-08-31"),  # another term, booked after it ended
+        contract(4, 1, "2025-12-15", "2024-01-01", "2025-01-01"),  # a term before this one
+        contract(5, 1, "2025-12-15", "2025-02-01", "2025-12-31"),  # more seats in this term
+        contract(6, 2, "2025-12-15", "2025-06-30", "2026-06-30"),  # a renewal of the other term
+    ]
+    customers = spark.createDataFrame([(1, "a", 1, 1)], "customer_id long, customer_name string, country_id int, cust_type_id int")
+    products = spark.createDataFrame([(p, 1, 1) for p in (1, 2, 3)], "product_id int, ptype_id int, pfamily_id int")
+
+    def features(rows):
+        found = models.renewal_features(spark.createDataFrame(rows, CONTRACTS), customers, products, None, "2026-06-30")
+        (row,) = found.where("product_id = 1 AND end_date = DATE '2025-12-31'").drop("renewed").collect()
+        return row.asDict()
+
+    assert features(known)["prior_terms"] == 1
+    assert features(known + late) == features(known)
