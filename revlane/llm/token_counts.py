@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left
+from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -28,7 +29,7 @@ PIECES = regex.compile(
 )
 #: White space beside a space, where the words of a text are not split at that space alone.
 MIXED_SPACE = re.compile(r"\s |^ | \s| $")
-#: Distinct words and token pairs kept per task before the memory is emptied.
+#: Distinct words and token pairs kept per Python worker before the memory is emptied.
 MEMORY = 400_000
 
 
@@ -200,6 +201,12 @@ class PrefixCounts:
         return 0
 
 
+@lru_cache(maxsize=1)
+def _worker_counts(tokenizer_json: str) -> PrefixCounts:
+    """The counter of this Python worker: its tables and known words serve all tasks that run there."""
+    return PrefixCounts(tokenizer_json)
+
+
 def count_tokens(
     docs: DataFrame, tokenizer_json: str, budget: int, text: str = "text", prefixes: bool = False
 ) -> DataFrame:
@@ -220,7 +227,7 @@ def count_tokens(
     docs = docs.drop(*columns)
 
     def prepare():
-        counter = PrefixCounts(source.value)
+        counter = _worker_counts(source.value)
 
         def work(texts):
             made = {name: [] for name in columns}
