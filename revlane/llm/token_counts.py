@@ -12,12 +12,14 @@ into a budget" need no further encoding.
 from __future__ import annotations
 
 import json
-import re
 from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -27,8 +29,6 @@ from revlane.llm.texts import map_texts
 PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-#: White space beside a space, where the words of a text are not split at that space alone.
-MIXED_SPACE = re.compile(r"\s |^ | \s| $")
 #: Distinct words and token pairs kept per Python worker before the memory is emptied.
 MEMORY = 400_000
 
@@ -67,7 +67,7 @@ class PrefixCounts:
         self.tokens = [as_bytes(t) for t in spec["model"]["vocab"]]
         self.ids = {t: i for i, t in enumerate(self.tokens)}
         merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.ranks = {(as_bytes(a), as_bytes(b)): rank for rank, (a, b) in enumerate(merges)}
+        self._read_merges((as_bytes(a), as_bytes(b)) for a, b in merges)
         special = [t["content"] for t in spec["added_tokens"]]
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         # The text read so far matters only by its longest ending that begins some token.
@@ -79,18 +79,46 @@ class PrefixCounts:
         self.steps: dict[int, int] = {}
         self.pairs = _Made(self._stands)
         self.words = _Made(self._count)
-        self.spaced = _Made(lambda part: sum(self.words[w][-1] for w in PIECES.findall(" " + part)))
+        self.spaced = _Made(self._count_spaced)
+
+    def _read_merges(self, merges: Iterable[tuple[bytes, bytes]]) -> None:
+        """Note the rank of each merge, and how each token's two ends grow to the whole token.
+
+        ``tails`` and ``heads`` list the parts that stand at a token's end and at its beginning
+        while it is put together, each with the rank of the merge that takes the part up.
+        """
+        size, never = len(self.tokens), len(self.tokens)
+        self.ranks: dict[int, int] = {}
+        self.tails = {i: [(i, never)] for i, token in enumerate(self.tokens) if len(token) == 1}
+        self.heads = dict(self.tails)
+        for rank, (a, b) in enumerate(merges):
+            left, right, whole = self.ids[a], self.ids[b], self.ids[a + b]
+            if whole in self.tails or left not in self.tails or right not in self.tails:
+                raise ValueError("each token must come from one merge, of tokens that were made before it")
+            self.ranks[left * size + right] = rank
+            self.tails[whole] = [*self.tails[right][:-1], (right, rank), (whole, never)]
+            self.heads[whole] = [*self.heads[left][:-1], (left, rank), (whole, never)]
 
     def _stands(self, pair: int) -> bool:
-        """Whether the encoding of two neighbour tokens' bytes is these two tokens."""
-        left, right = (self.tokens[i] for i in divmod(pair, len(self.tokens)))
-        parts = [bytes([b]) for b in left + right]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(p, len(self.ranks)), i) for i, p in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts == [left, right]
+        """Whether the encoding of two neighbour tokens' bytes is these two tokens.
+
+        It is, unless parts of the two that meet at their border merge with each other
+        before either is taken up by its own token.  Of equal merges the left one comes first.
+        """
+        size = len(self.tokens)
+        left, right = divmod(pair, size)
+        tails, heads = iter(self.tails[left]), iter(self.heads[right])
+        (tail, tail_until), (head, head_until) = next(tails), next(heads)
+        while True:
+            rank = self.ranks.get(tail * size + head, size)
+            if rank < tail_until and rank <= head_until:
+                return False
+            if tail_until == head_until == size:
+                return True
+            if tail_until <= head_until:
+                tail, tail_until = next(tails)
+            else:
+                head, head_until = next(heads)
 
     def _step(self, key: int) -> int:
         state = self.states[key >> 8] + bytes([key & 255])
@@ -122,6 +150,12 @@ class PrefixCounts:
             return tuple(count[1:])
         return tuple(count[end] for end in accumulate(len(c.encode()) for c in word))
 
+    def _count_spaced(self, part: str) -> int:
+        """Token count of a space and the part after it; -1 if white space at its ends may join other words."""
+        if not part or part[0].isspace() or part[-1].isspace():
+            return -1
+        return sum(self.words[w][-1] for w in PIECES.findall(" " + part))
+
     def split(self, text: str) -> list[str]:
         """The words of a text; a special token's string is a word of its own."""
         if self.special is None or not self.special.search(text):
@@ -166,28 +200,43 @@ class PrefixCounts:
         return [0, *(n for k in range(len(words)) for n in self._inside(words, totals, k))]
 
     def measure(self, text: str, budget: int) -> tuple[int, int]:
-        """Token count of a text, and the length of its longest prefix within ``budget`` tokens.
-
-        A single space always begins a new word, so a text is cut there and each part's
-        count is remembered; only the part where the budget ends is looked at by character.
-        """
-        special = self.special and self.special.search(text)
-        if not text or special or MIXED_SPACE.search(text):
-            words = self.split(text)
-            totals = self.totals(words)
-        else:
-            first, *rest = text.split(" ")
-            words = [first, *rest]
-            head = sum(self.words[w][-1] for w in PIECES.findall(first))
-            totals = list(accumulate(map(self.spaced.__getitem__, rest), initial=head))
-            if totals[-1] > budget:
-                cut = " ".join(words[: bisect_left(totals, budget + 1) + 2])
-                words = self.split(cut)
-                return totals[-1], self._fitting(words, self.totals(words), budget)
+        """Token count of a text, and the length of its longest prefix within ``budget`` tokens."""
+        words = self.split(text)
+        totals = self.totals(words)
         if not totals or totals[-1] <= budget:
             return (totals[-1] if totals else 0), len(text)
         return totals[-1], self._fitting(words, totals, budget)
 
+    def measure_all(self, texts: list[str], budget: int) -> Iterator[tuple[int, int]]:
+        """``measure`` for many texts, looking at each distinct part between spaces once.
+
+        A single space always begins a new word, so the counts of such parts add up.  Only
+        the part where the budget ends is looked at by character.  Texts where other white
+        space touches a space, or with special tokens, are measured word by word.
+        """
+        parts = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        coded = parts.values.dictionary_encode()
+        counts = np.array([self.spaced[part] for part in coded.dictionary.to_pylist()], dtype=np.int64)
+        counts = counts[coded.indices.to_numpy()]
+        ends = parts.offsets.to_numpy()
+        for text, start, end in zip(texts, ends, ends[1:]):
+            own = counts[start:end]
+            if own.min() < 0 or self.special and self.special.search(text):
+                yield self.measure(text, budget)
+                continue
+            first = text[: text.find(" ")] if len(own) > 1 else text
+            totals = own.cumsum() + (self.totals(PIECES.findall(first))[-1] - own[0])
+            total = int(totals[-1])
+            if total <= budget:
+                yield total, len(text)
+                continue
+            k = int(totals.searchsorted(budget, "right"))
+            before = text.split(" ", k + 2)[: k + 2]
+            length = sum(map(len, before[:k])) + k - 1 if k else 0
+            words = PIECES.findall(" " * (k > 0) + " ".join(before[k:]))
+            left = budget - int(totals[k - 1]) if k else budget
+            yield total, length + self._fitting(words, self.totals(words), left)
+
     def _fitting(self, words: list[str], totals: list[int], budget: int) -> int:
         k = min(bisect_left(totals, budget + 1) + 1, len(words) - 1)
         length = sum(map(len, words[:k]))
@@ -231,9 +280,8 @@ def count_tokens(
 
         def work(texts):
             made = {name: [] for name in columns}
-            for value in texts:
-                value = value or ""
-                tokens, fit = counter.measure(value, budget)
+            texts = [value or "" for value in texts]
+            for value, (tokens, fit) in zip(texts, counter.measure_all(texts, budget)):
                 made["n_bytes"].append(len(value.encode()))
                 made["n_tokens"].append(tokens)
                 made["fit_chars"].append(fit)
