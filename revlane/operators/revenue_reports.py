@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 
 from revlane.functions.dates import calendar_months_between, to_date
 from revlane.functions.dims import bounded_broadcast
-from revlane.operators.revenue import EXACT, monthly
+from revlane.operators.revenue import EXACT, THROUGH, active_month_ends, month_ends_before, monthly
 
 
-def approx_active_accounts(active: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct accounts with an active contract per month end (HyperLogLog++).
+def approx_active_accounts(contracts: DataFrame, through=THROUGH, lg_registers: int = 14) -> DataFrame:
+    """Approximate distinct accounts with an active contract per month end (HyperLogLog).
 
-    ``active`` holds one row per contract and month end it is active at
-    (copies of a contract do not change a distinct count, so no dedupe is
-    needed).  Each task keeps one sketch per month end, so the shuffle carries
-    sketches, not accounts.
+    Contracts active at the same month ends share one sketch of their accounts, and
+    only these sketches are repeated for each month end and merged.  Copies of a contract
+    do not change a distinct count.  2^14 registers give an error of about 1%.
     """
-    return active.groupBy("month_end").agg(
-        F.approx_count_distinct("account_id", rsd).alias("approx_accounts")
+    spans = contracts.groupBy(
+        F.last_day("start_date").alias("start_date"),
+        F.date_add(month_ends_before("end_date"), 1).alias("end_date"),
+    ).agg(F.hll_sketch_agg("account_id", lg_registers).alias("sketch"))
+    return active_month_ends(spans, through, keep=("sketch",)).groupBy("month_end").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_accounts")
     )
 
 

@@ -152,7 +152,7 @@ def assign_foreign_keys(customers: DataFrame, countries: DataFrame, seed=42, n_t
         "cust_type_id",
         (F.floor(keyed_uniform(seed, "cust_type", "customer_id") * F.lit(n_types) / F.lit(100.0)) + 1).cast("int"),
     )
-    return c.drop("country_id").join(F.broadcast(numbered), "_pos", "left").select(
+    return c.drop("country_id").join(numbered, "_pos", "left").select(
         "customer_id", "customer_name", "country_id", "cust_type_id"
     )
 

@@ -91,8 +91,7 @@ def top_accounts_by_arr(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate number of accounts with an active contract at each month end."""
-    c = Tables(spark, folder).contracts.select("account_id", "start_date", "end_date")
-    return rr.approx_active_accounts(rv.active_month_ends(c, THROUGH, keep=("account_id",)))
+    return rr.approx_active_accounts(Tables(spark, folder).contracts, THROUGH)
 
 
 def approx_arr_percentiles(spark: SparkSession, folder: str) -> DataFrame:
