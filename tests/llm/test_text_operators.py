@@ -33,6 +33,7 @@ def test_token_counts_of_every_prefix_match_the_library():
     size = lambda text: len(library.encode(text, add_special_tokens=False).ids)
     parts = ["'", "re", "ll", " ", "  ", "\n", "a", "the", "é", "日本", "😀", "12", "!", "--", "<|endoftext|>", "<", "|>", "hello", "'ve"]
     random.seed(3)
+    measured = {}
     for _ in range(300):
         text = "".join(random.choice(parts) for _ in range(random.randint(0, 10)))
         counts = [size(text[:n]) for n in range(len(text) + 1)]
@@ -40,6 +41,10 @@ def test_token_counts_of_every_prefix_match_the_library():
         for budget in (0, 2, 5):
             fit = max(n for n, tokens in enumerate(counts) if tokens <= budget)
             assert counter.measure(text, budget) == (counts[-1], fit)
+            measured[text, budget] = (counts[-1], fit)
+    for budget in (0, 2, 5):
+        texts = [text for text, b in measured if b == budget]
+        assert list(counter.measure_all(texts, budget)) == [measured[text, budget] for text in texts]
 
 
 def test_token_counts_of_odd_rows(spark):
