@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from revlane.operators import fitting
@@ -14,10 +15,12 @@ from revlane.sources.tables import Tables
 from tests.oracle import assert_same_rows
 
 
-def test_approximate_account_counts_are_close(spark, sf001):
-    exact = rv.active_month_ends(Tables(spark, sf001).contracts).groupBy("month_end").agg(F.countDistinct("account_id"))
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_approximate_account_counts_are_close(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    exact = rv.active_month_ends(Tables(spark, folder).contracts).groupBy("month_end").agg(F.countDistinct("account_id"))
     want = dict(map(tuple, exact.collect()))
-    got = dict(map(tuple, revenue.approx_active_accounts(spark, sf001).collect()))
+    got = dict(map(tuple, revenue.approx_active_accounts(spark, folder).collect()))
     assert got.keys() == want.keys()
     assert all(abs(got[m] - n) <= 0.05 * n for m, n in want.items())
 
