@@ -4,7 +4,8 @@ A text becomes a vector of hashed character n-grams (one to three letters, with
 weighted by TF-IDF and scaled to length one.  Each language has a few centroids, found by
 clustering sample texts, so that unlike kinds of text in one language do not blur into one
 average.  The language of the centroid with the highest cosine wins; a text far from all
-centroids is rejected.
+centroids is rejected.  How far is learned from labelled texts that no centroid was built
+from: by the number of distinct n-grams, since short texts are less like any centroid.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ UNKNOWN = "und"
 WIDTH = 1 << 13
 #: Characters turned into n-grams at a time.
 CHUNK = 1 << 20
+#: Texts from which on a language lends a fifth of its sample to learn the least cosines.
+LENDING = 50
+#: Cosines of one text size from which its least cosine can be learned, and the least cosine if no size has as many.
+LEAST_COSINES, LEAST_SIMILARITY = 50, 0.05
 
 
 @cache
@@ -69,11 +74,17 @@ def vectors(texts: list, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages and vectors of all centroids, and the weight of each n-gram bucket."""
+    """Languages and vectors of all centroids, the weight of each n-gram bucket, and the least
+    cosine of a text in a known language with 1, 2, 4, ... distinct n-grams."""
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
+    least: np.ndarray
+
+    def least_cosines(self, x: np.ndarray) -> np.ndarray:
+        """The cosine that each vector must reach to count as a known language."""
+        return np.interp(_sizes(x), np.arange(len(self.least)), self.least)
 
 
 def _text_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -111,13 +122,52 @@ def _cluster(x: np.ndarray, k: int) -> np.ndarray:
     return centers.astype(np.float32)
 
 
+def _sizes(x: np.ndarray) -> np.ndarray:
+    """Binary logarithm of the number of distinct n-grams."""
+    return np.log2(np.maximum(np.count_nonzero(x, axis=1), 1))
+
+
+def _learn_least(held: DataFrame, languages: list[str], centroids: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The least cosine for each power of two of distinct n-grams, from texts unknown to the centroids.
+
+    Each text is also looked at in beginnings of 1, 2, 4, ... characters.  To the other
+    languages' centroids it is a text in an unknown language.  The bound lies midway (by ratio)
+    between the highest of these cosines and the lowest ones with the own language; where the
+    two overlap, as in very short texts, it leaves nearly all texts of the own language in.
+    """
+    names = np.array(languages)
+
+    def compare(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            for text, language in zip(batch.column("text").to_pylist(), batch.column("language").to_pylist()):
+                x, some = vectors([text[: 1 << i] for i in range(len(text).bit_length())] + [text], idf)
+                x, own = x[some], names == language
+                if len(x) and own.any():
+                    cosine = x @ centroids.T
+                    other = cosine[:, ~own].max(axis=1) if not own.all() else np.full(len(x), np.nan)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.rint(_sizes(x)).astype(np.int32)), pa.array(cosine[:, own].max(axis=1), pa.float32()),
+                         pa.array(other, pa.float32(), from_pandas=True)], names=["size", "own", "other"],
+                    )
+
+    cosines = held.select("text", "language").mapInArrow(compare, "size int, own float, other float")
+    found = cosines.groupBy("size").agg(
+        F.count("*").alias("n"), F.percentile("own", F.lit(0.01)).alias("own"), F.percentile("other", F.lit(0.99)).alias("other")
+    )
+    rows = sorted((r for r in found.collect() if r.n >= LEAST_COSINES), key=lambda r: r["size"])  # one row per size
+    if not rows:
+        return np.array([LEAST_SIMILARITY])
+    between = [r.own if r.other is None else min(r.own, np.sqrt(max(r.own, 0) * max(r.other, 0))) for r in rows]
+    return np.interp(np.arange(WIDTH.bit_length()), [r["size"] for r in rows], between)
+
+
 def fit_languages(
     labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", sample: int = 1500, clusters: int = 4
 ) -> LanguageModel:
-    """Learn centroids from labelled texts.
+    """Learn centroids, and how near to them a text must be, from labelled texts.
 
     N-gram weights come from all rows.  Centroids come from about ``sample`` texts per
-    language, drawn by ``key``.  Rows with a null language, or without any letter, teach nothing.
+    language, drawn by ``key``, and the least cosines from a quarter as many others.  Rows with a null language, or without any letter, teach nothing.
     """
     rows = labelled.select(
         F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("language")
@@ -127,32 +177,33 @@ def fit_languages(
     sizes = {r.language: r["count"] for r in rows.groupBy("language").count().collect()}
     share = F.lit(0.0)
     for name, size in sizes.items():
-        share = F.when(F.col("language") == name, min(1.0, sample / size)).otherwise(share)
+        most = 0.8 if size >= LENDING else 1.0
+        share = F.when(F.col("language") == name, min(most, sample / size)).otherwise(share)
 
     def centroids(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         x, some = vectors(frame.sort_values("key", kind="stable")["text"].tolist(), idf)
         found = _cluster(x[some], clusters) if some.any() else []
         return pd.DataFrame({"language": [key[0]] * len(found), "centroid": [c.tolist() for c in found]})
 
-    drawn = rows.where(unit_hash("key", seed="language") < share)
-    found = drawn.groupBy("language").applyInPandas(centroids, "language string, centroid array<float>").collect()
+    draw = unit_hash("key", seed="language")
+    found = rows.where(draw < share).groupBy("language").applyInPandas(centroids, "language string, centroid array<float>").collect()
     found.sort(key=lambda r: (r.language, r.centroid))
-    return LanguageModel(
-        [r.language for r in found],
-        np.array([r.centroid for r in found], dtype=np.float32).reshape(-1, WIDTH),
-        idf.astype(np.float32),
-    )
+    languages = [r.language for r in found]
+    centers = np.array([r.centroid for r in found], dtype=np.float32).reshape(-1, WIDTH)
+    held = rows.where((draw >= share) & (draw < 1.25 * share))
+    return LanguageModel(languages, centers, idf.astype(np.float32), _learn_least(held, languages, centers, idf))
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, text: str = "text", least_similarity: float = 0.05
+    docs: DataFrame, model: LanguageModel, text: str = "text", least_similarity: float | None = None
 ) -> DataFrame:
     """Predict each text's language.
 
     Replaces ``text`` by ``lang_pred`` (``und`` for a null text or one without letters, or if
     the model knows no language), ``score`` (cosine with the nearest centroid, 0 to 1) and
-    ``rejected``: no language, or a cosine below ``least_similarity``.  Rows are judged one by
-    one; columns of the new names are replaced.
+    ``rejected``: no language, or a cosine below ``least_similarity`` (by default, what the
+    model learned for texts of that size).  Rows are judged one by one; columns of the new
+    names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = {"lang_pred": ("string", pa.string()), "score": ("double", pa.float64()), "rejected": ("boolean", pa.bool_())}
@@ -169,7 +220,8 @@ def identify_languages(
                 best, score = cosine.argmax(axis=1), np.clip(cosine.max(axis=1), 0, 1)
                 made["lang_pred"] += [known.languages[b] if s else UNKNOWN for b, s in zip(best, some)]
                 made["score"] += np.where(some, score, 0.0).tolist()
-                made["rejected"] += (~some | (score < least_similarity)).tolist()
+                least = known.least_cosines(x) if least_similarity is None else least_similarity
+                made["rejected"] += (~some | (score < least)).tolist()
             return made
 
         return work

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from revlane.llm import jobs
 from revlane.llm.fingerprints import edited_fingerprints
+from revlane.llm.language_id import identify_languages
 from revlane.llm.mixing import mix_sources
 from revlane.llm.near_duplicates import group_near_duplicates
 from revlane.llm.texts import ship_package, spaced_words
@@ -91,6 +92,17 @@ def test_languages_and_toxicity_on_held_out_rows(spark):
     assert counts.get((0, True), 0) / counts[0, False] < 0.01
 
 
+@pytest.mark.parametrize("unknown", ["es", "fr"])
+def test_texts_in_an_unlearned_language_are_rejected(spark, unknown):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")).where("doc_id % 2 = 0")
+    model = jobs.language_model(docs.where(F.col("lang") != unknown))
+    judged = identify_languages(docs.select("doc_id", "lang", "text"), model)
+    share = {r.foreign: r.rejected for r in judged.groupBy((F.col("lang") == unknown).alias("foreign")).agg(F.avg(F.col("rejected").cast("int")).alias("rejected")).collect()}
+    assert share[True] > 0.9 and share[False] < 0.01
+    short = docs.where(F.col("lang") != unknown).selectExpr("lang", "substring_index(text, ' ', 2) AS text")
+    assert identify_languages(short, model).agg(F.avg(F.col("rejected").cast("int"))).first()[0] < 0.03
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_keeps_columns(spark, folder):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)
