@@ -69,30 +69,30 @@ def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash of each word between white space, ASCII letters lower-cased.
 
     A word's bytes are summed up as a polynomial, taken from running sums over the text.
-    Words longer than a chunk are hashed in parts that are then summed up.
+    The sum of a word that goes on in the next chunk is carried there and scrambled when whole.
     """
     data = np.frombuffer(folded(text), dtype=np.uint8)
-    out, at, open_sum, open_len = [], 0, np.uint64(0), 0
+    out, at, open_sum, open_len = [], 0, np.zeros(1, dtype=np.uint64), 0
     while at < len(data):
         part = data[at : at + CHUNK]
         space = _SPACES[part]
         sums = np.concatenate(([np.uint64(0)], np.cumsum((part.astype(np.uint64) + np.uint64(1)) * _UP[: len(part)], dtype=np.uint64)))
         edge = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).astype(np.int8)))
         starts, ends = edge[::2], edge[1::2]
-        hashes = mix64((sums[ends] - sums[starts]) * _DOWN[starts])
-        goes_on = len(ends) and ends[-1] == len(part) and at + CHUNK < len(data)
+        words, lengths = (sums[ends] - sums[starts]) * _DOWN[starts], ends - starts
         if open_len:
             if len(starts) and starts[0] == 0:
-                hashes[0] = mix64(hashes[0] + open_sum * _BASE)
+                words[:1] = open_sum + words[:1] * np.uint64(pow(int(_BASE), open_len, 1 << 64))
+                lengths[0] += open_len
             else:
-                hashes = np.concatenate(([open_sum], hashes))
+                words = np.concatenate((open_sum, words))
         open_len = 0
-        if goes_on:
-            open_sum, open_len, hashes = hashes[-1], 1, hashes[:-1]
-        out.append(hashes)
+        if len(ends) and ends[-1] == len(part) and at + CHUNK < len(data):
+            open_sum, open_len, words = words[-1:], int(lengths[-1]), words[:-1]
+        out.append(mix64(words))
         at += CHUNK
     if open_len:
-        out.append(np.array([open_sum]))
+        out.append(mix64(open_sum))
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from revlane.llm import jobs
+from revlane.llm import jobs, near_duplicates
 from revlane.llm.fingerprints import edited_fingerprints
 from revlane.llm.language_id import identify_languages
 from revlane.llm.mixing import mix_sources
@@ -58,6 +58,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert group_near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_words_across_chunks_hash_like_others(spark, monkeypatch):
+    random.seed(9)
+    passage = " ".join("".join(random.choice("abcdefgh") for _ in range(random.randint(3, 9))) for _ in range(100)) + " "
+    rows = [(1, passage * 2), (2, passage * (5 * near_duplicates.CHUNK // 2 // len(passage)))]
+    want, sets = brute_groups(rows)
+    got = {r.doc_id: (r.component_id, r.n_shingles) for r in group_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {i: (want[i], len(sets[i])) for i in want} == {1: (1, 100), 2: (1, 100)}
+    text = passage + "x" * 50 + " y"
+    whole = near_duplicates.word_hashes(text).tolist()
+    for chunk in (1, 7, 16):
+        monkeypatch.setattr(near_duplicates, "CHUNK", chunk)
+        assert near_duplicates.word_hashes(text).tolist() == whole
+
+
 def test_mix_meets_targets(spark):
     random.seed(1)
     rows = [(i, "w " * random.randint(0, 60), random.choice(["a", "b", "c", None])) for i in range(800)] + [(9000, None, "a")]
