@@ -3,7 +3,8 @@
 Pages of one host share a template, so the place of the article is better known from all of
 them than from one.  Each page scores its containers by the plain text they hold; its best
 container votes with a generalised path (tags and classes, numbers left out).  Spark counts
-the votes per host.  Each page is then read again at the path that won on its host.
+the votes per host.  Each page is then read again at the path that won on its host, widened
+by the headings, introductions and sections that stand around it.
 """
 
 from __future__ import annotations
@@ -139,14 +140,37 @@ class Page:
         return self.paths[max(scores, key=lambda c: (scores[c], c))] if scores else None
 
     def text_at(self, paths: list[str]) -> str:
-        """Main text in the containers of the first path that holds any, else of the page's own best."""
+        """Main text around the first path that holds any, else around the page's own best."""
+        blocks = [b for b in self.blocks if not b.noise]
         for path in [*paths, self.best_path()]:
             wanted = {i for i, p in enumerate(self.paths) if p == path}
-            found = [b.text for b in self.blocks if not b.noise and self._inside(b.container, wanted)]
-            if found:
-                return "\n\n".join(found)
+            found = [self._inside(b.container, wanted) for b in blocks]
+            if any(found):
+                first = blocks[found.index(True)].container
+                wanted.add(self._widest(first, [b for b, inside in zip(blocks, found) if not inside]))
+                return "\n\n".join(b.text for b in blocks if self._inside(b.container, wanted))
         return ""
 
+    def _widest(self, container: int, others: list[Block]) -> int:
+        """The outermost container around ``container`` that can be reached without adding mostly links."""
+        around = []
+        while container >= 0:
+            around.append(container)
+            container = self.parents[container]
+        # What the other blocks add, plain less linked text, at the innermost container that holds them.
+        added = dict.fromkeys(around, 0)
+        for block in others:
+            at = block.container
+            while at not in added:
+                at = self.parents[at]
+            added[at] += len(block.text) - 2 * block.linked
+        widest, worth = around[0], 0
+        for at in around:
+            worth += added[at]
+            if worth >= 0:
+                widest, worth = at, 0
+        return widest
+
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """(host, paths): the paths that won each host's vote, most votes first, from (host, html)."""

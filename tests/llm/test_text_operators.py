@@ -105,6 +105,20 @@ def test_page_text(spark):
     assert all(r.n_chars == len(r.text) for r in rows)
 
 
+def page_text(spark, *pages):
+    rows = [(i, "http://a.example/x", page) for i, page in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    return [r.text.split("\n\n") for r in found.orderBy("page_id").collect()]
+
+
+def test_page_text_around_the_longest_part(spark):
+    long, short = "long text " * 50, "short section " * 5
+    page = f"<article><h1>Title</h1><p>intro<div class=body><p>{long}</div><section><p>{short}</section></article>"
+    links = "<div><a href=a>one more page</a> <a href=b>and another one</a></div>"
+    want = ["Title", "intro", long.strip(), short.strip()]
+    assert page_text(spark, f"<body>{page}</body>", f"<body>{links}{page}{links}</body>") == [want, want]
+
+
 def test_chat_repair(spark):
     turns = [(1, 0, "user", "a"), (1, 1, "user", "b"), (1, 2, "assistant", "c"), (1, 2, "assistant", "c"),
              (2, 0, "assistant", "x"), (3, None, None, None)] + [(4, i, ("user", "Bot")[i % 2], str(i)) for i in range(600)]
