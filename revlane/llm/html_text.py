@@ -27,7 +27,7 @@ TOKEN = re.compile(
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
-ATTRIBUTE = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'=<>/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 CONTAINERS = {"body", "main", "article", "section", "div", "td", "center"}
 BLOCKS = CONTAINERS | set(
@@ -35,12 +35,14 @@ BLOCKS = CONTAINERS | set(
     "header hr html li menu nav ol p pre summary table tbody tfoot thead tr ul".split()
 )
 NOISE_TAGS = {"nav", "footer", "aside", "form", "button", "menu", "head", "dialog"}
-#: Words in a class or id that mark menus, notices, adverts, comments and the like.
+#: Classes and ids of menus, notices, adverts, comments and the like; also joined, as in ``cookie-notice``.
 NOISE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer footer header login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo "
     "related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: Share of a page's text from which on an element is a wrapper, whatever its class, if the page has no article.
+WRAPPER = 0.8
 #: What a container keeps of its inner containers' text, per level; the innermost that holds most wins.
 FADING = 0.8
 #: Share of a host's votes from which on a path counts as one of its templates.
@@ -52,6 +54,18 @@ class Block(NamedTuple):
     container: int
     noise: bool
     linked: int
+    group: int
+
+
+def is_noise_name(name: str) -> bool:
+    """Whether a class or id consists of noise words only: ``has-sidebar`` is no sidebar."""
+    words = re.findall(r"[^\W\d_]+", name)
+    return bool(words) and NOISE_WORDS.issuperset(words)
+
+
+def is_hidden(attributes: str, given: dict[str, str]) -> bool:
+    bare = ATTRIBUTE.sub(" ", attributes).lower().replace("/", " ").split()
+    return "hidden" in given or "hidden" in bare or bool(re.search(r"(?:^|;)\s*display\s*:\s*none", given.get("style", ""), re.I))
 
 
 class Page:
@@ -61,8 +75,10 @@ class Page:
         self.paths, self.parents = [""], [-1]
         self.blocks: list[Block] = []
         source = source or ""
-        # Open block elements: tag, container, whether noise.
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        # Articles, and elements marked as noise by name or as hidden: what they are, and the one around them.
+        self.groups: list[tuple[str, int]] = []
+        # Open block elements: tag, container, whether noise by tag, group.
+        self.open: list[tuple[str, int, bool, int]] = [("", 0, False, -1)]
         self.words: list[str] = []
         self.linked, self.in_link, at = 0, False, 0
         for token in TOKEN.finditer(source):
@@ -72,6 +88,8 @@ class Page:
                 self._tag(token["tag"].lower(), bool(token["end"]), token["attributes"])
         self._text(source[at:])
         self._close_block()
+        noise = self._noise_groups()
+        self.blocks = [b._replace(noise=b.noise or b.group >= 0 and noise[b.group]) for b in self.blocks]
 
     def _text(self, raw: str) -> None:
         if raw:
@@ -82,8 +100,8 @@ class Page:
     def _close_block(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
-            _, container, noise = self.open[-1]
-            self.blocks.append(Block(text, container, noise, min(self.linked, len(text))))
+            _, container, noise, group = self.open[-1]
+            self.blocks.append(Block(text, container, noise, min(self.linked, len(text)), group))
         self.words, self.linked = [], 0
 
     def _tag(self, tag: str, ends: bool, attributes: str) -> None:
@@ -104,7 +122,7 @@ class Page:
             return
         while tag != "li" and self.open[-1][0] == "p" or tag in ("li", "tr") and self.open[-1][0] in (tag, "p"):
             self.open.pop()
-        _, container, noise = self.open[-1]
+        _, container, noise, group = self.open[-1]
         given = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)}
         names = given.get("class", "").lower()
         if tag in CONTAINERS:
@@ -112,16 +130,39 @@ class Page:
             self.paths.append(f"{self.paths[container]}/{kind}")
             self.parents.append(container)
             container = len(self.paths) - 1
-        marks = set(re.findall(r"[a-z]+", f"{names} {given.get('id', '').lower()}"))
-        hidden = re.search(r"\bhidden\b|display:\s*none", attributes)
-        in_article = any(t in ("article", "main") for t, _, _ in self.open)
-        noise = (
-            noise
-            or tag in NOISE_TAGS
-            or tag == "header" and not in_article
-            or tag not in ("html", "body", "main", "article") and (bool(marks & NOISE_WORDS) or bool(hidden))
-        )
-        self.open.append((tag, container, noise))
+        marked = any(map(is_noise_name, [*names.split(), given.get("id", "").lower()])) or is_hidden(attributes, given)
+        in_article = any(t in ("article", "main") for t, *_ in self.open)
+        noise = noise or tag in NOISE_TAGS or tag == "header" and not in_article
+        if tag == "article" or marked and tag not in ("html", "body", "main"):
+            self.groups.append(("article" if tag == "article" else "marked", group))
+            group = len(self.groups) - 1
+        self.open.append((tag, container, noise, group))
+
+    def _noise_groups(self) -> list[bool]:
+        """For each group, whether its text is noise: it is marked, or lies in one that is, and is no wrapper.
+
+        A wrapper holds the page's longest article or, on a page without articles, nearly all text.
+        """
+        sizes = [0] * len(self.groups)
+        for block in self.blocks:
+            at = -1 if block.noise else block.group
+            while at >= 0:
+                sizes[at] += len(block.text)
+                at = self.groups[at][1]
+        articles = [i for i, (kind, _) in enumerate(self.groups) if kind == "article" and sizes[i]]
+        wrappers = set()
+        if articles:
+            at = max(articles, key=lambda i: sizes[i])
+            while at >= 0:
+                wrappers.add(at)
+                at = self.groups[at][1]
+        else:
+            total = sum(len(b.text) for b in self.blocks if not b.noise)
+            wrappers = {i for i, size in enumerate(sizes) if size >= WRAPPER * total}
+        noise: list[bool] = []
+        for i, (kind, around) in enumerate(self.groups):
+            noise.append(kind == "marked" and i not in wrappers or around >= 0 and noise[around])
+        return noise
 
     def _inside(self, container: int, wanted: set[int]) -> bool:
         while container >= 0 and container not in wanted:

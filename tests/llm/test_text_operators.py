@@ -119,6 +119,14 @@ def test_page_text_around_the_longest_part(spark):
     assert page_text(spark, f"<body>{page}</body>", f"<body>{links}{page}{links}</body>") == [want, want]
 
 
+def test_page_text_in_wrappers_with_noisy_names(spark):
+    text, more = "<article><p>" + "long text " * 50 + "</article>", "<div class='cookie-notice'>We use cookies</div><div hidden>secret</div><p style='display: none'>gone</p>"
+    wrappers = ["class='content has-sidebar'", "style='overflow:hidden'", "aria-hidden='false'", "class=widget", "id=search", "data-state='hidden'"]
+    pages = [f"<body>{more}<div {w}>{text}</div></body>" for w in wrappers]
+    pages.append(f"<body><div class=widget><p>{'long text ' * 50}</div></body>")
+    assert page_text(spark, *pages) == [[("long text " * 50).strip()]] * len(pages)
+
+
 def test_chat_repair(spark):
     turns = [(1, 0, "user", "a"), (1, 1, "user", "b"), (1, 2, "assistant", "c"), (1, 2, "assistant", "c"),
              (2, 0, "assistant", "x"), (3, None, None, None)] + [(4, i, ("user", "Bot")[i % 2], str(i)) for i in range(600)]
