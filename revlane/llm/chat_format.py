@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlane.llm.texts import written
@@ -27,7 +27,7 @@ FINAL = "assistant"
 ROLES = {"human": "user", "bot": "assistant", "model": "assistant", "gpt": "assistant", "ai": "assistant"}
 
 KEEP, MERGE, INSERT, RELABEL, NAME = 0.0, 0.5, 1.0, 1.5, 0.25
-#: Numbers of turns that are repaired together.
+#: Turns that are repaired together.
 PART_TURNS = 256
 TURN = "<|{role}|>\n{text}\n<|end|>\n"
 
@@ -142,6 +142,39 @@ def render(turns: list[dict], start: int, end: int, last: bool, template: str) -
     return "".join(out), cost, repairs
 
 
+def _placed(rows: DataFrame) -> DataFrame:
+    """Add each turn's ``place`` in its conversation, from 0, to rows of (conversation, turn).
+
+    Turns are put in order over all tasks, so a conversation of any length is shared out.
+    Each task counts its own turns; those of a conversation that began in an earlier task
+    are then moved on by the number of turns there.
+    """
+    # The start of a text is enough to share rows out, and keeps the samples for it small.
+    keys = ["conversation", "turn.late", "turn.turn", "turn.role", F.substring("turn.text", 1, 64)]
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions("conversation", "turn")
+
+    def count(batches: Iterator[pa.RecordBatch]):
+        last, place = object(), 0
+        for batch in batches:
+            places = []
+            for conversation in batch.column("conversation").to_pylist():
+                place = place + 1 if conversation == last else 0
+                last = conversation
+                places.append(place)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.int64())], names=[*batch.schema.names, "own"])
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    counted = written(ordered.mapInArrow(count, f"{kinds}, own bigint").withColumn("task", F.spark_partition_id()))
+    sizes = counted.groupBy("conversation", "task").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("conversation").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    # At most one row per task: only its first conversation can have begun earlier.
+    begun = sizes.select(F.col("conversation").alias("of"), F.col("task").alias("at"), before.alias("before")).where("before > 0")
+    here = (F.col("task") == F.col("at")) & F.col("conversation").eqNullSafe(F.col("of"))
+    return counted.join(F.broadcast(begun), here, "left").select(
+        "conversation", "turn", (F.col("own") + F.coalesce("before", F.lit(0))).alias("place")
+    )
+
+
 def format_conversations(
     turns: DataFrame,
     conversation: str = "conv_id",
@@ -153,8 +186,8 @@ def format_conversations(
     """Render each conversation with legal roles.
 
     Returns ``conversation``, ``part``, ``n_parts``, ``n_turns``, ``text``, ``cost`` and
-    ``repairs`` (in order).  A conversation is one row unless its turn numbers pass
-    ``PART_TURNS``; its text is then the parts' texts joined in order, without anything between.  Turns go by number, then
+    ``repairs`` (in order).  A conversation is one row unless it has more than
+    ``PART_TURNS`` turns; its text is then the parts' texts joined in order, without anything between.  Turns go by number, then
     role and text; turns without a number come last.  Exactly repeated rows count once.  A null or unknown
     role fits any place at a small cost; a null text is an empty turn.  Rows with a null
     conversation id form one conversation.  Other columns are ignored.
@@ -168,10 +201,8 @@ def format_conversations(
             F.col(f"`{text}`").alias("text"),
         ).alias("turn"),
     )
-    number = F.coalesce(F.floor(F.col("turn.turn") / PART_TURNS), F.lit((1 << 62)))
-    packed = written(
-        rows.distinct().groupBy("conversation", number.cast("bigint").alias("part")).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    )
+    part = F.floor(F.col("place") / PART_TURNS).cast("bigint").alias("part")
+    packed = written(_placed(rows.distinct()).groupBy("conversation", part).agg(F.sort_array(F.collect_list("turn")).alias("turns")))
 
     def cost_of(batches: Iterator[pa.RecordBatch]):
         for batch in batches:

@@ -139,3 +139,14 @@ def test_chat_repair(spark):
     whole = "".join(rows[4, part].text for part in range(rows[4, 0].n_parts))
     assert rows[4, 0].n_parts == 3 and whole.count("<|end|>") == 600 and sum(rows[4, p].cost for p in range(3)) == 0
     assert known_role(" Human ") == "user" and known_role("tool") is None
+
+
+def test_chat_parts_are_bounded_without_ids_or_numbers(spark):
+    turns = [(None, i % 3, "user", f"a{i}") for i in range(700)] + [(5, None, "user", f"b{i}") for i in range(600)] + [(6, 1000 * i, "user", "c") for i in range(3)]
+    df = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string").repartition(7)
+    rows = sorted(format_conversations(df).collect(), key=lambda r: (str(r.conv_id), r.part))
+    assert [(r.conv_id, r.n_parts, r.n_turns) for r in rows] == [
+        (5, 3, 256), (5, 3, 256), (5, 3, 88), (6, 1, 3), (None, 3, 256), (None, 3, 256), (None, 3, 188)
+    ]
+    lines = "".join(r.text for r in rows if r.conv_id is None).split("\n")
+    assert [t for t in lines if t.startswith("a")] == [t for _, _, t in sorted((n, r, t) for c, n, r, t in turns if c is None)]
