@@ -18,10 +18,20 @@ from revlane.llm.near_duplicates import group_near_duplicates
 from revlane.llm.texts import read_corpus
 from revlane.llm.token_counts import count_tokens
 from revlane.llm.toxicity import fit_toxicity, score_toxicity
+from revlane.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
 #: Tokens that a training sample may hold.
 TOKEN_BUDGET = 512
 
+#: Sites whose pages are taken or left whatever their addresses say.
+SITE_RULES = (
+    Rule(ALLOW, "org"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
 
 def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Bytes and exact tokens of every document, and how much of it fits into a training sample.
@@ -105,3 +115,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses that each document names, and the license notices it holds."""
     return scan_licenses(read_corpus(spark, folder, "documents").select("doc_id", "text"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take or leave each web page, by its address alone."""
+    return judge_urls(read_corpus(spark, folder, "pages"), SITE_RULES)
