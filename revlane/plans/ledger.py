@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlane.functions.dates import to_date, utc_date
+from revlane.operators import history
 from revlane.operators import ledger as lg
 from revlane.operators import pricing
 from revlane.sources import csv_files, landing
@@ -226,6 +227,12 @@ def ledger_file_load(spark: SparkSession, folder: str) -> DataFrame:
     return merged
 
 
+def contract_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each contract as booking exports restated it, with the time it held."""
+    t = Tables(spark, folder)
+    return history.contract_history(t.contracts, landing.typed_csv_load(t.landing_files))
+
+
 def csv_folder_upload(spark: SparkSession, folder: str) -> DataFrame:
     """Upload each delivered CSV file as an all-string table named after the file; report per delivery."""
     report = csv_files.upload_csv_deliveries(Tables(spark, folder).landing_files, lake_path(spark, "uploads"))

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlane.operators import recognition
 from revlane.operators import revenue as rv
 from revlane.operators import revenue_reports as rr
 from revlane.sources.sinks import publish
@@ -123,6 +124,11 @@ def cross_sell_events(spark: SparkSession, folder: str) -> DataFrame:
     return rr.cross_sell_events(rv.snapshot_exact(Tables(spark, folder).contracts, THROUGH))
 
 
+def revenue_recognition(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue earned and still deferred per account, product and month end, spread over the days of each term."""
+    return recognition.revenue_recognition(Tables(spark, folder).contracts, THROUGH)
+
+
 def revenue_views_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and publish the snapshot, the BOP/EOP table and the customer bridge.
 
@@ -346,3 +352,26 @@ QUICK_RATIO_BY_MONTH_SQL = (
     SELECT month_end, CAST(gained AS DOUBLE) / 12 AS gained_arr, CAST(lost AS DOUBLE) / 12 AS lost_arr,
            CASE WHEN lost > 0 THEN CAST(gained AS DOUBLE) / CAST(lost AS DOUBLE) END AS quick_ratio FROM g"""
 )
+
+REVENUE_RECOGNITION_SQL = """
+WITH used AS (
+    SELECT DISTINCT *, CAST(contract_amount * 100 AS HUGEINT) AS cents, CAST(end_date - start_date AS HUGEINT) AS term
+    FROM contracts
+    WHERE contract_amount IS NOT NULL AND end_date > start_date AND end_date < DATE '9999-12-31'
+),
+months AS (
+    SELECT used.*, CAST(last_day(m) AS DATE) AS month_end, CAST(m AS DATE) AS first_day
+    FROM used, generate_series(date_trunc('month', start_date), CAST(least(end_date - 1, DATE '2029-12-31') AS TIMESTAMP), INTERVAL 1 MONTH) AS s(m)
+),
+days AS (
+    SELECT *, greatest(first_day - start_date, 0) AS before, least(month_end - start_date + 1, term) AS up_to FROM months
+),
+earned AS (
+    SELECT *, sign(cents) * ((2 * abs(cents) * up_to + term) // (2 * term)) AS now,
+           sign(cents) * ((2 * abs(cents) * before + term) // (2 * term)) AS earlier
+    FROM days
+)
+SELECT account_id, product_id, month_end, CAST(sum(now - earlier) AS DECIMAL(28, 0)) * 0.01 AS recognized,
+       CAST(sum(cents - now) AS DECIMAL(28, 0)) * 0.01 AS deferred
+FROM earned GROUP BY ALL
+"""

@@ -159,6 +159,11 @@ def fit_lead_time_curve(spark: SparkSession, folder: str) -> DataFrame:
     return fitting.fit_lead_time_curve(Tables(spark, folder).contracts, AS_OF)
 
 
+def fit_renewal_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of renewing by days to expiry, refit from when past terms were renewed."""
+    return fitting.fit_renewal_curve(Tables(spark, folder).contracts, AS_OF)
+
+
 def fit_change_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Upsell and downsell size weights per product type, refit from renewals."""
     t = Tables(spark, folder)
@@ -380,6 +385,22 @@ w AS (SELECT days, contracts, 100.0 * contracts / sum(contracts) OVER () AS weig
 SELECT *, sum(weight) OVER (ORDER BY days DESC) AS running_total FROM w
 """
 
+FIT_RENEWAL_CURVE_SQL = f"""
+WITH {_USED},
+ended AS (SELECT DISTINCT account_id, product_id, end_date FROM used WHERE end_date <= DATE '2026-06-30'),
+r AS (SELECT e.end_date - min(u.contract_date) + 1 AS ahead
+      FROM ended e LEFT JOIN used u ON u.account_id = e.account_id AND u.product_id = e.product_id AND u.start_date = e.end_date
+      GROUP BY e.account_id, e.product_id, e.end_date),
+d AS (SELECT CAST(days AS INTEGER) AS days,
+             (SELECT count(*) FROM r WHERE ahead IS NULL OR ahead <= days) AS at_risk,
+             (SELECT count(*) FROM r WHERE ahead = days) AS renewals
+      FROM range(1, 61) t(days)),
+w AS (SELECT *, 100.0 * renewals / nullif(sum(renewals) OVER (), 0) AS weight FROM d)
+SELECT days, at_risk, renewals, weight, sum(weight) OVER (ORDER BY days DESC) AS running_total,
+       100.0 * renewals / nullif(at_risk, 0) AS daily_rate
+FROM w
+"""
+
 FIT_CHANGE_CURVES_SQL = f"""
 WITH o AS ({RENEWAL_OUTCOMES_SQL}),
 c AS (SELECT CASE WHEN outcome = 'up' THEN 'upsell' ELSE 'downsell' END AS curve, p.ptype_id,
