@@ -99,28 +99,16 @@ def active_month_ends(contracts: DataFrame, through=THROUGH, keep=("account_id",
     )
 
 
-def series_state(contracts: DataFrame, through=THROUGH) -> DataFrame:
-    """Running state of each (account, product) series at each month end where it changes.
-
-    A contract adds its amount (in cents) at the month end of its start and
-    removes it after its last active month end.  Events are summed per
-    (account, product, month end) with partial aggregation (two rows per
-    contract cross the shuffle, not one per active month), and running totals
-    come from one window per series, which holds at most one row per month
-    end whatever the skew of the ledger.
-
-    Returns ``account_id, product_id, month_end, v, active, next_m, prev_v,
-    prev_active_v``: the state holds from ``month_end`` up to the month before
-    ``next_m``; ``v`` is the summed amount (NULL when no active amount is
-    known), ``active`` whether any contract is active; ``prev_v`` is the
-    previous state's amount (0 when inactive) and ``prev_active_v`` the
-    amount of the last active state before this one, as a struct (NULL when
-    there is none).
+def change_events(contracts: DataFrame, through=THROUGH) -> DataFrame:
+    """How each (account, product) series changes at a month end: ``d_amt`` (cents), ``d_known``, ``d_n``.
+
+    A contract adds its amount at the month end of its start and removes it after its last
+    active month end.  ``d_known`` counts contracts with an amount, ``d_n`` all of them.
+    Events are summed with partial aggregation (two rows per contract cross the shuffle, not
+    one per active month), and sums over parts of a ledger add up to those over the whole.
+    ``contracts`` holds one row per contract id.
     """
     through = to_date(through)
-    c = distinct_contracts(
-        contracts.select("contract_id", "account_id", "product_id", "contract_amount", "start_date", "end_date")
-    )
     first = F.last_day("start_date")
     last = F.least(month_ends_before("end_date"), F.lit(through))
     amt = F.coalesce(to_cents(F.col("contract_amount")), F.lit(0).cast("long"))
@@ -136,12 +124,36 @@ def series_state(contracts: DataFrame, through=THROUGH) -> DataFrame:
             ),
         )
     )
-    events = (
-        c.where(first <= last)
+    return (
+        contracts.where(first <= last)
         .select(*SERIES_KEYS, ev.alias("e"))
         .groupBy(*SERIES_KEYS, F.col("e.m").alias("month_end"))
         .agg(F.sum("e.d_amt").alias("d_amt"), F.sum("e.d_known").alias("d_known"), F.sum("e.d_n").alias("d_n"))
     )
+
+
+def series_state(contracts: DataFrame, through=THROUGH) -> DataFrame:
+    """Running state of each (account, product) series, for a ledger that may hold copies."""
+    c = distinct_contracts(
+        contracts.select("contract_id", "account_id", "product_id", "contract_amount", "start_date", "end_date")
+    )
+    return running_state(change_events(c, through))
+
+
+def running_state(events: DataFrame) -> DataFrame:
+    """Running state of each (account, product) series at each month end where it changes.
+
+    Running totals of :func:`change_events` come from one window per series, which
+    holds at most one row per month end whatever the skew of the ledger.
+
+    Returns ``account_id, product_id, month_end, v, active, next_m, prev_v,
+    prev_active_v``: the state holds from ``month_end`` up to the month before
+    ``next_m``; ``v`` is the summed amount (NULL when no active amount is
+    known), ``active`` whether any contract is active; ``prev_v`` is the
+    previous state's amount (0 when inactive) and ``prev_active_v`` the
+    amount of the last active state before this one, as a struct (NULL when
+    there is none).
+    """
     w = Window.partitionBy(*SERIES_KEYS).orderBy("month_end")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
     state = events.select(
@@ -183,6 +195,11 @@ def snapshot_exact(contracts: DataFrame, through=THROUGH) -> DataFrame:
 
 
 def balances_exact(contracts: DataFrame, through=THROUGH) -> DataFrame:
+    """Exact EOP and BOP per snapshot row."""
+    return state_balances(series_state(contracts, through))
+
+
+def state_balances(state: DataFrame) -> DataFrame:
     """Exact EOP and BOP per snapshot row, straight from the series state.
 
     BOP is the previous snapshot row's amount (0 for the first, NULL kept):
@@ -190,7 +207,7 @@ def balances_exact(contracts: DataFrame, through=THROUGH) -> DataFrame:
     it is the amount of the last active state before it.  No window runs
     over the expanded rows.
     """
-    state = series_state(contracts, through).where("active")
+    state = state.where("active")
     first_bop = F.when(F.col("prev_active_v").isNull(), F.lit(0).cast("long")).otherwise(F.col("prev_active_v.v"))
     rows = state.select(
         *SERIES_KEYS,
@@ -332,6 +349,11 @@ def arr_bridge(contracts: DataFrame, through=THROUGH) -> DataFrame:
     return report_bridge(bridge_exact(contracts, through))
 
 
+def bridge_from_events(events: DataFrame) -> DataFrame:
+    """The customer bridge from stored :func:`change_events`, as :func:`arr_bridge` reports it for their ledger."""
+    return report_bridge(label_exact(account_totals_exact(state_balances(running_state(events)))))
+
+
 def dense_bridge_exact(contracts: DataFrame, through=THROUGH) -> DataFrame:
     return label_exact(account_totals_exact(dense_exact(contracts, through)))
 

@@ -1,149 +1,156 @@
 """Keep the ledger, and the revenue bridge, current as booking exports land.
 
-Each micro-batch of landing files (``foreachBatch``) is parsed and
-validated; invalid lines are written to the quarantine table under the
-batch id, and valid lines are merged into the *file versions* table: the
-winning file version of every contract id seen in any file (latest
-``received_at``, then greater ``file_path``, then later line).  The table is
-partitioned by a hash bucket of the contract id and only the buckets a
-delivery touches are rewritten.  The merge keeps the best version whatever
-the arrival order, so a late delivery still merges by its ``received_at``,
-and it is idempotent, so a re-executed micro-batch changes nothing.
-
-The ledger at any point is the base ledger with the file versions upserted
-(:func:`revlane.sources.landing.merge_into_ledger`).
-
-The revenue refresh additionally keeps the customer bridge as a table
-partitioned by a hash bucket of the account id; after each delivery it
-recomputes the bridge of the account buckets the delivery touched (the
-accounts of the new versions and of the versions they replace), so a
-delivery does not recompute the history of every account.
+Each micro-batch of landing files (``foreachBatch``) is parsed once.  Invalid lines go to the
+quarantine table under the batch's number.  Valid lines are merged into the stored ledger: of
+all versions of a contract the one from the latest ``received_at`` is kept, then the greater
+``file_path``, then the later line, whatever the order of arrival.
+
+The ledger is cut by ranges of contract ids.  Exports restate recent contracts, and ids are given in
+booking order, so a delivery rewrites a few parts, however long the ledger is.  Reading it merges nothing.
+
+The revenue refresh also keeps the change events behind the bridge, summed per account,
+product and month.  A delivery takes away what its contracts added before and adds what they
+add now; only the parts with its accounts are summed and reported anew.
+
+Batch ``n`` turns version ``n`` of each table into version ``n + 1``
+(:mod:`revlane.sources.versions`).  A batch that is executed again after a stop finds version ``n``
+as it was, and repeats only the tables that had not switched yet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlane.operators import revenue as rv
 from revlane.session import lake_path, scoped
-from revlane.sources import landing
+from revlane.sources import landing, versions
 from revlane.sources import ledger_store as store
-from revlane.sources.schemas import LEDGER_COLUMNS
+from revlane.sources.schemas import CONTRACTS, LEDGER_COLUMNS
 from revlane.sources.tables import read_table
 from revlane.streaming.requests import read_stream, run_to_end, stream_paths
 
-BUCKETS = 64
-PRIORITY = ["received_at", "file_path", "line_no"]
-
-
-def contract_bucket(col: str = "contract_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+#: Contract ids and account ids per part: some ten megabytes of rows each.
+CONTRACTS_PER_PART, ACCOUNTS_PER_PART = 1 << 17, 1 << 10
 
-
-def account_bucket(col: str = "account_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+#: Where a contract's values come from; all NULL for those of the first ledger.
+PRIORITY = ["received_at", "file_path", "line_no"]
+LEDGER = T.StructType(
+    [
+        *CONTRACTS.fields,
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+    ]
+)
+CHANGES = ["d_amt", "d_known", "d_n"]
+EVENTS = "account_id long, product_id int, month_end date, d_amt long, d_known long, d_n long"
+BRIDGE = (
+    "account_id long, month_end date, cust_local_eop double, cust_local_bop double, cust_local_chg double, bridge_category string"
+)
 
 
-def _versions_path(spark: SparkSession, job: str) -> str:
-    return lake_path(spark, "streams", job, "file_versions")
+def _path(spark: SparkSession, job: str, table: str) -> str:
+    return lake_path(spark, "streams", job, table)
 
 
-def _quarantine_path(spark: SparkSession, job: str) -> str:
-    return lake_path(spark, "streams", job, "quarantine")
+def _part(column: str, size: int) -> F.Column:
+    return F.floor(F.col(column) / size).cast("long").alias(versions.PART)
 
 
-def read_versions(spark: SparkSession, job: str) -> DataFrame | None:
-    path = _versions_path(spark, job)
-    if not store.exists(spark, path):
-        return None
-    return spark.read.parquet(path)
+def _parts_of(rows: DataFrame, column: str, size: int) -> list[int]:
+    """Numbers of the parts that ``rows`` belong to."""
+    return [row[0] for row in rows.select(_part(column, size)).distinct().collect()]
 
 
-def best_versions(rows: DataFrame) -> DataFrame:
-    """Keep the winning version per contract id (``max_by`` on the delivery priority)."""
-    value = F.struct(*[F.col(c) for c in LEDGER_COLUMNS if c != "contract_id"], *[F.col(c) for c in PRIORITY])
-    best = rows.groupBy("contract_id").agg(F.max_by(value, F.struct(*PRIORITY)).alias("_v"))
-    return best.select("contract_id", "_v.*")
+def start_ledger(spark: SparkSession, job: str, contracts: DataFrame) -> None:
+    """Store the first version of the ledger, if there is none yet."""
+    path = _path(spark, job, "ledger")
+    if versions.latest(spark, path) is None:
+        rows = rv.distinct_contracts(contracts.select(*LEDGER_COLUMNS))
+        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in LEDGER if f.name in PRIORITY]
+        versions.write(rows.select("*", *empty, _part("contract_id", CONTRACTS_PER_PART)), path, 0)
 
 
 def merge_delivery(spark: SparkSession, job: str, files: DataFrame, batch_id: int) -> DataFrame:
-    """Quarantine invalid lines and merge the valid ones of a micro-batch; return the valid lines, as stored."""
+    """Quarantine a micro-batch's invalid lines and merge the valid ones into the ledger; return the valid lines."""
     parsed = store.stage(landing.parsed_lines(files), f"{job}/parsed")
     parsed.where(~F.col("valid")).select("file_path", "received_at", "line_no", "line", "reason").withColumn(
         "batch_id", F.lit(batch_id)
     ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-        _quarantine_path(spark, job)
+        _path(spark, job, "quarantine")
     )
-    loaded = parsed.where("valid").select(*PRIORITY, *LEDGER_COLUMNS).withColumn("bucket", contract_bucket())
-    current = read_versions(spark, job)
-    merged = loaded
-    if current is not None:
-        merged = current.join(F.broadcast(loaded.select("bucket").distinct()), "bucket", "left_semi").unionByName(loaded)
-    best_versions(merged).withColumn("bucket", contract_bucket()).checkpoint().write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("bucket").parquet(_versions_path(spark, job))
+    loaded = parsed.where("valid").select(*LEDGER.names)
+    path = _path(spark, job, "ledger")
+    if versions.latest(spark, path) <= batch_id:
+        parts = _parts_of(loaded, "contract_id", CONTRACTS_PER_PART)
+        rows = versions.read(spark, path, LEDGER, batch_id, parts).unionByName(loaded)
+        newest = Window.partitionBy("contract_id").orderBy(*(F.col(c).desc_nulls_last() for c in PRIORITY))
+        kept = rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
+        versions.write(kept.select("*", _part("contract_id", CONTRACTS_PER_PART)), path, batch_id + 1, parts)
     return loaded
 
 
-def changed_accounts(spark: SparkSession, job: str, ledger: DataFrame, files: DataFrame, batch_id: int) -> DataFrame:
-    """Accounts whose contracts a micro-batch adds, changes or takes away, given the ledger before it.
-
-    They are kept per batch: when a stopped batch is executed again, the ledger
-    may already hold its changes and no longer tell whose contracts they were.
-    """
-    path = lake_path(spark, "streams", job, "changed_accounts", f"batch_id={batch_id}")
-    if not store.exists(spark, f"{path}/_SUCCESS"):
-        new = landing.typed_csv_load(files).select("contract_id", "account_id")
-        old = ledger.select("contract_id", "account_id").join(new.select("contract_id"), "contract_id", "left_semi")
-        new.unionByName(old).select("account_id").distinct().write.mode("overwrite").parquet(path)
-    return spark.read.schema("account_id long").parquet(path)
-
-
-def current_ledger(spark: SparkSession, job: str, contracts: DataFrame) -> DataFrame:
-    """The base ledger with every file version merged by contract id."""
-    versions = read_versions(spark, job)
-    if versions is None:
-        return rv.distinct_contracts(contracts).select(*LEDGER_COLUMNS)
-    return landing.merge_into_ledger(contracts, versions.select(*PRIORITY, *LEDGER_COLUMNS))
-
-
-def ledger_file_stream(spark: SparkSession, folder: str, max_files: int | None = None, job: str = "ledger_files") -> DataFrame:
-    """Merge booking exports into the ledger as they land; return the current ledger."""
-    job = scoped(job, folder)
-    contracts = read_table(spark, folder, "contracts")
+def _run(spark: SparkSession, folder: str, job: str, max_files: int | None, on_batch) -> None:
     checkpoint, _ = stream_paths(spark, job)
-
-    def on_batch(files: DataFrame, batch_id: int) -> None:
-        merge_delivery(spark, job, files, batch_id)
-
-    q = (
+    query = (
         read_stream(spark, folder, "landing_files", max_files)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(on_batch)
         .trigger(availableNow=True)
         .start()
     )
-    run_to_end(q)
-    return current_ledger(spark, job, contracts)
+    run_to_end(query)
+
 
+def ledger_file_stream(spark: SparkSession, folder: str, max_files: int | None = None, job: str = "ledger_files") -> DataFrame:
+    """Merge booking exports into the ledger as they land; return the current ledger."""
+    job = scoped(job, folder)
+    start_ledger(spark, job, read_table(spark, folder, "contracts"))
+    _run(spark, folder, job, max_files, lambda files, batch_id: merge_delivery(spark, job, files, batch_id))
+    return versions.read(spark, _path(spark, job, "ledger"), LEDGER).select(*LEDGER_COLUMNS)
+
+
+def start_bridge(spark: SparkSession, job: str) -> None:
+    """Store the change events of the first ledger and the bridge they make, if there are none yet."""
+    events, bridge = _path(spark, job, "events"), _path(spark, job, "bridge")
+    if versions.latest(spark, events) is None:
+        ledger = versions.read(spark, _path(spark, job, "ledger"), LEDGER, 0)
+        versions.write(rv.change_events(ledger).select("*", _part("account_id", ACCOUNTS_PER_PART)), events, 0)
+    if versions.latest(spark, bridge) is None:
+        rows = rv.bridge_from_events(versions.read(spark, events, EVENTS, 0))
+        versions.write(rows.select("*", _part("account_id", ACCOUNTS_PER_PART)), bridge, 0)
+
+
+def changed_events(spark: SparkSession, job: str, loaded: DataFrame, batch_id: int) -> DataFrame:
+    """What a merged delivery adds to the ledger's change events, and takes away from them."""
+    path = _path(spark, job, "ledger")
+    parts, ids = _parts_of(loaded, "contract_id", CONTRACTS_PER_PART), loaded.select("contract_id").distinct()
+    now, before = (
+        rv.change_events(versions.read(spark, path, LEDGER, version, parts).join(ids, "contract_id", "left_semi"))
+        for version in (batch_id + 1, batch_id)
+    )
+    gone = before.select(*rv.SERIES_KEYS, "month_end", *((-F.col(c)).alias(c) for c in CHANGES))
+    return _summed(now.unionByName(gone))
 
-def _bridge_path(spark: SparkSession, job: str) -> str:
-    return lake_path(spark, "streams", job, "bridge")
 
+def _summed(events: DataFrame) -> DataFrame:
+    sums = events.groupBy(*rv.SERIES_KEYS, "month_end").agg(*(F.sum(c).alias(c) for c in CHANGES))
+    return sums.where(" OR ".join(f"{c} <> 0" for c in CHANGES))
 
-def _write_bridge(bridge: DataFrame, path: str, buckets: DataFrame | None = None) -> None:
-    """Write the bridge by buckets of accounts.
 
-    Each of ``buckets`` also gets a row without an account, so that a bucket
-    whose last account has gone is replaced as well.
-    """
-    bridge = bridge.withColumn("account_bucket", account_bucket())
-    if buckets is not None:
-        bridge = bridge.unionByName(buckets, allowMissingColumns=True)
-    bridge.write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("account_bucket").parquet(path)
+def refresh_bridge(spark: SparkSession, job: str, loaded: DataFrame, batch_id: int) -> None:
+    """Bring the change events and the bridge to the ledger's version after a delivery."""
+    events, bridge = _path(spark, job, "events"), _path(spark, job, "bridge")
+    changes = store.stage(changed_events(spark, job, loaded, batch_id), f"{job}/changes")
+    parts = _parts_of(changes, "account_id", ACCOUNTS_PER_PART)
+    if versions.latest(spark, events) <= batch_id:
+        rows = _summed(versions.read(spark, events, EVENTS, batch_id, parts).unionByName(changes))
+        versions.write(rows.select("*", _part("account_id", ACCOUNTS_PER_PART)), events, batch_id + 1, parts)
+    if versions.latest(spark, bridge) <= batch_id:
+        rows = rv.bridge_from_events(versions.read(spark, events, EVENTS, batch_id + 1, parts))
+        versions.write(rows.select("*", _part("account_id", ACCOUNTS_PER_PART)), bridge, batch_id + 1, parts)
 
 
 def revenue_stream_refresh(
@@ -151,30 +158,11 @@ def revenue_stream_refresh(
 ) -> DataFrame:
     """Keep the published customer bridge current while booking exports land; return the bridge."""
     job = scoped(job, folder)
-    contracts = read_table(spark, folder, "contracts")
-    checkpoint, _ = stream_paths(spark, job)
-    path = _bridge_path(spark, job)
-    if not store.exists(spark, path):
-        _write_bridge(rv.arr_bridge(current_ledger(spark, job, contracts)), path)
+    start_ledger(spark, job, read_table(spark, folder, "contracts"))
+    start_bridge(spark, job)
 
     def on_batch(files: DataFrame, batch_id: int) -> None:
-        changed = changed_accounts(spark, job, current_ledger(spark, job, contracts), files, batch_id)
-        merge_delivery(spark, job, files, batch_id)
-        buckets = changed.select(account_bucket().alias("account_bucket")).distinct()
-        if buckets.limit(1).count() == 0:
-            return
-        ledger = current_ledger(spark, job, contracts)
-        affected = ledger.withColumn("account_bucket", account_bucket()).join(
-            F.broadcast(buckets), "account_bucket", "left_semi"
-        ).drop("account_bucket")
-        _write_bridge(rv.arr_bridge(affected).checkpoint(), path, buckets)
-
-    q = (
-        read_stream(spark, folder, "landing_files", max_files)
-        .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(on_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
-    return spark.read.parquet(path).where("account_id IS NOT NULL").drop("account_bucket")
+        refresh_bridge(spark, job, merge_delivery(spark, job, files, batch_id), batch_id)
+
+    _run(spark, folder, job, max_files, on_batch)
+    return versions.read(spark, _path(spark, job, "bridge"), BRIDGE)

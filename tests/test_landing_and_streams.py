@@ -10,6 +10,7 @@ import datetime as dt
 import os
 import tempfile
 from decimal import Decimal
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 from revlane.operators import revenue, terms
 from revlane.plans import ledger as ledger_jobs
 from revlane.plans import subscriptions
-from revlane.sources import landing
+from revlane.session import lake_path
+from revlane.sources import landing, versions
 from revlane.sources.schemas import CONTRACTS, LANDING_FILES
 from revlane.sources.sinks import read_csv_strings, write_csv
+from revlane.sources.tables import read_table
 from revlane.streaming import ledger_files, requests
 
 UTC = dt.timezone.utc
@@ -210,3 +213,64 @@ def test_bridge_follows_a_contract_to_another_account(spark):
     expected = revenue.arr_bridge(ledger_files.ledger_file_stream(spark, folder))
     assert {r["account_id"] for r in bridge.collect()} == {77}
     assert sorted(map(str, bridge.select(expected.columns).collect())) == sorted(map(str, expected.collect()))
+
+
+@pytest.fixture
+def small_parts(monkeypatch):
+    """Parts of a few contracts and accounts, so that small tables have many."""
+    monkeypatch.setattr(ledger_files, "CONTRACTS_PER_PART", 500)
+    monkeypatch.setattr(ledger_files, "ACCOUNTS_PER_PART", 4)
+
+
+def _tables(spark, job):
+    return {name: lake_path(spark, "streams", job, name) for name in ("ledger", "events", "bridge")}
+
+
+def test_the_bridge_is_right_after_every_delivery_and_leaves_other_parts_alone(spark, sf0001, small_parts):
+    job = f"deliveries-{uuid4().hex}"
+    paths = _tables(spark, job)
+    contracts = read_table(spark, sf0001, "contracts")
+    files = read_table(spark, sf0001, "landing_files").orderBy("received_at", "file_path").limit(4).collect()
+    ledger_files.start_ledger(spark, job, contracts)
+    ledger_files.start_bridge(spark, job)
+    for n, delivery in enumerate(files):
+        delivered = spark.createDataFrame([delivery], LANDING_FILES)
+        loaded = ledger_files.merge_delivery(spark, job, delivered, n)
+        ledger_files.refresh_bridge(spark, job, loaded, n)
+        merged = landing.merge_into_ledger(contracts, landing.typed_csv_load(spark.createDataFrame(files[: n + 1], LANDING_FILES)))
+        ledger = versions.read(spark, paths["ledger"], ledger_files.LEDGER).select(merged.columns)
+        assert sorted(map(str, ledger.collect())) == sorted(map(str, merged.collect()))
+        bridge = versions.read(spark, paths["bridge"], ledger_files.BRIDGE)
+        assert sorted(map(str, bridge.collect())) == sorted(map(str, revenue.arr_bridge(merged).select(bridge.columns).collect()))
+        accounts = {r[0] // 4 for r in ledger_files.changed_events(spark, job, loaded, n).select("account_id").collect()}
+        moved = {p for p, version in versions.places(spark, paths["bridge"], n + 1).items() if version == n + 1}
+        assert moved <= accounts
+    assert len(versions.places(spark, paths["bridge"], len(files))) > len(moved)
+
+
+def test_a_stopped_delivery_is_taken_up_where_it_stopped(spark, sf0001, small_parts, monkeypatch):
+    job = f"stopped-{uuid4().hex}"
+    paths = _tables(spark, job)
+    contracts = read_table(spark, sf0001, "contracts")
+    delivery = read_table(spark, sf0001, "landing_files").limit(2)
+    ledger_files.start_ledger(spark, job, contracts)
+    ledger_files.start_bridge(spark, job)
+    write = versions.write
+    for stop in range(3):  # at the ledger, the events, and the bridge
+
+        def stopping(rows, path, version, replaced=None):
+            if path == list(paths.values())[stop]:
+                # The rows are there, but not the list that makes them a version.
+                rows.write.mode("overwrite").partitionBy("part").parquet(f"{path}/data/version={version}")
+                raise InterruptedError
+            write(rows, path, version, replaced)
+
+        monkeypatch.setattr(versions, "write", stopping)
+        with pytest.raises(InterruptedError):
+            ledger_files.refresh_bridge(spark, job, ledger_files.merge_delivery(spark, job, delivery, 0), 0)
+        assert [versions.latest(spark, p) for p in paths.values()] == [1] * stop + [0] * (3 - stop)
+    monkeypatch.setattr(versions, "write", write)
+    ledger_files.refresh_bridge(spark, job, ledger_files.merge_delivery(spark, job, delivery, 0), 0)
+    merged = landing.merge_into_ledger(contracts, landing.typed_csv_load(delivery))
+    bridge = versions.read(spark, paths["bridge"], ledger_files.BRIDGE)
+    assert sorted(map(str, bridge.collect())) == sorted(map(str, revenue.arr_bridge(merged).select(bridge.columns).collect()))
