@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 K = 64
 SHINGLE = 5
-#: Documents that are put in order together, and the number of such buckets beyond which they get larger.
-BUCKET_ROWS = 256
-MOST_BUCKETS = 400_000
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str, k: int = K) -> DataFrame:
@@ -68,57 +65,13 @@ def as_text(a: Column) -> Column:
     return F.lower(F.array_join(F.transform(a, lambda x: F.lpad(F.hex(x), 16, "0")), ""))
 
 
-def _id_buckets(ids: DataFrame) -> tuple[Column, DataFrame]:
-    """Cut the ids into value ranges: the bucket of ``id``, and (id, bucket) of rows lent to other buckets.
+def fingerprint_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", k: int = K) -> DataFrame:
+    """``id``, ``sketch`` (for merging and comparing), ``fingerprint`` (the same as text) and ``n_distinct`` shingles.
 
-    The next document of a bucket's last one is the first of the next lower bucket; that of
-    the very last is the very first.  There are about ``MOST_BUCKETS`` buckets at most.
+    A null or empty text has an empty fingerprint; equal texts have equal ones.  Repeated rows
+    each get theirs; other columns are ignored.
     """
-    bounds = ids.agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("id").alias("n")).first()
-    low, high, n = bounds.low or 0, bounds.high or 0, max(bounds.n, 1)
-    width = max(1, (high - low + 1) * max(BUCKET_ROWS, n // MOST_BUCKETS) // n)
-    # Rows without an id have no neighbours, so they may go anywhere.
-    bucket = F.coalesce(F.floor((F.col("id") - low) / width), -1 - F.pmod(F.xxhash64("text"), F.lit(4096)))
-    tops = ids.where("id IS NOT NULL").groupBy(F.floor((F.col("id") - low) / width).alias("own")).agg(F.max("id").alias("id"))
-    above = F.lead("own").over(Window.orderBy("own"))
-    first = F.min("own").over(Window.orderBy("own"))
-    return bucket, tops.select("id", F.coalesce(above, first).alias("bucket"))
-
-
-def edited_fingerprints(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Fingerprints of each text, of the text with its last third exchanged, and their likeness.
-
-    The last third of the characters is replaced by as many from the start of the next document in
-    descending order of ids.  Returns ``id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint``, ``near_edited``, ``near_next`` (likeness to the edited text and to
-    the next document) and ``n_distinct`` (estimated distinct shingles).  A null text counts
-    as empty.  Rows that repeat an id follow each other in the order of their texts.  A row
-    with a null id has no next document: its last third is cut off.
-    """
-    own = F.col(f"`{id}`").alias("id")
-    rows = docs.select(own, F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    bucket, lent = _id_buckets(docs.select(own))
-    guests = rows.join(F.broadcast(lent), "id").select("id", "text", "bucket", F.lit(True).alias("guest"))
-    placed = rows.select("id", "text", bucket.alias("bucket"), F.lit(False).alias("guest")).union(guests)
-    placed = with_fingerprint(placed, "text", "sketch")
-    order = Window.partitionBy("bucket").orderBy("guest", F.col("id").desc_nulls_last(), "text")
-    after = F.when(F.col("id").isNotNull(), F.lead(F.struct("text", "sketch")).over(order))
-    third = "CAST(floor(n_chars / 3) AS int)"
-    edited = (
-        placed.withColumn("after", after)
-        .where("NOT guest")
-        .withColumn("n_chars", F.length("text"))
-        .withColumn("edited", F.expr(f"concat(substring(text, 1, n_chars - {third}), substring(coalesce(after.text, ''), 1, {third}))"))
-    )
-    edited = with_fingerprint(edited.drop("text"), "edited", "edited_sketch")
-    next_sketch = F.coalesce(F.col("after.sketch"), F.expr("CAST(array() AS array<bigint>)"))
-    return edited.select(
-        F.col("id").alias(id),
-        F.col("n_chars").cast("bigint").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        as_text(F.col("sketch")).alias("fingerprint"),
-        as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        resemblance(F.col("sketch"), next_sketch).alias("near_next"),
-        distinct_shingles(F.col("sketch")).alias("n_distinct"),
+    rows = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    return with_fingerprint(rows, "text", "sketch", k).select(
+        F.col("id").alias(id), "sketch", as_text(F.col("sketch")).alias("fingerprint"), distinct_shingles(F.col("sketch"), k).alias("n_distinct")
     )

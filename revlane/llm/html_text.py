@@ -41,6 +41,14 @@ NOISE_WORDS = set(
     "disclaimer footer header login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo "
     "related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: Words that only say where on the page something is, or how it is boxed: ``right-sidebar``, ``comment-list``.
+LAYOUT_WORDS = set(
+    "area bar block body bottom box col column container desktop div fixed float floating form global group holder inner item "
+    "items layer left link links list main mobile outer overlay panel primary region right row secondary section site slot "
+    "sticky text thread top unit wrap wrapper zone".split()
+)
+#: Words that make a header one of the site; other headers belong to an article or a section.
+SITE_WORDS = {"site", "main", "global", "top", "bar", "mobile", "desktop", "sticky", "fixed", "container", "wrapper", "wrap", "inner"}
 #: Share of a page's text from which on an element is a wrapper, whatever its class, if the page has no article.
 WRAPPER = 0.8
 #: What a container keeps of its inner containers' text, per level; the innermost that holds most wins.
@@ -58,9 +66,10 @@ class Block(NamedTuple):
 
 
 def is_noise_name(name: str) -> bool:
-    """Whether a class or id consists of noise words only: ``has-sidebar`` is no sidebar."""
-    words = re.findall(r"[^\W\d_]+", name)
-    return bool(words) and NOISE_WORDS.issuperset(words)
+    """Whether a class or id names noise, besides its place: ``siteFooter`` does, ``has-sidebar`` is no sidebar."""
+    words = {word.lower() for word in re.findall(r"[^\W\d_A-Z]+|[A-Z]+[^\W\d_A-Z]*", name)}
+    noise = words & NOISE_WORDS
+    return bool(noise) and words - noise <= (SITE_WORDS if noise == {"header"} else LAYOUT_WORDS)
 
 
 def is_hidden(attributes: str, given: dict[str, str]) -> bool:
@@ -75,8 +84,8 @@ class Page:
         self.paths, self.parents = [""], [-1]
         self.blocks: list[Block] = []
         source = source or ""
-        # Articles, and elements marked as noise by name or as hidden: what they are, and the one around them.
-        self.groups: list[tuple[str, int]] = []
+        # Articles, and elements marked as noise by name or as hidden: whether each is either, and the one around it.
+        self.groups: list[tuple[bool, bool, int]] = []
         # Open block elements: tag, container, whether noise by tag, group.
         self.open: list[tuple[str, int, bool, int]] = [("", 0, False, -1)]
         self.words: list[str] = []
@@ -124,17 +133,18 @@ class Page:
             self.open.pop()
         _, container, noise, group = self.open[-1]
         given = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)}
-        names = given.get("class", "").lower()
+        names = given.get("class", "")
         if tag in CONTAINERS:
-            kind = ".".join([tag, *sorted({re.sub(r"\d+", "", n) for n in names.split()} - {""})])
+            kind = ".".join([tag, *sorted({re.sub(r"\d+", "", n) for n in names.lower().split()} - {""})])
             self.paths.append(f"{self.paths[container]}/{kind}")
             self.parents.append(container)
             container = len(self.paths) - 1
-        marked = any(map(is_noise_name, [*names.split(), given.get("id", "").lower()])) or is_hidden(attributes, given)
+        marked = any(map(is_noise_name, [*names.split(), given.get("id", "")])) or is_hidden(attributes, given)
+        marked = marked and tag not in ("html", "body", "main")
         in_article = any(t in ("article", "main") for t, *_ in self.open)
         noise = noise or tag in NOISE_TAGS or tag == "header" and not in_article
-        if tag == "article" or marked and tag not in ("html", "body", "main"):
-            self.groups.append(("article" if tag == "article" else "marked", group))
+        if tag == "article" or marked:
+            self.groups.append((tag == "article", marked, group))
             group = len(self.groups) - 1
         self.open.append((tag, container, noise, group))
 
@@ -142,26 +152,31 @@ class Page:
         """For each group, whether its text is noise: it is marked, or lies in one that is, and is no wrapper.
 
         A wrapper holds the page's longest article or, on a page without articles, nearly all text.
+        Articles within marked elements, such as reader comments, count only if there is no other.
         """
         sizes = [0] * len(self.groups)
         for block in self.blocks:
             at = -1 if block.noise else block.group
             while at >= 0:
                 sizes[at] += len(block.text)
-                at = self.groups[at][1]
-        articles = [i for i, (kind, _) in enumerate(self.groups) if kind == "article" and sizes[i]]
+                at = self.groups[at][2]
+        within: list[bool] = []
+        for _, marked, around in self.groups:
+            within.append(marked or around >= 0 and within[around])
+        articles = [i for i, (article, *_) in enumerate(self.groups) if article and sizes[i]]
+        articles = [i for i in articles if not within[i]] or articles
         wrappers = set()
         if articles:
             at = max(articles, key=lambda i: sizes[i])
             while at >= 0:
                 wrappers.add(at)
-                at = self.groups[at][1]
+                at = self.groups[at][2]
         else:
             total = sum(len(b.text) for b in self.blocks if not b.noise)
             wrappers = {i for i, size in enumerate(sizes) if size >= WRAPPER * total}
         noise: list[bool] = []
-        for i, (kind, around) in enumerate(self.groups):
-            noise.append(kind == "marked" and i not in wrappers or around >= 0 and noise[around])
+        for i, (_, marked, around) in enumerate(self.groups):
+            noise.append(marked and i not in wrappers or around >= 0 and noise[around])
         return noise
 
     def _inside(self, container: int, wanted: set[int]) -> bool:
@@ -169,6 +184,9 @@ class Page:
             container = self.parents[container]
         return container >= 0
 
+    def _is_article(self, container: int) -> bool:
+        return self.paths[container].rpartition("/")[2].partition(".")[0] == "article"
+
     def best_path(self) -> str | None:
         """Path of the container with the highest score, or None without any text."""
         scores: dict[int, float] = defaultdict(float)
@@ -177,7 +195,8 @@ class Page:
                 worth, at = len(block.text) - 2 * block.linked, block.container
                 while at >= 0:
                     scores[at] += worth
-                    worth, at = worth * FADING, self.parents[at]
+                    # An article's text speaks for nothing around the article.
+                    worth, at = worth * FADING, -1 if self._is_article(at) else self.parents[at]
         return self.paths[max(scores, key=lambda c: (scores[c], c))] if scores else None
 
     def text_at(self, paths: list[str]) -> str:
@@ -193,18 +212,22 @@ class Page:
         return ""
 
     def _widest(self, container: int, others: list[Block]) -> int:
-        """The outermost container around ``container`` that can be reached without adding mostly links."""
+        """The outermost container around ``container`` that can be reached without adding mostly links.
+
+        What stands outside an article is never part of it.
+        """
         around = []
-        while container >= 0:
+        while container >= 0 and not (around and self._is_article(around[-1])):
             around.append(container)
             container = self.parents[container]
         # What the other blocks add, plain less linked text, at the innermost container that holds them.
         added = dict.fromkeys(around, 0)
         for block in others:
             at = block.container
-            while at not in added:
+            while at >= 0 and at not in added:
                 at = self.parents[at]
-            added[at] += len(block.text) - 2 * block.linked
+            if at >= 0:
+                added[at] += len(block.text) - 2 * block.linked
         widest, worth = around[0], 0
         for at in around:
             worth += added[at]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revlane.llm.chat_format import format_conversations
 from revlane.llm.decontaminate import find_passages
-from revlane.llm.fingerprints import edited_fingerprints
+from revlane.llm.fingerprints import fingerprint_documents
 from revlane.llm.html_text import extract_main_text
 from revlane.llm.language_id import LanguageModel, fit_languages, identify_languages
 from revlane.llm.licenses import scan_licenses
@@ -108,8 +108,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited version, and how alike they are."""
-    return edited_fingerprints(read_corpus(spark, folder, "documents"))
+    """The fingerprint of every document."""
+    return fingerprint_documents(read_corpus(spark, folder, "documents"))
 
 
 def license_mentions(spark: SparkSession, folder: str) -> DataFrame:

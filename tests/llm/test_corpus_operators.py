@@ -11,8 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from revlane.llm import jobs, near_duplicates
-from revlane.llm.fingerprints import edited_fingerprints
+from revlane.llm import fingerprints, jobs, near_duplicates
 from revlane.llm.language_id import identify_languages
 from revlane.llm.mixing import mix_sources
 from revlane.llm.near_duplicates import group_near_duplicates
@@ -85,12 +84,24 @@ def test_mix_meets_targets(spark):
 
 
 def test_fingerprints(spark):
-    rows = [(1, "a b c d e f g h"), (5, None), (9, "a b c d e f g h"), (7, "日本 x"), (None, "abcdef")]
-    got = {r.doc_id: r for r in edited_fingerprints(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
-    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
-    assert got[9].edited_sha256 == sha("a b c d e 日本 x")
-    assert got[1].edited_sha256 == sha("a b c d e " + "a b c") and got[5].edited_sha256 == sha("") and got[None].edited_sha256 == sha("abcd")
-    assert got[1].fingerprint == got[9].fingerprint and got[1].near_next == 1 and got[5].fingerprint == ""
+    random.seed(9)
+    words = [str(random.random()) for _ in range(3000)]
+    # Made-up texts that share none, half and all of their shingles.
+    texts = ["", None, "a b c d e f g h", "a  b c d e f\tg h ", " ".join(words), " ".join(words[:1500]), " ".join(words[1500:])]
+    found = fingerprints.fingerprint_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    rows = {r.doc_id: r for r in found.collect()}
+    assert rows[0].fingerprint == rows[1].fingerprint == "" and rows[0].n_distinct == 0
+    assert rows[2].fingerprint == rows[3].fingerprint and rows[2].n_distinct == 4
+    assert abs(rows[4].n_distinct / 2996 - 1) < 0.4
+    pairs = found.alias("a").join(found.alias("b"), F.expr("a.doc_id <= b.doc_id"))
+    a, b = F.col("a.sketch"), F.col("b.sketch")
+    near = pairs.select("a.doc_id", F.col("b.doc_id").alias("other"), fingerprints.resemblance(a, b), fingerprints.containment(b, a))
+    likeness = {(r[0], r[1]): (r[2], r[3]) for r in near.collect()}
+    assert likeness[2, 3][0] == likeness[4, 4][0] == likeness[0, 1][0] == 1 and likeness[2, 4][0] == likeness[5, 6][0] == 0
+    assert abs(likeness[4, 5][0] - 0.5) < 0.2 and likeness[4, 5][1] > 0.7
+    parts = fingerprints.merge_parts(found.where("doc_id > 4").withColumn("whole", F.lit(1)), "whole", "sketch").first()
+    # The whole text has only the four shingles across the border besides.
+    assert len(set(parts.sketch) & set(rows[4].sketch)) > 60
 
 
 def test_languages_and_toxicity_on_held_out_rows(spark):

@@ -127,6 +127,22 @@ def test_page_text_in_wrappers_with_noisy_names(spark):
     assert page_text(spark, *pages) == [[("long text " * 50).strip()]] * len(pages)
 
 
+def test_page_text_leaves_out_noise_with_compound_names(spark):
+    text = "long text " * 50
+    names = "right-sidebar site-footer comment-list comments-area ad-container cookie-bar main-menu siteHeader".split()
+    noise = "".join(f"<div class='{name}'><p>{name} {'more words ' * 8}</div>" for name in names)
+    comment = f"<ol class=comment-list><li><article class='comment-body'><p>{text * 2}</article></ol>"
+    headed = f"<div class='entry-header'><h1>Title</h1></div><p>{text}"
+    pages = [
+        f"<body>{noise}<article>{headed}</article>{noise}</body>",
+        f"<body><div class='main-content has-sidebar'>{headed}</div>{noise}</body>",
+        f"<body><main><article class=post>{headed}</article>{comment}</main></body>",
+        f"<body><div><article>{headed}</article><div><p>{'beside the article ' * 9}</div></div></body>",
+    ]
+    assert page_text(spark, *pages) == [["Title", text.strip()]] * len(pages)
+    assert page_text(spark, f"<body>{comment}</body>") == [[(text * 2).strip()]]
+
+
 def test_chat_repair(spark):
     turns = [(1, 0, "user", "a"), (1, 1, "user", "b"), (1, 2, "assistant", "c"), (1, 2, "assistant", "c"),
              (2, 0, "assistant", "x"), (3, None, None, None)] + [(4, i, ("user", "Bot")[i % 2], str(i)) for i in range(600)]
