@@ -16,6 +16,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from revlane.plans import ledger as jobs
+from revlane.session import scoped
+from revlane.sources.sinks import table_location
 from revlane.streaming import booking
 
 DAY = dt.date(2026, 7, 1)
@@ -103,13 +105,45 @@ def test_a_stream_stopped_while_booking_loses_nothing(spark, source, monkeypatch
         raise RuntimeError("stopped while booking")
 
     with monkeypatch.context() as patch:
-        patch.setattr(jobs, "book_days", stop)
+        patch.setattr(booking, "log_orders", stop)
         with pytest.raises(Exception, match="stopped while booking"):
             booking.booking_stream(spark, folder)
     second = orders(booking.booking_stream(spark, folder))
     assert second == expected(spark, folder) and len(second[0]) > len(first[0])
 
 
+def test_late_requests_take_the_next_free_ids(spark, source, monkeypatch):
+    folder, requests = source
+    deliver(folder, requests.slice(7), 0)
+    first = {tuple(r) for r in booking.booking_stream(spark, folder).collect()}
+    deliver(folder, requests.slice(0, 7), 1)
+
+    def stop(*_):
+        raise RuntimeError("stopped after the orders")
+
+    with monkeypatch.context() as patch:  # the orders are in the log, but the step is not finished
+        patch.setattr(jobs, "write_run_marker", stop)
+        with pytest.raises(Exception, match="stopped after the orders"):
+            booking.booking_stream(spark, folder)
+    second = booking.booking_stream(spark, folder)
+    rows = {tuple(r) for r in second.collect()}
+    assert first < rows
+    ids = {r[1] for r in rows - first}
+    assert min(ids) == max(r[1] for r in first) + 1
+    assert orders(second) == expected(spark, folder)
+    assert {tuple(r) for r in booking.booking_stream(spark, folder).collect()} == rows
+
+
+def test_the_run_marker_names_the_last_booked_day(spark, source):
+    folder, requests = source
+    deliver(folder, requests, 0)
+    name = f"marked_{os.urandom(4).hex()}"
+    jobs.order_booking_day(spark, folder, DAY, ledger=name)
+    marker = spark.read.parquet(table_location(spark, f"last_gen_{scoped(name, folder)}")).collect()
+    assert [row.last_gen_date for row in marker] == [DAY]
+    assert marker[0].last_run_date == marker[0].last_run_datetime.date()
+
+
 def test_ids_do_not_depend_on_the_number_of_buckets(spark, source):
     folder, requests = source
     deliver(folder, requests, 0)
