@@ -1,10 +1,10 @@
-"""Bounded broadcast of dimension tables.
+"""Broadcast hints for dimension tables whose size is known to be small.
 
-A side is broadcast only after its row count is checked against a limit; a
-larger side is returned unhinted so that Spark plans a shuffle join instead.
-A table derived from a dimension (a resolved price book, probability bands)
-is checked through the dimension it comes from, whose count is cheap, and
-counts are remembered per plan within the session.
+Spark overrates the size of a table that was cut, joined or aggregated, and would then
+shuffle the big side of a join for want of a small one.  So the size is taken from the
+stored table that a dimension comes from: the bytes to scan, as the optimizer counts them.
+No job runs for it.  A bigger table, or one of unknown size, gets no hint, and Spark
+chooses the join.
 """
 
 from __future__ import annotations
@@ -12,22 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DIMENSION_ROW_LIMIT = 2_000_000
+#: Bytes of stored data up to which a table is broadcast.
+BROADCAST_BYTES = 16 << 20
 
-_counts: dict[tuple[int, int], int] = {}
 
+def stored_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``df``; for a stored table the size of its files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-def row_count(df: DataFrame) -> int:
-    """Row count of ``df``, computed once per session and plan."""
-    key = (id(df.sparkSession), df.semanticHash())
-    if key not in _counts:
-        _counts[key] = df.count()
-    return _counts[key]
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT, size_of: DataFrame | None = None) -> DataFrame:
-    """Broadcast ``df`` if it (or ``size_of``, the table it derives from) has at most ``max_rows`` rows."""
-    n = row_count(size_of if size_of is not None else df)
-    if n <= max_rows:
-        return F.broadcast(df)
-    return df
+def bounded_broadcast(df: DataFrame, size_of: DataFrame | None = None) -> DataFrame:
+    """Broadcast ``df`` if it, or the table ``size_of`` that it derives from, has at most ``BROADCAST_BYTES``."""
+    return F.broadcast(df) if stored_bytes(df if size_of is None else size_of) <= BROADCAST_BYTES else df

@@ -8,7 +8,7 @@ after the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -52,3 +52,33 @@ def resolve_ranges(
         .where(F.col("_rn") == 1)
         .select(*group_cols, "lo", "hi", *payload_cols)
     )
+
+
+def join_ranges(df: DataFrame, ranges: DataFrame, value: Column, payload: dict[str, str], by: dict[str, str] | None = None) -> DataFrame:
+    """Add to each row the payload of the range ``(lo, hi]`` that holds ``value``; NULL if none does.
+
+    ``payload`` and ``by`` map columns of ``ranges`` to their new names and to the columns of
+    ``df`` that they must equal.  The span of all ranges is cut into as many bins as there are
+    ranges, and each range is listed in the bins that it touches: for disjoint ranges that makes two
+    rows per range on average.  So the join has an equality key, and is a hash or merge join
+    whatever the number of ranges.
+    """
+    by = by or {}
+    span = ranges.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    low, width = float(span.lo or 0), max(float(span.hi or 0) - float(span.lo or 0), 1e-9) / max(span.n, 1)
+
+    def bin_of(x: Column) -> Column:
+        return F.floor((x.cast("double") - low) / width).cast("long")
+
+    listed = ranges.select(
+        F.explode(F.sequence(bin_of(F.col("lo")), bin_of(F.col("hi")))).alias("_of_bin"),
+        F.col("lo").alias("_lo"),
+        F.col("hi").alias("_hi"),
+        *(F.col(c).alias(f"_by_{c}") for c in by),
+        *(F.col(c).alias(name) for c, name in payload.items()),
+    )
+    held = (F.col("_bin") == F.col("_of_bin")) & (F.col("_value") > F.col("_lo")) & (F.col("_value") <= F.col("_hi"))
+    for c, own in by.items():
+        held = held & (F.col(own) == F.col(f"_by_{c}"))
+    joined = df.withColumn("_value", value).withColumn("_bin", bin_of(F.col("_value"))).join(listed, held, "left")
+    return joined.drop("_value", "_bin", "_of_bin", "_lo", "_hi", *(f"_by_{c}" for c in by))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revlane.functions.dates import calendar_months_between, days_between, to_date
 from revlane.functions.dims import bounded_broadcast
-from revlane.operators.bands import resolve_ranges
+from revlane.operators.bands import join_ranges, resolve_ranges
 from revlane.operators.terms import TERM_KEYS, booked_by
 
 PAIR_KEYS = ["account_id", "product_id"]
@@ -108,8 +108,7 @@ def winback_propensity(lapsed: DataFrame, bands: DataFrame, base: float = 0.01)
     """Win-back score from the band of days since expiry; where bands overlap the smaller ``min_days`` wins.
 
     The bands are first cut into disjoint day ranges, each owned by one band,
-    so the broadcast range join matches at most one range per row and needs
-    no aggregation afterwards.
+    so the join matches at most one range per row and needs no aggregation afterwards.
     """
     owned = resolve_ranges(
         bands.select(
@@ -122,8 +121,7 @@ def winback_propensity(lapsed: DataFrame, bands: DataFrame, base: float = 0.01)
         order_cols=["rank"],
         payload_cols=["recap_prob"],
     )
-    d = F.col("days_since_exp")
-    j = lapsed.join(bounded_broadcast(owned), (d > F.col("lo")) & (d <= F.col("hi")), "left")
+    j = join_ranges(lapsed, owned, F.col("days_since_exp"), {"recap_prob": "recap_prob"})
     return j.select(
         *PAIR_KEYS,
         "last_end",

@@ -7,12 +7,13 @@ depend on partitioning, task retries or row order.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlane.functions.dims import bounded_broadcast
 from revlane.functions.draws import keyed_uniform
-from revlane.operators.bands import resolve_ranges
+from revlane.operators.bands import join_ranges, resolve_ranges
 
 TOLERANCE = 1e-6
 
@@ -109,30 +110,24 @@ def weighted_assign(
 ) -> DataFrame:
     """Give each row the value of the band holding its draw (``lower < u <= upper``); NULL if none.
 
-    ``bands`` is :func:`cdf_bands` output.  The bands are made disjoint first,
-    so the broadcast join matches at most one band per row.
+    ``bands`` is :func:`cdf_bands` output.  The bands are made disjoint first, so the join
+    matches at most one band per row.  With ``ptype_col`` the bands of the row's type are used.
     """
-    sel = owned_bands(bands.where((F.col("source") == source) & (F.col("curve") == curve)))
-    b = bounded_broadcast(sel, size_of=bands).select(
-        F.col("ptype_id").alias("_bt"), F.col("lo").alias("_blo"), F.col("hi").alias("_bhi"), F.col("value").alias(out)
-    )
-    tmp = df.withColumn("_u", draw)
-    cond = (F.col("_u") > F.col("_blo")) & (F.col("_u") <= F.col("_bhi"))
-    if ptype_col is not None:
-        cond = cond & (F.col(ptype_col) == F.col("_bt"))
-    return tmp.join(b, cond, "left").drop("_u", "_bt", "_blo", "_bhi")
+    owned = owned_bands(bands.where((F.col("source") == source) & (F.col("curve") == curve)))
+    return join_ranges(df, owned, draw, {"value": out}, {"ptype_id": ptype_col} if ptype_col else None)
 
 
 def sample_one_per_group(candidates: DataFrame, groups: DataFrame, group_col: str, member_col: str, draw: Column) -> DataFrame:
     """One member per group: the smallest draw, ties broken by the lower member id.
 
-    The smallest draw per group comes first; only members with that draw are
-    then compared.  Both are plain minima, so candidates are neither sorted
-    nor shuffled.  Groups without candidates get a NULL member.
+    Draw and id are joined into one number, whose plain minimum picks the member: candidates
+    are made once, and neither sorted nor shuffled.  Groups without candidates get a NULL member.
     """
-    drawn = candidates.select(group_col, member_col, draw.alias("_u"))
-    lowest = drawn.groupBy(group_col).agg(F.min("_u").alias("_u"))
-    picked = drawn.join(lowest, [group_col, "_u"]).groupBy(group_col).agg(F.min(member_col).alias(member_col))
+    # Draws are more than 1e-8 apart; ids from the lowest on fill the last twenty digits.
+    ranked = F.floor(draw * F.lit(1e9)).cast("decimal(12,0)") * F.lit(Decimal(10**20))
+    place = ranked + F.col(member_col).cast("decimal(20,0)") + F.lit(Decimal(2**63))
+    drawn = candidates.select(group_col, member_col, place.cast("decimal(38,0)").alias("_place"))
+    picked = drawn.groupBy(group_col).agg(F.min_by(member_col, "_place").alias(member_col))
     return groups.select(group_col).join(picked, group_col, "left")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revlane.functions.draws import keyed_uniform
 from revlane.operators import sampling
+from revlane.operators.bands import join_ranges
 from revlane.plans import ledger as ledger_jobs
 from revlane.plans import revenue, sampling as sampling_jobs
 from revlane.sources.tables import Tables
@@ -78,3 +79,17 @@ def test_backfill_ids_increase_day_by_day(spark, sf0001):
     assert ids == list(range(ids[0], ids[0] + len(ids)))
     base = Tables(spark, sf0001).contracts.agg(F.max("contract_id")).first()[0]
     assert ids[0] == base + 1
+
+
+def test_values_find_their_range_without_a_nested_loop(spark):
+    # Made-up disjoint ranges: narrow, far apart, touching, and one very wide.
+    spans = [("a", -5.0, -1.0, 1), ("a", 0.0, 0.5, 2), ("a", 0.5, 3.0, 3), ("a", 100.0, 1e9, 4), ("b", 0.0, 50.0, 5)]
+    ranges = spark.createDataFrame(spans, "kind string, lo double, hi double, v int")
+    points = [-5.0, -4.9, -1.0, 0.0, 0.1, 0.5, 3.0, 3.1, 100.0, 101.0, 1e9, 2e9, None]
+    rows = spark.createDataFrame([(k, x) for k in "ab" for x in points], "k string, x double")
+    found = join_ranges(rows, ranges, F.col("x"), {"v": "value"}, {"kind": "k"})
+    assert {(r.k, r.x): r.value for r in found.collect()} == {
+        (k, x): next((v for kind, lo, hi, v in spans if kind == k and x is not None and lo < x <= hi), None) for k in "ab" for x in points
+    }
+    assert "NestedLoop" not in found._jdf.queryExecution().executedPlan().toString()
+    assert join_ranges(rows, ranges.limit(0), F.col("x"), {"v": "value"}).where("value IS NULL").count() == len(points) * 2
