@@ -154,14 +154,17 @@ def merge_into_ledger(ledger: DataFrame, loaded: DataFrame) -> DataFrame:
     """Upsert valid file rows into the ledger by contract id.
 
     The version from the latest ``received_at`` wins, then the greater
-    ``file_path``, then the later line; a ledger row loses to any file row.
-    The winners are picked among the file rows alone; the ledger only loses
-    its copies (by hash) and the contracts that the files bring.
+    ``file_path``, then the later line; a ledger row loses to any file row, and
+    of its copies one stays.  All rows are shuffled once, by contract, after each task has
+    dropped those that lose there.
     """
-    latest = Window.partitionBy("contract_id").orderBy(F.desc("received_at"), F.desc("file_path"), F.desc("line_no"))
-    new = loaded.withColumn("_n", F.row_number().over(latest)).where("_n = 1").select(*FIELD_NAMES)
-    kept = ledger.select(*FIELD_NAMES).join(new.select("contract_id"), "contract_id", "left_anti")
-    return kept.dropDuplicates(["contract_id"]).select(*FIELD_NAMES).unionByName(new)
+    rows = ledger.select(*FIELD_NAMES).unionByName(
+        loaded.select(*FIELD_NAMES, "received_at", "file_path", "line_no"), allowMissingColumns=True
+    )
+    latest = Window.partitionBy("contract_id").orderBy(
+        *(F.col(c).desc_nulls_last() for c in ("received_at", "file_path", "line_no"))
+    )
+    return rows.withColumn("_n", F.row_number().over(latest)).where("_n = 1").select(*FIELD_NAMES)
 
 
 def delivery_report_lines(files: DataFrame) -> DataFrame:
