@@ -50,18 +50,25 @@ def load_csv(
     return df
 
 
-def read_csv_folder(spark: SparkSession, directory: str) -> DataFrame:
-    """Every ``*.csv`` file of a folder as one row: ``file_path, received_at, body``.
+def read_csv_lines(spark: SparkSession, directory: str) -> DataFrame:
+    """Every line of the ``*.csv`` files of a folder: ``file_path, received_at, is_header, line``.
 
-    ``received_at`` is the file's modification time.  Files are read in
-    parallel, one file per row.
+    ``received_at`` is the file's modification time.  Big files are read in splits, by many
+    tasks.  The lines are stored in the order read, so that the first one of each file's first split can be told.
     """
-    raw = spark.read.option("pathGlobFilter", "*.csv").text(directory, wholetext=True)
-    return raw.select(
+    raw = spark.read.option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(directory)
+    lines = raw.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("body"),
+        (F.col("_metadata.file_block_start") == 0).alias("starts"),
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace("value", "^\ufeff|\r$", "").alias("line"),
     )
+    path = lake_path(spark, "staging", f"lines-{uuid4().hex}")
+    lines.write.parquet(path)
+    stored = spark.read.schema(lines.schema).parquet(path)
+    first = stored.where("starts").groupBy("file_path").agg(F.min("place").alias("first"))
+    return stored.join(first, "file_path").select("file_path", "received_at", (F.col("place") == F.col("first")).alias("is_header"), "line")
 
 
 def _empty_table(spark: SparkSession, columns: list[str], path: str) -> None:
@@ -70,6 +77,12 @@ def _empty_table(spark: SparkSession, columns: list[str], path: str) -> None:
 
 
 def upload_csv_deliveries(files: DataFrame, target: str) -> DataFrame:
+    """:func:`upload_csv_lines` for files that are rows of ``file_path, received_at, body``."""
+    lines = landing.file_lines(files).select("file_path", "received_at", (F.col("line_no") == 1).alias("is_header"), "line")
+    return upload_csv_lines(lines, target)
+
+
+def upload_csv_lines(lines: DataFrame, target: str) -> DataFrame:
     """Write each delivered CSV file as an all-string table under ``target``; report per delivery.
 
     A table is named by the upper-cased file name without folder and
@@ -88,10 +101,10 @@ def upload_csv_deliveries(files: DataFrame, target: str) -> DataFrame:
 
     Returns ``file_path, received_at, table_name, success, rows``.
     """
-    spark = files.sparkSession
+    spark = lines.sparkSession
     checkpoint_dir(spark)
     key = ["file_path", "received_at", "table_name"]
-    lines = landing.delivery_report_lines(files)
+    lines = landing.named_lines(lines)
     header = lines.where("is_header").select(*key, F.col("fields").alias("columns"))
     data = lines.where(~F.col("is_header"))
     per_file = data.groupBy(*key).agg(
@@ -131,5 +144,5 @@ def ingest_csv_dir(spark: SparkSession, directory: str, target: str) -> DataFram
 
     Returns one row per file: ``table_name, success, rows``.
     """
-    report = upload_csv_deliveries(read_csv_folder(spark, directory), target)
+    report = upload_csv_lines(read_csv_lines(spark, directory), target)
     return report.select("table_name", "success", "rows")

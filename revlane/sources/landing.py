@@ -167,20 +167,19 @@ def merge_into_ledger(ledger: DataFrame, loaded: DataFrame) -> DataFrame:
     return rows.withColumn("_n", F.row_number().over(latest)).where("_n = 1").select(*FIELD_NAMES)
 
 
-def delivery_report_lines(files: DataFrame) -> DataFrame:
+def named_lines(lines: DataFrame) -> DataFrame:
     """Per-line facts for uploading each file as an all-string table.
 
-    ``file_path, received_at, table_name, line_no, is_header, fields`` where
-    ``fields`` are the unquoted values of the line.
+    ``lines`` holds ``file_path, received_at, is_header, line``.  Returns ``file_path,
+    received_at, table_name, is_header, fields`` without blank lines, where ``fields`` are the
+    unquoted values of the line.
     """
-    lines = file_lines(files).where((F.col("line") != "") | (F.col("line_no") == 1))
     name = F.upper(F.regexp_extract(F.col("file_path"), r"([^/]+?)(\.[^./]*)?$", 1))
     f = split_fields(F.col("line"))
-    return lines.select(
+    return lines.where("is_header OR line <> ''").select(
         "file_path",
         "received_at",
         name.alias("table_name"),
-        "line_no",
-        (F.col("line_no") == 1).alias("is_header"),
-        F.when(F.col("line_no") == 1, F.transform(f, header_name)).otherwise(F.transform(f, unquote)).alias("fields"),
+        "is_header",
+        F.when(F.col("is_header"), F.transform(f, header_name)).otherwise(F.transform(f, unquote)).alias("fields"),
     )

@@ -182,6 +182,30 @@ def test_csv_folder_ingest_and_typed_load(spark):
     assert rows["Zoë"]["intro"] == dt.date(2023, 12, 31)
 
 
+def test_csv_files_are_read_in_splits(spark):
+    # Made-up files: one of many splits, one without data, one with an empty header line.
+    folder = tempfile.mkdtemp(prefix="run-splits-")
+    lines = [f'{n},"value, {n}"\r\n' for n in range(5000)]
+    for name, text in {"big": "\ufeffn,v\r\n" + "".join(lines), "bare": "n,v", "odd": "\n1"}.items():
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    target = tempfile.mkdtemp(prefix="run-upload-") + "/tables"
+    from revlane.sources import csv_files
+
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in before:
+            spark.conf.set(name, "4096")
+        assert csv_files.read_csv_lines(spark, folder).where("is_header").count() == 3
+        report = {r["table_name"]: (r["success"], r["rows"]) for r in csv_files.ingest_csv_dir(spark, folder, target).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert report["BIG"] == (True, 5000) and report["BARE"] == (True, 0)
+    rows = spark.read.parquet(f"{target}/uploaded_table=BIG").collect()
+    assert {(r["N"], r["V"]) for r in rows} == {(str(n), f"value, {n}") for n in range(5000)}
+
+
 def test_uploaded_tables_have_only_their_own_columns(spark):
     # Made-up files: two headers, a repeated header name, and a table that is delivered again, empty.
     day = [dt.datetime(2026, 1, d, tzinfo=UTC) for d in (1, 2)]
