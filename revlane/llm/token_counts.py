@@ -29,8 +29,8 @@ from revlane.llm.texts import map_texts
 PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-#: Distinct words and token pairs kept per Python worker before the memory is emptied.
-MEMORY = 400_000
+#: Distinct words and token pairs kept per Python worker before the memory is emptied, and their letters in all.
+MEMORY, MEMORY_LETTERS = 400_000, 8_000_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -41,15 +41,17 @@ def _byte_letters() -> dict[str, int]:
 
 
 class _Made(dict):
-    """Values made on first use and kept; emptied when ``MEMORY`` are kept."""
+    """Values made on first use and kept, for at most ``MEMORY`` keys of ``MEMORY_LETTERS`` letters."""
 
-    def __init__(self, make):
-        self.make = make
+    def __init__(self, make, size=len):
+        self.make, self.size, self.letters = make, size, 0
 
     def __missing__(self, key):
         value = self.make(key)
-        if len(self) >= MEMORY:
+        self.letters += self.size(key)
+        if len(self) >= MEMORY or self.letters > MEMORY_LETTERS:
             self.clear()
+            self.letters = self.size(key)
         self[key] = value
         return value
 
@@ -77,7 +79,7 @@ class PrefixCounts:
         self.states, self.numbers = [b""], {b"": 0}
         self.endings: list[tuple[tuple[int, int], ...]] = [()]
         self.steps: dict[int, int] = {}
-        self.pairs = _Made(self._stands)
+        self.pairs = _Made(self._stands, lambda pair: 1)
         self.words = _Made(self._count)
         self.spaced = _Made(self._count_spaced)
 

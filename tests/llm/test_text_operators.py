@@ -8,6 +8,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
+from revlane.llm import token_counts
 from revlane.llm.chat_format import format_conversations, known_role
 from revlane.llm.decontaminate import find_passages
 from revlane.llm.html_text import extract_main_text
@@ -47,6 +48,18 @@ def test_token_counts_of_every_prefix_match_the_library():
         assert list(counter.measure_all(texts, budget)) == [measured[text, budget] for text in texts]
 
 
+def test_long_words_do_not_fill_the_memory(monkeypatch):
+    monkeypatch.setattr(token_counts, "MEMORY_LETTERS", 5000)
+    counter = PrefixCounts(open(VOCABULARY, encoding="utf-8").read())
+    library = Tokenizer.from_file(VOCABULARY)
+    random.seed(4)
+    texts = ["".join(random.choices("abcXYZ012", k=1500)) for _ in range(30)]
+    for text, (tokens, _) in zip(texts, counter.measure_all(texts, 100)):
+        assert tokens == len(library.encode(text, add_special_tokens=False).ids)
+        for kept in (counter.words, counter.spaced):
+            assert sum(map(len, kept)) <= 5000
+
+
 def test_token_counts_of_odd_rows(spark):
     rows = count_tokens(docs(spark, [None, "", "a b"]).withColumnRenamed("doc_id", "n_tokens_id"), open(VOCABULARY).read(), 1).collect()
     assert [(r.n_bytes, r.n_tokens, r.fit_chars) for r in rows] == [(0, 0, 0), (0, 0, 0), (3, 2, 1)]
