@@ -295,3 +295,40 @@ def price_addons(requests: DataFrame, prices: DataFrame) -> DataFrame:
 def price_term_orders(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """New and win-back requests as priced one-year contracts starting after their lead time."""
     return _of_kinds(requests, prices, ["new", "winback"])
+
+
+def repair_amounts(contracts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Price the contracts without an amount from the price book; ``amount_source`` tells which are new.
+
+    The price is that of the booking date.  An add-on (a contract ending with others of its account and
+    product that started earlier) is priced in the tier of all their seats, for its days over 365.
+    Any other contract is priced in the tier of its own seats, for its whole years, or its days over 365.
+    Contracts without a price, an end or a positive term stay ``open``.
+
+    Only the terms of unpriced contracts are looked at; a term has one row per start date.
+    """
+    from revlane.operators.revenue import distinct_contracts
+
+    ledger = distinct_contracts(contracts)
+    unpriced = ledger.where("contract_amount IS NULL")
+    term = ["account_id", "product_id", "end_date"]
+    seats = (
+        contracts.join(unpriced.select(*term).distinct(), term, "left_semi")
+        .select(*ORDER_OUTPUT)
+        .distinct()
+        .groupBy(*term, "start_date")
+        .agg(F.sum("quantity").alias("seats"))
+    )
+    before = F.sum("seats").over(Window.partitionBy(*term).orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1))
+    known = unpriced.join(seats.select(*term, "start_date", before.alias("before")), [*term, "start_date"], "left")
+    priced = with_unit_price(known, prices, "contract_date", F.col("quantity") + F.coalesce("before", F.lit(0)))
+    years = F.year("end_date") - F.year("start_date")
+    whole = F.col("before").isNull() & (F.add_months("start_date", years * 12) == F.col("end_date"))
+    days = F.when(whole, years * 365).otherwise(F.datediff("end_date", "start_date"))
+    spans = (F.col("end_date") > F.col("start_date")) & (F.year("end_date") < 9999)
+    amount = F.when(spans, prorated_amount(F.col("unit_price"), F.col("quantity"), days)).cast("decimal(18,2)")
+    columns = contracts.columns
+    repaired = priced.withColumn("contract_amount", amount).select(
+        *columns, F.when(F.col("contract_amount").isNull(), "open").otherwise("repaired").alias("amount_source")
+    )
+    return ledger.where("contract_amount IS NOT NULL").select(*columns, F.lit("booked").alias("amount_source")).unionByName(repaired)

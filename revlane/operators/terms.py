@@ -18,7 +18,7 @@ from revlane.operators.revenue import distinct_contracts
 TERM_KEYS = ["account_id", "product_id", "end_date"]
 
 __all__ = ["distinct_contracts", "booked_by", "subscription_terms", "successor_quantities", "renewal_outcomes",
-           "renewal_rate_by_month", "renewal_calendar", "renewal_chains", "renewal_cohort_curve"]
+           "renewal_rate_by_month", "renewal_price_effect", "renewal_calendar", "renewal_chains", "renewal_cohort_curve"]
 
 
 def booked_by(contracts: DataFrame, as_of, only: Column | None = None) -> DataFrame:
@@ -86,6 +86,41 @@ def renewal_rate_by_month(outcomes: DataFrame) -> DataFrame:
     return agg.withColumn("renewal_rate", F.col("renewed").cast("double") / F.col("ending"))
 
 
+def renewal_price_effect(contracts: DataFrame, as_of) -> DataFrame:
+    """Whether renewals grew by seats or by price, per product and month in which the terms ended.
+
+    ``value_before`` and ``value_after`` are the yearly values of the ended terms and of what renewed
+    them; ``value_resized`` is that of the new seats at the old price.  So ``seat_index`` times
+    ``price_index`` is the whole growth.  Renewals with an unknown amount or without seats are
+    left out.  ``contracts`` holds each order once.
+    """
+    today = F.lit(to_date(as_of))
+    used = contracts.where((F.col("contract_date") <= today) & (F.col("end_date") > F.col("start_date")) & (F.year("end_date") < 9999))
+    yearly = F.col("contract_amount").cast("double") * 365 / F.datediff("end_date", "start_date")
+
+    def side(rows: DataFrame, end: str, name: str) -> DataFrame:
+        sums = rows.groupBy("account_id", "product_id", F.col(end).alias("end_date")).agg(
+            F.sum("quantity").alias(f"seats_{name}"), F.sum(yearly).alias(f"value_{name}"), F.count_if(yearly.isNull()).alias("unknown")
+        )
+        return sums.where((F.col(f"seats_{name}") >= 1) & (F.col("unknown") == 0)).drop("unknown")
+
+    renewals = side(used.where(F.col("end_date") <= today), "end_date", "before").join(
+        side(used.where(F.col("start_date") <= today), "start_date", "after"), TERM_KEYS
+    )
+    resized = F.col("value_before") * F.col("seats_after") / F.col("seats_before")
+    sums = renewals.groupBy("product_id", F.last_day("end_date").alias("month_end")).agg(
+        F.count(F.lit(1)).alias("renewals"),
+        F.sum("value_before").alias("value_before"),
+        F.sum(resized).alias("value_resized"),
+        F.sum("value_after").alias("value_after"),
+    )
+    return sums.select(
+        "*",
+        F.try_divide("value_resized", "value_before").alias("seat_index"),
+        F.try_divide("value_after", "value_resized").alias("price_index"),
+    )
+
+
 def renewal_calendar(contracts: DataFrame, as_of, months: int = 12) -> DataFrame:
     """Terms coming up for renewal per month of the next ``months`` months, and how many already renewed."""
     as_of = to_date(as_of)

@@ -10,8 +10,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from revlane.operators import campaigns, cohorts, fitting, sampling, terms
+from revlane.operators.ledger import ledger_dedupe
 from revlane.sources.tables import Tables
 
 AS_OF = dt.date(2026, 6, 30)
@@ -34,6 +34,11 @@ def renewal_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return terms.renewal_rate_by_month(terms.renewal_outcomes(Tables(spark, folder).contracts, AS_OF))
 
 
+def renewal_price_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether renewals grew through more seats or through higher prices, per product and month."""
+    return terms.renewal_price_effect(ledger_dedupe(Tables(spark, folder).contracts), AS_OF)
+
+
 def renewal_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Terms coming up for renewal in each of the next twelve months."""
     return terms.renewal_calendar(Tables(spark, folder).contracts, AS_OF)
@@ -260,6 +265,21 @@ SELECT CAST(last_day(end_date) AS DATE) AS month_end, count(*) AS ending, count(
 FROM o GROUP BY 1
 """
 
+RENEWAL_PRICE_EFFECT_SQL = """
+WITH used AS (
+    SELECT DISTINCT * EXCLUDE (contract_id), CAST(contract_amount AS DOUBLE) * 365 / (end_date - start_date) AS yearly
+    FROM contracts WHERE contract_date <= DATE '2026-06-30' AND end_date > start_date AND end_date < DATE '9999-12-31'),
+t AS (SELECT account_id, product_id, end_date, sum(quantity) AS seats, sum(yearly) AS v, count(*) - count(yearly) AS unknown
+      FROM used WHERE end_date <= DATE '2026-06-30' GROUP BY ALL),
+s AS (SELECT account_id, product_id, start_date AS end_date, sum(quantity) AS seats, sum(yearly) AS v, count(*) - count(yearly) AS unknown
+      FROM used GROUP BY ALL),
+g AS (SELECT product_id, CAST(last_day(end_date) AS DATE) AS month_end, count(*) AS renewals, sum(t.v) AS value_before,
+             sum(t.v * s.seats / t.seats) AS value_resized, sum(s.v) AS value_after
+      FROM t JOIN s USING (account_id, product_id, end_date)
+      WHERE t.unknown = 0 AND s.unknown = 0 AND t.seats >= 1 AND s.seats >= 1 GROUP BY ALL)
+SELECT *, value_resized / nullif(value_before, 0) AS seat_index, value_after / nullif(value_resized, 0) AS price_index FROM g
+"""
+
 RENEWAL_CALENDAR_SQL = f"""
 WITH {_USED},
 terms AS (SELECT account_id, product_id, end_date, sum(quantity) AS quantity, sum(contract_amount) AS amount FROM used

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from revlane.operators import fitting, history, recognition
+from revlane.operators import fitting, history, pricing, recognition
 from revlane.plans import ledger as jobs
 from revlane.plans import revenue
 from revlane.sources.schemas import CONTRACTS, LEDGER_COLUMNS
@@ -111,3 +111,12 @@ def test_renewal_curve_by_hand(spark):
 
 def test_recognition_reports_nothing_for_an_empty_ledger(spark):
     assert revenue.recognition.revenue_recognition(spark.createDataFrame([], CONTRACTS)).collect() == []
+
+
+def test_repairing_twice_changes_no_amount(spark, sf0001):
+    prices = spark.read.parquet(f"{sf0001}/price_book.parquet")
+    once = pricing.repair_amounts(spark.read.parquet(f"{sf0001}/contracts.parquet"), prices)
+    assert once.where("amount_source = 'repaired'").count() > 0
+    twice = pricing.repair_amounts(once.drop("amount_source"), prices)
+    assert sorted(map(str, twice.drop("amount_source").collect())) == sorted(map(str, once.drop("amount_source").collect()))
+    assert twice.where("amount_source = 'repaired'").isEmpty()
