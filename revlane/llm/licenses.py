@@ -13,6 +13,7 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from revlane.llm.license_texts import LICENSE_TEXTS
 from revlane.llm.texts import alnum_words, map_texts
 
 #: Phrases that name a license, and the label each gives.
@@ -64,7 +65,7 @@ class Template:
                 for state in range(start, len(self.arcs)):
                     self.skips.setdefault(state, []).append(len(self.arcs))
             else:
-                self.arcs += (optional or word).encode().split()
+                self.arcs += alnum_words(optional or word)
                 if optional:
                     self.skips.setdefault(start, []).append(len(self.arcs))
         if not self.arcs or 0 in self.skips or _MARK.sub("", markup).strip():
@@ -108,7 +109,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     Replaces ``text`` by ``n_words``; ``n_base`` (places where a license is named),
     ``first_word`` and ``last_word`` (smallest and largest start of these, in words from 0,
     null without any); ``base_labels``; ``labels`` (those and the notices found), both distinct,
-    sorted and comma-joined; and ``score``: 1 where a full notice stands, 0.5 where a license is
+    sorted and comma-joined; and ``score``: 1 where a notice or a whole license text stands, 0.5 where a license is
     only named, else 0.  A null or empty text has no words and no labels.  Rows are judged
     one by one; columns of the new names are replaced.
     """
@@ -125,6 +126,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     def prepare():
         phrases = [(Template(p), label) for p, label in PHRASES.items()]
         notices = [(Template(t), label) for label, ts in TEMPLATES.items() for t in ts]
+        notices += [(Template(t), label) for label, t in LICENSE_TEXTS.items()]
         first_words = {t.first for t, _ in phrases + notices}
 
         def work(texts):

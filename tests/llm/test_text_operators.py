@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import pytest
 from tokenizers import Tokenizer
@@ -12,6 +13,7 @@ from revlane.llm import token_counts
 from revlane.llm.chat_format import format_conversations, known_role
 from revlane.llm.decontaminate import find_passages
 from revlane.llm.html_text import extract_main_text
+from revlane.llm.license_texts import LICENSE_TEXTS
 from revlane.llm.licenses import Template, scan_licenses
 from revlane.llm.texts import alnum_words, ship_package
 from revlane.llm.token_counts import PrefixCounts, count_tokens
@@ -105,6 +107,24 @@ def test_license_templates_and_places(spark):
     assert (rows[2].base_labels, rows[2].labels, rows[2].score) == ("apache", "apache,notice:apache-2.0", 1.0)
 
 
+def filled(template: str) -> list[str]:
+    """The words of a license text with its optional words left out and two words for each free region."""
+    return re.sub(r"\[[^\]]*\]", "", re.sub(r"\{1\}", "http", re.sub(r"\{(?!1\})\d+\}", "Example Holders", template))).split()
+
+
+def test_license_texts_are_told_apart(spark):
+    random.seed(2)
+    texts = {label: filled(text) for label, text in LICENSE_TEXTS.items()}
+    found = scan_licenses(docs(spark, ["Some code. " + " ".join(words) + " More." for words in texts.values()])).orderBy("doc_id").collect()
+    assert [{x for x in r.labels.split(",") if x.startswith("text:")} for r in found] == [{label} for label in texts]
+    changed = []
+    for label, words in texts.items():
+        for at in random.sample([i for i, w in enumerate(words) if w not in ("Example", "Holders", "http") and alnum_words(w)], 12):
+            changed.append(" ".join([*words[:at], "otherwise", "changed", *words[at + 1 :]]))
+    for row in scan_licenses(docs(spark, changed)).collect():
+        assert "text:" not in row.labels, changed[row.doc_id]
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>t</title><script>'</p>'</script></head><body><nav><p>Menu</p></nav><div class='ad'>Buy</div>"
