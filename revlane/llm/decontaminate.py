@@ -2,14 +2,17 @@
 
 Texts are normalised to words (ASCII letters lower-cased; words are runs of letters, digits
 and non-ASCII characters).  A benchmark item is looked for by its windows of consecutive
-words.  Each word of the benchmark gets a symbol, so a window is a short string over these
-symbols and a document is scanned once, symbol by symbol.  Places that match are mapped back
-to character offsets of the original text.
+words.  Windows overlap, so the automaton holds only every item's blocks of half a window,
+laid end to end: each window contains one of them whole.  Where a block is found, the few
+windows around it are looked up.  So the automaton grows with the words of the benchmark, not
+with its windows, and each document is scanned once, whatever the benchmark's size.  Places
+that match are mapped back to character offsets of the original text.
 """
 
 from __future__ import annotations
 
 import re
+from functools import cached_property
 from itertools import accumulate
 
 import ahocorasick
@@ -17,79 +20,85 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlane.llm.texts import alnum_words, folded, map_texts, slices
-from revlane.session import checkpoint_dir
+from revlane.llm.texts import alnum_words, folded, map_texts
 
 WORD_BYTES = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-#: Windows in one automaton; a larger benchmark is searched for in several passes.  Their
-#: words then always fit into the symbols that a string can hold (about 1.1 million).
-WINDOWS_PER_PASS = 80_000
+#: Second characters that a word's code can have.  The automaton tries a node's branches one by
+#: one, so codes of two characters keep the branches at its root few.
+BRANCHES = 256
 
 
-def item_windows(items: DataFrame, item: str, text: str, window: int) -> DataFrame:
-    """Distinct (item, window) pairs: each run of ``window`` words, or all words of a shorter item."""
+class _Codes(dict):
+    """Two characters for each benchmark word, of which the first is never a second one; the same for all other words."""
 
-    def prepare():
-        def work(texts):
-            found = []
-            for value in texts:
-                words = [w.decode() for w in alnum_words(value)]
-                starts = range(max(1, len(words) - window + 1)) if words else ()
-                found.append([" ".join(words[i : i + window]) for i in starts])
-            return {"windows": found}
-
-        return work
-
-    listed = map_texts(
-        items.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text")),
-        "text",
-        {"windows": ("array<string>", pa.list_(pa.string()))},
-        prepare,
-    )
-    return listed.select("item", F.explode("windows").alias("window")).where("item IS NOT NULL").distinct()
-
-
-class _Symbols(dict):
-    """Symbol of each benchmark word; any other word is the symbol 0."""
-
-    def __missing__(self, word):
-        return "\0"
+    def __missing__(self, word: bytes) -> str:
+        return "\0\0"
 
     def add(self, word: bytes) -> str:
         if word not in self:
-            n = len(self) + 1
-            self[word] = chr(n if n < 0xD800 else n + 0x800)
+            high, low = divmod(len(self), BRANCHES)
+            self[word] = chr(0x10000 + high) + chr(1 + low)
         return self[word]
 
 
 class Scanner:
-    """The automaton over the windows of one pass."""
-
-    def __init__(self, pairs: list[tuple[str, str]]):
-        self.symbols = _Symbols()
-        self.automaton = ahocorasick.Automaton()
-        owners: dict[str, list[str]] = {}
-        for item, window in pairs:
-            owners.setdefault(window, []).append(item)
-        for window, items in owners.items():
-            key = "".join(map(self.symbols.add, window.encode().split()))
-            self.automaton.add_word(key, (len(key), items))
-        self.automaton.make_automaton()
-
-    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
-        """Merged word ranges inside any window's occurrence, and the items they come from."""
-        ranges: list[tuple[int, int]] = []
+    """Looks for the windows of benchmark items; each worker builds its automaton once, at the first use."""
+
+    def __init__(self, items: list[tuple[str, str]], window: int):
+        self.items = items
+        self.window = window
+
+    @cached_property
+    def _tables(self) -> tuple[_Codes, dict[str, frozenset[str] | set[str]], ahocorasick.Automaton]:
+        """Codes of words, the items of each window, and the automaton.
+
+        The automaton's values say where windows may stand around a match: words from their
+        start to the end of the match, and their length.
+        """
+        codes, owners, places = _Codes(), {}, {}
+        width, block = self.window, (self.window + 1) // 2
+        around = tuple((block + i, width) for i in range(width - block + 1))
+        for item, text in self.items:
+            words = alnum_words(text)
+            code, n, own = "".join(map(codes.add, words)), len(words), frozenset([item])
+            for at in range(max(1, n - width + 1)) if n else ():
+                window = code[2 * at : 2 * (at + width)]
+                known = owners.setdefault(window, own)
+                if isinstance(known, set):
+                    known.add(item)
+                elif known is not own:
+                    owners[window] = {*known, item}
+            if 0 < n < width:
+                places.setdefault(code, set()).add((n, n))
+            for at in range(0, n - block + 1, block) if n >= width else ():
+                places.setdefault(code[2 * at : 2 * (at + block)], set()).update(around)
+        automaton = ahocorasick.Automaton()
+        for code, where in places.items():
+            automaton.add_word(code, tuple(where))
+        automaton.make_automaton()
+        return codes, owners, automaton
+
+    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, int]], list[str]]:
+        """Merged word ranges inside any window's occurrence, and the sorted items they come from."""
+        codes, owners, automaton = self._tables
+        ranges: set[tuple[int, int]] = set()
         items: set[str] = set()
-        if not self.symbols:
-            return ranges, items
-        text = "".join(map(self.symbols.__getitem__, words))
-        for last, (length, owners) in self.automaton.iter(text):
-            ranges.append((last - length + 1, last + 1))
-            items.update(owners)
-        return merged(ranges), items
-
-
-def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        if codes:
+            text = "".join(map(codes.__getitem__, words))
+            for last, places in automaton.iter(text):
+                for back, width in places:
+                    start = (last + 1) // 2 - back
+                    place = (start, start + width)
+                    if start < 0 or place[1] > len(words) or place in ranges:
+                        continue
+                    found = owners.get(text[2 * start : 2 * place[1]])
+                    if found:
+                        ranges.add(place)
+                        items |= found
+        return merged(ranges), sorted(items)
+
+
+def merged(ranges: set[tuple[int, int]]) -> list[tuple[int, int]]:
     out: list[tuple[int, int]] = []
     for start, end in sorted(ranges):
         if out and start <= out[-1][1]:
@@ -128,64 +137,39 @@ def find_passages(
     Columns of these names are replaced.  A null or empty text has no words and is clean;
     an item without words or id is never found; with no items every document is clean.  Rows are judged one
     by one, so repeated ids and rows stay as they are.
+
+    Every worker holds the whole benchmark, at about 400 bytes a word.
     """
-    spark = docs.sparkSession
     made = ("n_words", "n_hit", "items", "spans", "contaminated")
     names = [c for c in docs.columns if c not in made]
-    left = docs.select(
-        F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"),
-        F.col(f"`{text}`").alias("text"),
-        F.lit(0).cast("bigint").alias("n_words"),
-        F.expr("CAST(array() AS array<struct<start:bigint,end:bigint>>)").alias("ranges"),
-        F.expr("CAST(array() AS array<string>)").alias("items"),
-        F.expr("CAST(array() AS array<struct<start:bigint,end:bigint>>)").alias("spans"),
-    )
-    windows = item_windows(items, item, item_text, window)
-    passes = max(1, -(-windows.count() // WINDOWS_PER_PASS))
-    for k in range(passes):
-        own = windows.where(F.pmod(F.xxhash64("window"), F.lit(passes)) == k)
-        pairs = spark.sparkContext.broadcast([tuple(r) for r in own.toLocalIterator()])
-        if k:
-            checkpoint_dir(spark)
-            left = left.checkpoint()
-        left = left.mapInArrow(_search(pairs, last=k == passes - 1), left.schema)
-    hit = F.aggregate("ranges", F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["start"])
-    left = left.withColumn("n_hit", hit)
-    return left.select(
+    known = items.select(F.col(f"`{item}`").cast("string").alias("item"), F.col(f"`{item_text}`").alias("text")).dropna()
+    scanner = docs.sparkSession.sparkContext.broadcast(Scanner([tuple(r) for r in known.toLocalIterator()], window))
+
+    def prepare():
+        def work(texts):
+            found = {"n_words": [], "n_hit": [], "items": [], "spans": []}
+            for value in texts:
+                words = alnum_words(value)
+                ranges, owners = scanner.value.scan(words)
+                found["n_words"].append(len(words))
+                found["n_hit"].append(sum(b - a for a, b in ranges))
+                found["items"].append(owners)
+                found["spans"].append([{"start": a, "end": b} for a, b in character_spans(value, ranges)])
+            return found
+
+        return work
+
+    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+    columns = {
+        "n_words": ("bigint", pa.int64()),
+        "n_hit": ("bigint", pa.int64()),
+        "items": ("array<string>", pa.list_(pa.string())),
+        "spans": ("array<struct<start:bigint,end:bigint>>", pa.list_(span)),
+    }
+    row = F.struct(*(F.col(f"`{c}`") for c in names)).alias("row")
+    found = map_texts(docs.select(row, F.col(f"`{text}`").alias("text")), "text", columns, prepare)
+    return found.select(
         *(F.col("row")[c].alias(c) for c in names),
-        "n_words",
-        "n_hit",
-        "items",
-        "spans",
+        *columns,
         ((F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(share) * F.col("n_words"))).alias("contaminated"),
     )
-
-
-def _search(pairs, last: bool):
-    """Scan texts with one pass's windows, adding to what earlier passes found."""
-
-    def run(batches):
-        scanner = Scanner(pairs.value)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                made: dict[str, list] = {"n_words": [], "ranges": [], "items": [], "spans": []}
-                rows = zip(*(part.column(c).to_pylist() for c in ("text", "ranges", "items")))
-                for text, ranges, items in rows:
-                    words = alnum_words(text)
-                    more, owners = scanner.scan(words)
-                    ranges = merged([(r["start"], r["end"]) for r in ranges] + more)
-                    made["n_words"].append(len(words))
-                    made["ranges"].append(_as_rows(ranges))
-                    made["items"].append(sorted(owners.union(items)))
-                    made["spans"].append(_as_rows(character_spans(text, ranges)) if last else [])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), part.column("text")]
-                    + [pa.array(made[c], type=part.schema.field(c).type) for c in made],
-                    names=["row", "text", *made],
-                )
-
-    return run
-
-
-def _as_rows(pairs: list[tuple[int, int]]) -> list[dict[str, int]]:
-    return [{"start": a, "end": b} for a, b in pairs]

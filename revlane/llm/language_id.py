@@ -25,6 +25,8 @@ from revlane.llm.texts import map_texts, slices, unit_hash
 UNKNOWN = "und"
 #: Hash buckets for n-grams.
 WIDTH = 1 << 13
+#: One entry of a vector that is passed between tasks.
+ENTRY = np.dtype([("bucket", np.uint16), ("weight", np.float32)])
 #: Characters turned into n-grams at a time.
 CHUNK = 1 << 20
 #: Texts from which on a language lends a fifth of its sample to learn the least cosines.
@@ -72,6 +74,19 @@ def vectors(texts: list, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, some
 
 
+def _packed_vectors(rows: DataFrame, idf: np.ndarray) -> DataFrame:
+    """Replace ``text`` by the entries of its ``vector`` that are not 0; null without letters."""
+
+    def pack(text) -> bytes | None:
+        (x,), (some,) = vectors([text], idf)
+        filled = np.flatnonzero(x)
+        entries = np.empty(len(filled), dtype=ENTRY)
+        entries["bucket"], entries["weight"] = filled, x[filled]
+        return entries.tobytes() if some else None
+
+    return map_texts(rows, "text", {"vector": ("binary", pa.binary())}, lambda: lambda texts: {"vector": list(map(pack, texts))})
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Languages and vectors of all centroids, the weight of each n-gram bucket, and the least
@@ -181,12 +196,16 @@ def fit_languages(
         share = F.when(F.col("language") == name, min(most, sample / size)).otherwise(share)
 
     def centroids(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        x, some = vectors(frame.sort_values("key", kind="stable")["text"].tolist(), idf)
-        found = _cluster(x[some], clusters) if some.any() else []
+        x = np.zeros((len(frame), WIDTH), dtype=np.float32)
+        for row, packed in zip(x, frame.sort_values("key", kind="stable")["vector"]):
+            pairs = np.frombuffer(packed, dtype=ENTRY)
+            row[pairs["bucket"]] = pairs["weight"]
+        found = _cluster(x, clusters)
         return pd.DataFrame({"language": [key[0]] * len(found), "centroid": [c.tolist() for c in found]})
 
     draw = unit_hash("key", seed="language")
-    found = rows.where(draw < share).groupBy("language").applyInPandas(centroids, "language string, centroid array<float>").collect()
+    drawn = _packed_vectors(rows.where(draw < share), idf).where("vector IS NOT NULL")
+    found = drawn.groupBy("language").applyInPandas(centroids, "language string, centroid array<float>").collect()
     found.sort(key=lambda r: (r.language, r.centroid))
     languages = [r.language for r in found]
     centers = np.array([r.centroid for r in found], dtype=np.float32).reshape(-1, WIDTH)

@@ -9,7 +9,6 @@ and their beginnings (which inflected words share), present or not.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlane.llm.texts import alnum_words, map_texts, unit_hash
+from revlane.llm.texts import alnum_words, map_texts, unit_hash, written
 
 #: Lengths in bytes of the word beginnings used as features; the whole word is one too.
 BEGINNINGS = range(3, 11)
@@ -68,32 +67,44 @@ def _fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarra
     return w
 
 
-def _feature_rows(texts: list[set[bytes]], toxic: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Features of three toxic texts or more, and (text, feature) numbers for each that a text has."""
-    counts: Counter = Counter()
-    for words, is_toxic in zip(texts, toxic):
-        if is_toxic:
-            counts.update({f for w in words for f in features_of(w)})
-    names = sorted(f for f, n in counts.items() if n >= 3)
-    number = {f: i for i, f in enumerate(names)}
-    of_word = {w: [number[f] for f in features_of(w) if f in number] for words in texts for w in words}
-    found = [sorted({f for w in words for f in of_word[w]}) for words in texts]
-    return names, np.repeat(np.arange(len(texts)), [len(f) for f in found]), np.array([f for fs in found for f in fs], dtype=np.int64)
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by its distinct features; each byte is written as the character of that number."""
+
+    def prepare():
+        def work(texts):
+            return {"features": [sorted({f.decode("latin-1") for w in words_of(t) for f in features_of(w)}) for t in texts]}
+
+        return work
+
+    return map_texts(rows, "text", {"features": ("array<string>", pa.list_(pa.string()))}, prepare)
 
 
-def _telling_features(names: list[bytes], inside: np.ndarray, outside: np.ndarray, usual: float, most: int) -> list[int]:
-    """Features that stand in a category's texts far more often than in clean ones.
+def _telling_features(texts: DataFrame, groups: list[str], usual: list[float], most: int) -> list[str]:
+    """Features that stand in a category's texts far more often than in clean ones, category by category.
 
     A feature must be so uneven that chance would hardly make one such among a million
-    features.  Of a word's beginnings that stand in the same number of texts the longest is kept.
+    features.  Of a word's beginnings that stand in the same number of texts the longest is
+    kept.  Texts are counted in Spark; only the telling features come to the driver.
     """
-    share = (inside + 0.5) / (inside + outside + 1)
-    evidence = inside * np.log(share / usual) + outside * np.log((1 - share) / (1 - usual))
-    strong = np.flatnonzero((inside >= 3) & (share > 0.5) & (evidence > np.log(1e6)))
-    kept: dict[tuple[float, float, bytes], int] = {}
-    for f in sorted(strong, key=lambda f: (-evidence[f], -len(names[f]), names[f])):
-        kept.setdefault((inside[f], outside[f], names[f][:3]), int(f))
-    return list(kept.values())[:most]
+    toxic = F.col("label") != 0
+    members = [toxic & F.col("group").eqNullSafe(F.lit(g)) for g in groups] + [toxic]
+    number = lambda rows: F.sum(rows.cast("double"))
+    counts = texts.select(F.explode("features").alias("feature"), "group", "label").groupBy("feature").agg(
+        number(~toxic).alias("outside"),
+        F.array(*(F.struct(F.lit(c).alias("category"), number(m).alias("inside"), F.lit(u).alias("usual")) for c, (m, u) in enumerate(zip(members, usual)))).alias("found"),
+    )
+    share = (F.col("inside") + 0.5) / (F.col("inside") + F.col("outside") + 1)
+    evidence = F.col("inside") * F.log(share / F.col("usual")) + F.col("outside") * F.log((1 - share) / (1 - F.col("usual")))
+    strong = (
+        counts.select("feature", "outside", F.inline("found"))
+        .where((F.col("inside") >= 3) & (share > 0.5))
+        .withColumn("evidence", evidence)
+        .where(F.col("evidence") > float(np.log(1e6)))
+    )
+    kept: dict[int, dict[tuple[float, float, str], str]] = {c: {} for c in range(len(members))}
+    for r in sorted(strong.collect(), key=lambda r: (r.category, -r.evidence, -len(r.feature), r.feature)):
+        kept[r.category].setdefault((r.inside, r.outside, r.feature[:3]), r.feature)
+    return list(dict.fromkeys(f for found in kept.values() for f in list(found.values())[:most]))
 
 
 def fit_toxicity(
@@ -119,27 +130,21 @@ def fit_toxicity(
     share = min(1.0, sample / max(known.count(), 1))
     drawn = F.broadcast(known.where(unit_hash("key", seed="toxicity") < share))  # about ``sample`` short rows
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), F.col(f"`{group}`").alias("group"))
-    seen = [(r.key, r.group, r.label, words_of(r.text)) for r in rows.join(drawn, "key").toLocalIterator()]
-    seen.sort(key=lambda r: (r[0], r[2], len(r[3])))
-    texts, toxic = [r[3] for r in seen], np.array([r[2] for r in seen], dtype=bool)
-    groups = sorted({r[1] for r in seen if r[1] is not None and r[2]})
+    texts = written(_with_features(rows.join(drawn, "key")))
+    sizes = {(r.group, r.toxic): r["count"] for r in texts.groupBy("group", (F.col("label") != 0).alias("toxic")).count().collect()}
+    groups = sorted(g for g, is_toxic in sizes if is_toxic and g is not None)
+    clean, toxic = (sum(n for (_, is_toxic), n in sizes.items() if is_toxic == t) for t in (False, True))
     categories = [f"{label}_{g}" for g in groups] + [label]
-    y = np.column_stack([[r[1] == g for r in seen] & toxic for g in groups] + [toxic]).astype(float)
-
-    names, text_of, feature_of = _feature_rows(texts, toxic)
-    count = lambda rows: np.bincount(feature_of, weights=rows[text_of].astype(float), minlength=len(names))
-    chosen: dict[int, int] = {}
-    for c in range(len(categories)):
-        # A category's share may be far higher among texts of its own kind, hence a tenth at least.
-        usual = max(y[:, c].sum() / max(y[:, c].sum() + (~toxic).sum(), 1), 0.1)
-        if 0 < y[:, c].sum() < len(y):
-            for f in _telling_features(names, count(y[:, c]), count(~toxic), usual, most_features):
-                chosen.setdefault(f, len(chosen))
-    x = np.zeros((len(texts), len(chosen)))
-    column = np.full(len(names), -1)
-    column[list(chosen)] = list(chosen.values())
-    used = column[feature_of] >= 0
-    x[text_of[used], column[feature_of[used]]] = 1
+    # A category's share may be far higher among texts of its own kind, hence a tenth at least.
+    usual = [min(max(n / max(n + clean, 1), 0.1), 0.999) for n in [sizes[g, True] for g in groups] + [toxic]]
+    chosen = {f: i for i, f in enumerate(_telling_features(texts, groups, usual, most_features))}
+    telling = F.array_intersect("features", F.array(*map(F.lit, chosen)).cast("array<string>"))
+    seen = texts.select("key", "group", "label", F.size("features").alias("size"), telling.alias("telling")).collect()
+    seen.sort(key=lambda r: (r.key, r.label, r.size))
+    y = np.array([[bool(r.label) and r.group == g for g in groups] + [bool(r.label)] for r in seen], dtype=float).reshape(-1, len(categories))
+    x = np.zeros((len(seen), len(chosen)))
+    for i, r in enumerate(seen):
+        x[i, [chosen[f] for f in r.telling]] = 1
     links, before = [], np.zeros((len(y), 0))
     fold = np.arange(len(y)) % folds
     for c, name in enumerate(categories):
@@ -156,7 +161,7 @@ def fit_toxicity(
         w = _fit_linear(full, y[:, c])
         links.append((name, w[: len(chosen)], w[len(chosen) : -1], float(w[-1])))
         before = np.column_stack((before, unseen))
-    return ToxicityModel({names[f]: i for f, i in chosen.items()}, links)
+    return ToxicityModel({f.encode("latin-1"): i for f, i in chosen.items()}, links)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.5) -> DataFrame:

@@ -134,3 +134,36 @@ def test_pipeline_keeps_columns(spark, folder):
     mixed = corpus_pipeline.run(spark, folder)
     assert mixed.columns == [*docs.columns, "copy"]
     assert 0 < mixed.select("doc_id").distinct().count() < docs.count()
+
+
+def test_documents_that_share_an_id_are_judged_one_by_one(spark):
+    random.seed(11)
+    text = lambda: " ".join("".join(random.choices("abcdefgh", k=5)) for _ in range(60))
+    one, two, three = text(), text(), text()
+    rows = [(5, one), (5, two), (7, three), (3, one + " end"), (7, three), (None, two), (None, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("number", F.lit("clash"))
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted(
+        [(3, one + " end"), (5, two), (7, three), (None, None), (7, "")], key=str
+    )
+
+
+def test_mixing_replaces_an_earlier_copy_number(spark):
+    docs = spark.createDataFrame([(i, "some words", "web", 9) for i in range(20)], "doc_id bigint, text string, source string, copy int")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == ["doc_id", "text", "source", "copy"] and mixed.count() == 30
+    assert {r.copy for r in mixed.collect()} == {1, 2}
+
+
+def test_long_labelled_texts_reach_the_driver_as_features_only(spark):
+    random.seed(12)
+    # Made-up texts of about 1 MB each; a made-up word marks the toxic ones.
+    words = [f"{random.getrandbits(40):x}" for _ in range(10_000)]
+    rows = [(i, " ".join(random.choices(words, k=100_000)) + " gnarf" * (i % 2), "en") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").repartition(8)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id bigint, toxic int")
+    model = jobs.fit_toxicity(docs, labels)
+    assert b"gnarf " in model.features and len(model.features) < 20
+    short = spark.createDataFrame([(1, "so gnarf"), (2, "so kind")], "doc_id bigint, text string")
+    assert [r.toxic for r in jobs.score_toxicity(short, model).orderBy("doc_id").collect()] == [True, False]

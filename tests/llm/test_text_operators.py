@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from revlane.llm import token_counts
 from revlane.llm.chat_format import format_conversations, known_role
-from revlane.llm.decontaminate import find_passages
+from revlane.llm.decontaminate import Scanner, find_passages
 from revlane.llm.html_text import extract_main_text
 from revlane.llm.license_texts import LICENSE_TEXTS
 from revlane.llm.licenses import Template, scan_licenses
@@ -80,22 +80,32 @@ def brute_passages(text, items, window=13):
     return len(words), len(hit), sorted(found)
 
 
-def test_passages_match_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("window", [13, 4, 1])
+def test_passages_match_brute_force(spark, window):
     random.seed(5)
     make = lambda n: " ".join(random.choice(["Ab", "c,", "dé", "e-f", "9"]) for _ in range(n))
     items = [(i, make(random.choice([0, 2, 5, 20, 40]))) for i in range(12)] + [(12, None), (13, "!?")]
     texts = [None, "", "...", *(f"{make(10)} {random.choice(items[:12])[1].upper()} {make(10)}" for _ in range(40))]
     bench = spark.createDataFrame(items, "item_id bigint, text string")
-    for limit in (80_000, 25):  # one pass, and several
-        monkeypatch.setattr("revlane.llm.decontaminate.WINDOWS_PER_PASS", limit)
-        for row in find_passages(docs(spark, texts), bench).collect():
-            assert (row.n_words, row.n_hit, row["items"]) == brute_passages(row.text, items)
-            assert row.contaminated == (row.n_hit > 0 and 20 * row.n_hit >= row.n_words)
-            inside = [w for s in row.spans for w in alnum_words(row.text[s.start : s.end])]
-            assert len(inside) == row.n_hit
+    for row in find_passages(docs(spark, texts), bench, window=window).collect():
+        assert (row.n_words, row.n_hit, row["items"]) == brute_passages(row.text, items, window)
+        assert row.contaminated == (row.n_hit > 0 and 20 * row.n_hit >= row.n_words)
+        inside = [w for s in row.spans for w in alnum_words(row.text[s.start : s.end])]
+        assert len(inside) == row.n_hit
     assert find_passages(docs(spark, ["a"]), bench.limit(0)).first().n_hit == 0
 
 
+def test_half_a_million_windows_are_found_in_one_scan():
+    random.seed(6)
+    words = [f"w{i}" for i in range(100_000)]
+    items = [(str(i), " ".join(random.choices(words, k=62))) for i in range(10_000)]
+    scanner = Scanner(items, 13)
+    text = " ".join(" ".join(items[i][1].split()[i % 40 : i % 40 + 13]) + " , other" for i in range(0, 10_000, 7))
+    ranges, found = scanner.scan(alnum_words(text))
+    assert found == sorted(str(i) for i in range(0, 10_000, 7))
+    assert ranges == [(14 * k, 14 * k + 13) for k in range(len(found))]
+
+
 def test_license_templates_and_places(spark):
     template = Template("under the [new] license {2} end")
     accepts = lambda text: template.accepts(text.encode().split(), 0)
