@@ -29,6 +29,8 @@ def test_renewal_model_ranks_held_out_terms(spark, sf001):
     outcomes = terms.renewal_outcomes(Tables(spark, sf001).contracts, "2026-06-30")
     labels = outcomes.select(*KEYS, F.col("renewed").cast("double").alias("label"))
     assert _auc(scored, labels) >= 0.65
+    # Features are worked out once: neither training nor scoring goes back to the ledger.
+    assert not any("contracts.parquet" in file for file in scored.inputFiles())
 
 
 def test_addon_model_ranks_held_out_terms(spark, sf001):
