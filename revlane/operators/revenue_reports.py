@@ -2,7 +2,7 @@
 
 Every report aggregates exact balances (whole cents) and divides by 12 last.
 Inputs are the exact frames of :mod:`revlane.operators.revenue`
-(``arr_amount`` for snapshots, ``eop``/``bop``/``bridge_category`` for bridges).
+(the state of each account-product series, or ``eop``/``bop``/``bridge_category`` for bridges).
 """
 
 from __future__ import annotations
@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from revlane.functions.dates import calendar_months_between, to_date
 from revlane.functions.dims import bounded_broadcast
-from revlane.operators.revenue import EXACT, THROUGH, active_month_ends, month_ends_before, monthly
+from revlane.operators.revenue import (
+    THROUGH,
+    active_month_ends,
+    month_ends_before,
+    monthly,
+    span_rows,
+    state_changes,
+    total_spans,
+)
 
 
 def approx_active_accounts(contracts: DataFrame, through=THROUGH, lg_registers: int = 14) -> DataFrame:
@@ -154,24 +162,20 @@ def account_revenue_profile(bridge: DataFrame, as_of) -> DataFrame:
     )
 
 
-def arr_by_product_family(snapshot: DataFrame, products: DataFrame) -> DataFrame:
+def arr_by_product_family(state: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, paying accounts and subscriptions per product family, type and month end.
 
     Two-level aggregation: first per account within a group (so distinct
     accounts become a plain count), then per group.  A product missing from
     ``products`` forms a NULL group of its own.
     """
-    fam = products.select("product_id", "pfamily_id", "ptype_id")
-    s = snapshot.join(bounded_broadcast(fam, size_of=products), "product_id", "left")
-    per_account = s.groupBy("month_end", "pfamily_id", "ptype_id", "account_id").agg(
-        F.count(F.lit(1)).alias("subs"), F.sum(EXACT).alias("amt")
-    )
-    agg = per_account.groupBy("month_end", "pfamily_id", "ptype_id").agg(
-        F.count(F.lit(1)).alias("accounts"), F.sum("subs").alias("subscriptions"), F.sum("amt").alias("amt")
-    )
-    return agg.select(
-        "month_end", "pfamily_id", "ptype_id", "accounts", "subscriptions", monthly(F.col("amt")).alias("monthly_arr_local")
+    group = ["pfamily_id", "ptype_id"]
+    fam = products.select("product_id", *group)
+    changes = state_changes(state).join(bounded_broadcast(fam, size_of=products), "product_id", "left")
+    agg = span_rows(total_spans(changes, ("account_id", *group))).groupBy("month_end", *group).agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("n").alias("subscriptions"), F.sum("eop").alias("amt")
     )
+    return agg.select("month_end", *group, "accounts", "subscriptions", monthly(F.col("amt")).alias("monthly_arr_local"))
 
 
 def account_regions(customers: DataFrame, countries: DataFrame) -> DataFrame:
@@ -182,44 +186,55 @@ def account_regions(customers: DataFrame, countries: DataFrame) -> DataFrame:
     ).select("account_id", "region_id")
 
 
-def arr_by_region_month(snapshot: DataFrame, regions: DataFrame) -> DataFrame:
+def arr_by_region_month(state: DataFrame, regions: DataFrame) -> DataFrame:
     """Revenue and paying accounts per region and month end.
 
-    The snapshot is first reduced to one row per account and month end, so
-    the join to the customer dimension carries at most one row per account
-    and month, whatever the skew of the ledger.
+    The spans of an account's revenue meet its region before they are expanded
+    to month ends, so the join carries one row per change of an account.
     """
-    per_account = snapshot.groupBy("account_id", "month_end").agg(F.sum(EXACT).alias("amt"))
-    s = per_account.join(regions, "account_id", "left")
-    agg = s.groupBy("month_end", "region_id").agg(F.count(F.lit(1)).alias("accounts"), F.sum("amt").alias("amt"))
+    s = span_rows(total_spans(state_changes(state)).join(regions, "account_id", "left"))
+    agg = s.groupBy("month_end", "region_id").agg(F.count(F.lit(1)).alias("accounts"), F.sum("eop").alias("amt"))
     return agg.select("month_end", "region_id", "accounts", monthly(F.col("amt")).alias("monthly_arr_local"))
 
 
-def arr_by_customer_type(snapshot: DataFrame, customers: DataFrame) -> DataFrame:
+def arr_by_customer_type(state: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, accounts and paying accounts per customer type and month end.
 
     Accounts that are missing from ``customers``, or have no type there, form
-    a NULL group.  As for regions, the snapshot is reduced to one row per
-    account and month end before it meets the customers.
+    a NULL group.  As for regions, accounts meet the customers before their
+    revenue is expanded to month ends.
     """
-    per_account = snapshot.groupBy("account_id", "month_end").agg(F.sum(EXACT).alias("amt"))
     types = customers.select(F.col("customer_id").alias("account_id"), "cust_type_id")
-    agg = per_account.join(types, "account_id", "left").groupBy("month_end", "cust_type_id").agg(
-        F.count(F.lit(1)).alias("accounts"), F.count(F.when(F.col("amt") > 0, 1)).alias("paying_accounts"), F.sum("amt").alias("amt")
+    s = span_rows(total_spans(state_changes(state)).join(types, "account_id", "left"))
+    agg = s.groupBy("month_end", "cust_type_id").agg(
+        F.count(F.lit(1)).alias("accounts"), F.count(F.when(F.col("eop") > 0, 1)).alias("paying_accounts"), F.sum("eop").alias("amt")
     )
     return agg.select(
         "month_end", "cust_type_id", "accounts", "paying_accounts", monthly(F.col("amt")).alias("monthly_arr_local")
     )
 
 
-def cross_sell_events(snapshot: DataFrame) -> DataFrame:
-    """A paying account starting a product it never had while holding another product."""
-    first = snapshot.groupBy("account_id", "product_id").agg(F.min("month_end").alias("month_end"))
-    held = snapshot.groupBy("account_id", "month_end").agg(F.count(F.lit(1)).alias("products_before"))
-    prior = first.withColumn("prior_month", F.last_day(F.add_months("month_end", -1)))
-    return prior.join(
-        held.withColumnRenamed("month_end", "prior_month"), ["account_id", "prior_month"], "inner"
-    ).select("account_id", "product_id", "month_end", "products_before")
+def cross_sell_events(state: DataFrame) -> DataFrame:
+    """A paying account starting a product it never had while holding another product.
+
+    One window per account counts the products it held up to the month before, from
+    the months in which a product became active or inactive.
+    """
+    turned = F.col("active").cast("int") - F.col("prev_active").cast("int")
+    rows = state.select(
+        "account_id",
+        "product_id",
+        "month_end",
+        turned.alias("turned"),
+        (F.col("active") & F.col("prev_active_v").isNull()).alias("first"),
+        (F.year("month_end") * 12 + F.month("month_end")).alias("month"),
+    ).where("turned <> 0")
+    earlier = Window.partitionBy("account_id").orderBy("month").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.withColumn("products_before", F.sum("turned").over(earlier))
+        .where("first AND products_before > 0")
+        .select("account_id", "product_id", "month_end", "products_before")
+    )
 
 
 def quick_ratio_by_month(bridge: DataFrame) -> DataFrame:

@@ -35,13 +35,12 @@ def arr_monthly_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def arr_bop_eop(spark: SparkSession, folder: str) -> DataFrame:
     """Beginning and end-of-period revenue per account, product and month end."""
-    b = rv.balances_exact(Tables(spark, folder).contracts, THROUGH)
-    return rv._report_balances(b, rv.SERIES_KEYS + ["month_end"], "arr_local")
+    return rv.arr_bop_eop(rv.series_state(Tables(spark, folder).contracts, THROUGH))
 
 
 def account_month_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per account and month end, summed over the account's products."""
-    return rv.account_month_totals(rv.balances_exact(Tables(spark, folder).contracts, THROUGH))
+    return rv.account_month_totals(rv.series_state(Tables(spark, folder).contracts, THROUGH))
 
 
 def arr_bridge(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +85,8 @@ def account_revenue_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_accounts_by_arr(spark: SparkSession, folder: str) -> DataFrame:
     """The ten accounts with the highest recurring revenue at each month end."""
-    snap = rv.snapshot_exact(Tables(spark, folder).contracts, THROUGH)
-    return rr.top_accounts_by_arr(rv.account_eop_exact(snap), 10)
+    state = rv.series_state(Tables(spark, folder).contracts, THROUGH)
+    return rr.top_accounts_by_arr(rv.account_totals_exact(state), 10)
 
 
 def approx_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,31 +96,31 @@ def approx_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_arr_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of account revenue per month end."""
-    snap = rv.snapshot_exact(Tables(spark, folder).contracts, THROUGH)
-    return rr.approx_arr_percentiles(rv.account_eop_exact(snap))
+    state = rv.series_state(Tables(spark, folder).contracts, THROUGH)
+    return rr.approx_arr_percentiles(rv.account_totals_exact(state))
 
 
 def arr_by_product_family(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, paying accounts and subscriptions per product family, type and month end."""
     t = Tables(spark, folder)
-    return rr.arr_by_product_family(rv.snapshot_exact(t.contracts, THROUGH), t.products)
+    return rr.arr_by_product_family(rv.series_state(t.contracts, THROUGH), t.products)
 
 
 def arr_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and paying accounts per region and month end."""
     t = Tables(spark, folder)
-    return rr.arr_by_region_month(rv.snapshot_exact(t.contracts, THROUGH), rr.account_regions(t.customers, t.countries))
+    return rr.arr_by_region_month(rv.series_state(t.contracts, THROUGH), rr.account_regions(t.customers, t.countries))
 
 
 def arr_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, accounts and paying accounts per customer type and month end."""
     t = Tables(spark, folder)
-    return rr.arr_by_customer_type(rv.snapshot_exact(t.contracts, THROUGH), t.customers)
+    return rr.arr_by_customer_type(rv.series_state(t.contracts, THROUGH), t.customers)
 
 
 def cross_sell_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each time a paying account starts a new product while paying for another."""
-    return rr.cross_sell_events(rv.snapshot_exact(Tables(spark, folder).contracts, THROUGH))
+    return rr.cross_sell_events(rv.series_state(Tables(spark, folder).contracts, THROUGH))
 
 
 def revenue_recognition(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,18 +131,17 @@ def revenue_recognition(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_views_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and publish the snapshot, the BOP/EOP table and the customer bridge.
 
-    Each stage is written as a table and the next stage reads the written
-    table, so a rerun replaces all three and no stage recomputes another.
+    The running state of each account's products is worked out and written once; it is much
+    smaller than its months, and all three tables are made from it.  A rerun replaces them.
     """
-    contracts = Tables(spark, folder).contracts
-    snap = publish(rv.snapshot_exact(contracts, THROUGH), "arr_snapshot_exact")
+    state = publish(rv.series_state(Tables(spark, folder).contracts, THROUGH), "arr_series_state")
+    snapshot = rv.state_snapshot(state)
     publish(
-        snap.select(*rv.SERIES_KEYS, "month_end", rv.monthly(F.col(rv.EXACT)).alias("monthly_arr_local")),
+        snapshot.select(*rv.SERIES_KEYS, "month_end", rv.monthly(F.col(rv.EXACT)).alias("monthly_arr_local")),
         "arr_monthly_snapshot",
     )
-    balances = publish(rv.bop_eop_exact(snap), "arr_balances_exact")
-    publish(rv.arr_bop_eop(snap), "arr_bop_eop_calc")
-    bridge = rv.report_bridge(rv.label_exact(rv.account_totals_exact(balances)))
+    publish(rv.arr_bop_eop(state), "arr_bop_eop_calc")
+    bridge = rv.report_bridge(rv.label_exact(rv.account_totals_exact(state)))
     return publish(bridge, "arr_bridge_categorization")
 
 

@@ -35,3 +35,9 @@ def test_revenue_job_matches_sql(spark, request, folder_name, job, sql):
     folder = request.getfixturevalue(folder_name)
     n = assert_same_rows(job(spark, folder), folder, sql)
     assert n > 0
+
+
+@pytest.mark.parametrize("job", [jobs.account_month_totals, jobs.arr_bridge, jobs.arr_bridge_dense])
+def test_months_are_filled_in_after_the_last_shuffle(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()  # the last step comes first
+    assert "Generate explode(sequence(" in plan.partition("Exchange hashpartitioning")[0]
