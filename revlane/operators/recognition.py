@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlane.functions.dates import to_date
-from revlane.operators.revenue import SERIES_KEYS, THROUGH, distinct_contracts, to_cents
+from revlane.operators.revenue import SERIES_KEYS, THROUGH, series_contracts, to_cents
 
 #: End date of contracts without an end.
 EVERGREEN = dt.date(9999, 12, 31)
@@ -38,11 +38,11 @@ def revenue_recognition(contracts: DataFrame, through=THROUGH) -> DataFrame:
     from the month of its start through the month of its last day.  Contracts without an
     amount, without an end, or that end on or before their start are left out.
 
-    Each contract is spread over its months inside the task that reads it, and the sums are
-    formed there first, so a hot account sends one row per product and month from a task.
+    Each contract is spread over its months and summed inside the task that holds its account and
+    product, so months are never shuffled.  The number of tasks grows with the ledger.
     """
     through = to_date(through)
-    used = distinct_contracts(
+    used = series_contracts(
         contracts.where("contract_amount IS NOT NULL AND end_date > start_date")
         .where(F.col("end_date") < F.lit(EVERGREEN))
         .select("contract_id", *SERIES_KEYS, "contract_amount", "start_date", "end_date")

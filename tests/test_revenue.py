@@ -37,7 +37,7 @@ def test_revenue_job_matches_sql(spark, request, folder_name, job, sql):
     assert n > 0
 
 
-@pytest.mark.parametrize("job", [jobs.account_month_totals, jobs.arr_bridge, jobs.arr_bridge_dense])
+@pytest.mark.parametrize("job", [jobs.account_month_totals, jobs.arr_bridge, jobs.arr_bridge_dense, jobs.revenue_recognition])
 def test_months_are_filled_in_after_the_last_shuffle(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()  # the last step comes first
     assert "Generate explode(sequence(" in plan.partition("Exchange hashpartitioning")[0]
