@@ -40,6 +40,13 @@ def test_addon_model_ranks_held_out_terms(spark, sf001):
     assert _auc(scored, labels) >= 0.66
 
 
+def test_model_features_read_the_ledger_once(spark, sf001):
+    t = Tables(spark, sf001)
+    for build in (models.renewal_features, models.addon_features):
+        plan = build(t.contracts, t.customers, t.products, None, "2026-06-30")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("contracts.parquet") == 1
+
+
 def test_projection_contracted_part_matches_snapshot(spark, sf001):
     t = Tables(spark, sf001)
     out = {r["month_end"]: r for r in subscriptions.arr_projection(spark, sf001).collect()}
