@@ -53,8 +53,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that consist of benchmark passages to a twentieth or more."""
-    found = find_passages(_judged(docs), read_corpus(spark, sf_dir, "benchmark"))
-    return found.where("NOT contaminated").select("row.*")
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
+    found = find_passages(docs.select(others, "text"), read_corpus(spark, sf_dir, "benchmark")).where("NOT contaminated")
+    return found.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -166,10 +166,11 @@ def find_passages(
         "items": ("array<string>", pa.list_(pa.string())),
         "spans": ("array<struct<start:bigint,end:bigint>>", pa.list_(span)),
     }
-    row = F.struct(*(F.col(f"`{c}`") for c in names)).alias("row")
-    found = map_texts(docs.select(row, F.col(f"`{text}`").alias("text")), "text", columns, prepare)
+    # Texts are most of a batch's size, so only one copy of them goes through the tasks.
+    row = F.struct(F.lit(0).alias(made[0]), *(F.col(f"`{c}`") for c in names if c != text)).alias("row")
+    found = map_texts(docs.select(row, F.col(f"`{text}`").alias("text")), "text", columns, prepare, keep_text=True)
     return found.select(
-        *(F.col("row")[c].alias(c) for c in names),
+        *((F.col("text") if c == text else F.col("row")[c]).alias(c) for c in names),
         *columns,
         ((F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(share) * F.col("n_words"))).alias("contaminated"),
     )

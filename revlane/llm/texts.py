@@ -88,15 +88,18 @@ def map_texts(
     text: str,
     columns: dict[str, tuple[str, pa.DataType]],
     prepare: Callable[[], Callable[[list], dict]],
+    keep_text: bool = False,
 ) -> DataFrame:
     """Replace the column ``text`` by columns computed from it; other columns pass through.
 
+    With ``keep_text`` it passes through too, so that a caller who needs it sends no second copy along.
+
     ``columns`` gives each new column's Spark and Arrow type.  ``prepare`` runs once per
     task and returns the function from a list of texts to a dict of column values.
     """
-    keep = [c for c in df.columns if c != text]
+    keep = [c for c in df.columns if keep_text or c != text]
     schema = ", ".join(
-        [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != text]
+        [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name in keep]
         + [f"`{name}` {kind}" for name, (kind, _) in columns.items()]
     )
 
