@@ -2,7 +2,7 @@
 
 A text becomes a vector of hashed character n-grams (one to three letters, with word edges),
 weighted by TF-IDF and scaled to length one.  Each language has a few centroids, found by
-clustering sample texts, so that unlike kinds of text in one language do not blur into one
+clustering its texts, so that unlike kinds of text in one language do not blur into one
 average.  The language of the centroid with the highest cosine wins; a text far from all
 centroids is rejected.  How far is learned from labelled texts that no centroid was built
 from: by the number of distinct n-grams, since short texts are less like any centroid.
@@ -29,8 +29,12 @@ WIDTH = 1 << 13
 ENTRY = np.dtype([("bucket", np.uint16), ("weight", np.float32)])
 #: Characters turned into n-grams at a time.
 CHUNK = 1 << 20
-#: Texts from which on a language lends a fifth of its sample to learn the least cosines.
+#: Texts from which on a language lends a fifth of them to learn the least cosines.
 LENDING = 50
+#: Times that all texts are assigned to centroids, which then move to the middle of their texts.
+PASSES = 2
+#: Vectors are summed as whole multiples of 1/SCALE, so that sums do not depend on the order of texts.
+SCALE = 1 << 24
 #: Cosines of one text size from which its least cosine can be learned, and the least cosine if no size has as many.
 LEAST_COSINES, LEAST_SIMILARITY = 50, 0.05
 
@@ -137,6 +141,35 @@ def _cluster(x: np.ndarray, k: int) -> np.ndarray:
     return centers.astype(np.float32)
 
 
+def _centered(rows: DataFrame, languages: list[str], centroids: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Each centroid moved to the middle of the texts in its language that are nearest to it, over all rows."""
+    own = {name: np.flatnonzero(np.array(languages) == name) for name in set(languages)}
+
+    def add(batches: Iterator[pa.RecordBatch]):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part in slices(batch, "text"):
+                texts, names = part.column("text").to_pylist(), part.column("language").to_pylist()
+                for text, name in zip(texts, names):
+                    (x,), (some,) = vectors([text], idf)
+                    if some and name in own:
+                        nearest = int(own[name][(centroids[own[name]] @ x).argmax()])
+                        total = sums.setdefault(nearest, np.zeros(WIDTH, dtype=np.int64))
+                        total += np.rint(x * SCALE).astype(np.int64)
+        for centroid, total in sums.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(WIDTH, centroid, dtype=np.int32)), pa.array(np.arange(WIDTH, dtype=np.int32)), pa.array(total)],
+                names=["centroid", "bucket", "total"],
+            )
+
+    found = rows.select("text", "language").mapInArrow(add, "centroid int, bucket int, total bigint")
+    sums = found.groupBy("centroid", "bucket").agg(F.sum("total").alias("total")).toArrow()  # one row per entry of a centroid
+    centers = np.zeros(centroids.shape)
+    centers[sums["centroid"].to_numpy(), sums["bucket"].to_numpy()] = sums["total"].to_numpy()
+    length = np.linalg.norm(centers, axis=1, keepdims=True)
+    return np.where(length > 0, centers / np.maximum(length, 1), centroids).astype(np.float32)
+
+
 def _sizes(x: np.ndarray) -> np.ndarray:
     """Binary logarithm of the number of distinct n-grams."""
     return np.log2(np.maximum(np.count_nonzero(x, axis=1), 1))
@@ -153,19 +186,22 @@ def _learn_least(held: DataFrame, languages: list[str], centroids: np.ndarray, i
     names = np.array(languages)
 
     def compare(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            for text, language in zip(batch.column("text").to_pylist(), batch.column("language").to_pylist()):
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            found = [np.zeros((0, 3))]
+            for text, language in zip(part.column("text").to_pylist(), part.column("language").to_pylist()):
                 x, some = vectors([text[: 1 << i] for i in range(len(text).bit_length())] + [text], idf)
                 x, own = x[some], names == language
                 if len(x) and own.any():
                     cosine = x @ centroids.T
                     other = cosine[:, ~own].max(axis=1) if not own.all() else np.full(len(x), np.nan)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.rint(_sizes(x)).astype(np.int32)), pa.array(cosine[:, own].max(axis=1), pa.float32()),
-                         pa.array(other, pa.float32(), from_pandas=True)], names=["size", "own", "other"],
-                    )
-
-    cosines = held.select("text", "language").mapInArrow(compare, "size int, own float, other float")
+                    found.append(np.column_stack((np.rint(_sizes(x)), cosine[:, own].max(axis=1), other)))
+            size, own, other = np.concatenate(found).round(4).T  # few distinct values keep the percentiles' tables small
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(size.astype(np.int32)), pa.array(own, pa.float64()), pa.array(other, pa.float64(), from_pandas=True)],
+                names=["size", "own", "other"],
+            )
+
+    cosines = held.select("text", "language").mapInArrow(compare, "size int, own double, other double")
     found = cosines.groupBy("size").agg(
         F.count("*").alias("n"), F.percentile("own", F.lit(0.01)).alias("own"), F.percentile("other", F.lit(0.99)).alias("other")
     )
@@ -181,8 +217,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn centroids, and how near to them a text must be, from labelled texts.
 
-    N-gram weights come from all rows.  Centroids come from about ``sample`` texts per
-    language, drawn by ``key``, and the least cosines from a quarter as many others.  Rows with a null language, or without any letter, teach nothing.
+    N-gram weights come from all rows, centroids from four fifths of them, and the least cosines
+    from the others.  Clustering starts from about ``sample`` texts per language, drawn by ``key``.
+    Rows with a null language, or without any letter, teach nothing.
     """
     rows = labelled.select(
         F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("language")
@@ -190,10 +227,10 @@ def fit_languages(
     frequency, n = _text_frequencies(rows)
     idf = np.log((1 + n) / (1 + frequency)) + 0.1
     sizes = {r.language: r["count"] for r in rows.groupBy("language").count().collect()}
-    share = F.lit(0.0)
+    first, most = F.lit(0.0), F.lit(1.0)  # shares of a language's texts
     for name, size in sizes.items():
-        most = 0.8 if size >= LENDING else 1.0
-        share = F.when(F.col("language") == name, min(most, sample / size)).otherwise(share)
+        own, lent = F.col("language") == name, 0.2 if size >= LENDING else 0.0
+        first, most = F.when(own, min(1 - lent, sample / size)).otherwise(first), F.when(own, 1 - lent).otherwise(most)
 
     def centroids(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         x = np.zeros((len(frame), WIDTH), dtype=np.float32)
@@ -204,13 +241,15 @@ def fit_languages(
         return pd.DataFrame({"language": [key[0]] * len(found), "centroid": [c.tolist() for c in found]})
 
     draw = unit_hash("key", seed="language")
-    drawn = _packed_vectors(rows.where(draw < share), idf).where("vector IS NOT NULL")
+    drawn = _packed_vectors(rows.where(draw < first), idf).where("vector IS NOT NULL")
     found = drawn.groupBy("language").applyInPandas(centroids, "language string, centroid array<float>").collect()
     found.sort(key=lambda r: (r.language, r.centroid))
     languages = [r.language for r in found]
     centers = np.array([r.centroid for r in found], dtype=np.float32).reshape(-1, WIDTH)
-    held = rows.where((draw >= share) & (draw < 1.25 * share))
-    return LanguageModel(languages, centers, idf.astype(np.float32), _learn_least(held, languages, centers, idf))
+    for _ in range(PASSES if languages else 0):
+        centers = _centered(rows.where(draw < most), languages, centers, idf)
+    least = _learn_least(rows.where(draw >= most), languages, centers, idf)
+    return LanguageModel(languages, centers, idf.astype(np.float32), least)
 
 
 def identify_languages(

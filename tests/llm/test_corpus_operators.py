@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from revlane.llm import fingerprints, jobs, near_duplicates
-from revlane.llm.language_id import identify_languages
+from revlane.llm.language_id import fit_languages, identify_languages
 from revlane.llm.mixing import mix_sources
 from revlane.llm.near_duplicates import group_near_duplicates
 from revlane.llm.texts import ship_package, spaced_words
@@ -127,6 +127,14 @@ def test_texts_in_an_unlearned_language_are_rejected(spark, unknown):
     assert identify_languages(short, model).agg(F.avg(F.col("rejected").cast("int"))).first()[0] < 0.03
 
 
+def test_every_labelled_text_moves_the_centroids(spark):
+    # Made-up texts, with one centroid, that starts from about 20 of 400 texts.
+    rows = [(i, "abc abd " * 5 + f"xy{chr(0x4E00 + i)}", "en") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = fit_languages(docs, sample=20, clusters=1)
+    assert (model.centroids[0] > 0).sum() > 600  # each text has n-grams of its own
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_keeps_columns(spark, folder):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)
