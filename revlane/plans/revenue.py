@@ -141,7 +141,7 @@ def revenue_views_refresh(spark: SparkSession, folder: str) -> DataFrame:
         "arr_monthly_snapshot",
     )
     publish(rv.arr_bop_eop(state), "arr_bop_eop_calc")
-    bridge = rv.report_bridge(rv.label_exact(rv.account_totals_exact(state)))
+    bridge = rv.report_bridge(rv.label_exact(rv.account_totals_exact(rv.brought_together(state, "account_id"))))
     return publish(bridge, "arr_bridge_categorization")
 
 

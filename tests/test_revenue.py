@@ -41,3 +41,9 @@ def test_revenue_job_matches_sql(spark, request, folder_name, job, sql):
 def test_months_are_filled_in_after_the_last_shuffle(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()  # the last step comes first
     assert "Generate explode(sequence(" in plan.partition("Exchange hashpartitioning")[0]
+
+
+@pytest.mark.parametrize("job", [jobs.account_month_totals, jobs.arr_bridge_dense, jobs.revenue_recognition])
+def test_copies_are_removed_before_an_account_meets_in_one_task(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()  # the last step comes first
+    assert "keys=[block" in plan.partition("Exchange hashpartitioning(account_id")[2]
