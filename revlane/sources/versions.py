@@ -58,11 +58,12 @@ def write(rows: DataFrame, path: str, version: int, replaced: list[int] | None =
     """Write ``version``: ``rows`` (with their ``part``) take the place of the parts ``replaced``.
 
     The other parts stay as they were in the version before; without ``replaced`` there are none.
-    A replaced part that gets no rows is gone.
+    A replaced part that gets no rows is gone.  Each task writes a file for every part it has rows of,
+    so the rows of a part should be in few tasks.
     """
     spark = rows.sparkSession
     data = f"{path}/data/version={version}"
-    rows.repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(data)
+    rows.write.mode("overwrite").partitionBy(PART).parquet(data)
     known = {} if replaced is None else places(spark, path, version - 1)
     known = {p: v for p, v in known.items() if p not in set(replaced or ())}
     known |= dict.fromkeys(_numbers(_names(spark, data), PART), version)

@@ -68,7 +68,7 @@ def start_ledger(spark: SparkSession, job: str, contracts: DataFrame) -> None:
     """Store the first version of the ledger, if there is none yet."""
     path = _path(spark, job, "ledger")
     if versions.latest(spark, path) is None:
-        rows = rv.distinct_contracts(contracts.select(*LEDGER_COLUMNS))
+        rows = rv.distinct_contracts(rv.neighbours_together(contracts.select(*LEDGER_COLUMNS), "contract_id"))
         empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in LEDGER if f.name in PRIORITY]
         versions.write(rows.select("*", *empty, _part("contract_id", CONTRACTS_PER_PART)), path, 0)
 
@@ -85,7 +85,7 @@ def merge_delivery(spark: SparkSession, job: str, files: DataFrame, batch_id: in
     path = _path(spark, job, "ledger")
     if versions.latest(spark, path) <= batch_id:
         parts = _parts_of(loaded, "contract_id", CONTRACTS_PER_PART)
-        rows = versions.read(spark, path, LEDGER, batch_id, parts).unionByName(loaded)
+        rows = rv.neighbours_together(versions.read(spark, path, LEDGER, batch_id, parts).unionByName(loaded), "contract_id")
         newest = Window.partitionBy("contract_id").orderBy(*(F.col(c).desc_nulls_last() for c in PRIORITY))
         kept = rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
         versions.write(kept.select("*", _part("contract_id", CONTRACTS_PER_PART)), path, batch_id + 1, parts)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 from decimal import Decimal
 from uuid import uuid4
@@ -298,3 +299,13 @@ def test_a_stopped_delivery_is_taken_up_where_it_stopped(spark, sf0001, small_pa
     merged = landing.merge_into_ledger(contracts, landing.typed_csv_load(delivery))
     bridge = versions.read(spark, paths["bridge"], ledger_files.BRIDGE)
     assert sorted(map(str, bridge.collect())) == sorted(map(str, revenue.arr_bridge(merged).select(bridge.columns).collect()))
+
+
+def test_a_longer_ledger_is_merged_in_more_tasks(spark, sf0001, monkeypatch):
+    written = []
+    monkeypatch.setattr(revenue, "BYTES_PER_TASK", 1000)
+    monkeypatch.setattr(versions, "write", lambda rows, *_: written.append(rows))
+    ledger_files.start_ledger(spark, f"tasks-{uuid4().hex}", read_table(spark, sf0001, "contracts"))
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    tasks = re.findall(r"Exchange rangepartitioning\(contract_id.*, (\d+)\)", plan)
+    assert plan.count("Exchange ") == len(tasks) == 1 and int(tasks[0]) > spark.sparkContext.defaultParallelism
