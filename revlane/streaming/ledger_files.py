@@ -112,15 +112,17 @@ def ledger_file_stream(spark: SparkSession, folder: str, max_files: int | None =
     return versions.read(spark, _path(spark, job, "ledger"), LEDGER).select(*LEDGER_COLUMNS)
 
 
-def start_bridge(spark: SparkSession, job: str) -> None:
-    """Store the change events of the first ledger and the bridge they make, if there are none yet."""
+def start_bridge(spark: SparkSession, job: str, version: int = 0) -> None:
+    """Store the change events of the ledger's ``version`` and the bridge they make, if there are none yet."""
     events, bridge = _path(spark, job, "events"), _path(spark, job, "bridge")
     if versions.latest(spark, events) is None:
-        ledger = versions.read(spark, _path(spark, job, "ledger"), LEDGER, 0)
-        versions.write(rv.change_events(ledger).select("*", _part("account_id", ACCOUNTS_PER_PART)), events, 0)
+        ledger = versions.read(spark, _path(spark, job, "ledger"), LEDGER, version)
+        rows = rv.span_events(rv.neighbours_together(rv.block_spans(ledger), "account_id"))
+        versions.write(rows.select("*", _part("account_id", ACCOUNTS_PER_PART)), events, version)
     if versions.latest(spark, bridge) is None:
-        rows = rv.bridge_from_events(versions.read(spark, events, EVENTS, 0))
-        versions.write(rows.select("*", _part("account_id", ACCOUNTS_PER_PART)), bridge, 0)
+        version = versions.latest(spark, events)
+        rows = rv.bridge_from_events(versions.read(spark, events, EVENTS, version))
+        versions.write(rows.select("*", _part("account_id", ACCOUNTS_PER_PART)), bridge, version)
 
 
 def changed_events(spark: SparkSession, job: str, loaded: DataFrame, batch_id: int) -> DataFrame:
@@ -143,10 +145,13 @@ def _summed(events: DataFrame) -> DataFrame:
 def refresh_bridge(spark: SparkSession, job: str, loaded: DataFrame, batch_id: int) -> None:
     """Bring the change events and the bridge to the ledger's version after a delivery."""
     events, bridge = _path(spark, job, "events"), _path(spark, job, "bridge")
+    if min(versions.latest(spark, events), versions.latest(spark, bridge)) > batch_id:
+        return
     changes = store.stage(changed_events(spark, job, loaded, batch_id), f"{job}/changes")
     parts = _parts_of(changes, "account_id", ACCOUNTS_PER_PART)
     if versions.latest(spark, events) <= batch_id:
-        rows = _summed(versions.read(spark, events, EVENTS, batch_id, parts).unionByName(changes))
+        rows = versions.read(spark, events, EVENTS, batch_id, parts).unionByName(changes)
+        rows = _summed(rv.neighbours_together(rows, "account_id"))
         versions.write(rows.select("*", _part("account_id", ACCOUNTS_PER_PART)), events, batch_id + 1, parts)
     if versions.latest(spark, bridge) <= batch_id:
         rows = rv.bridge_from_events(versions.read(spark, events, EVENTS, batch_id + 1, parts))
@@ -156,13 +161,18 @@ def refresh_bridge(spark: SparkSession, job: str, loaded: DataFrame, batch_id: i
 def revenue_stream_refresh(
     spark: SparkSession, folder: str, max_files: int | None = None, job: str = "revenue_refresh"
 ) -> DataFrame:
-    """Keep the published customer bridge current while booking exports land; return the bridge."""
+    """Keep the published customer bridge current while booking exports land; return the bridge.
+
+    It is first made from the ledger as it is after the first delivery.
+    """
     job = scoped(job, folder)
     start_ledger(spark, job, read_table(spark, folder, "contracts"))
-    start_bridge(spark, job)
 
     def on_batch(files: DataFrame, batch_id: int) -> None:
-        refresh_bridge(spark, job, merge_delivery(spark, job, files, batch_id), batch_id)
+        loaded = merge_delivery(spark, job, files, batch_id)
+        start_bridge(spark, job, batch_id + 1)
+        refresh_bridge(spark, job, loaded, batch_id)
 
     _run(spark, folder, job, max_files, on_batch)
+    start_bridge(spark, job)  # for a ledger without any delivery
     return versions.read(spark, _path(spark, job, "bridge"), BRIDGE)

@@ -309,3 +309,11 @@ def test_a_longer_ledger_is_merged_in_more_tasks(spark, sf0001, monkeypatch):
     plan = written[0]._jdf.queryExecution().executedPlan().toString()
     tasks = re.findall(r"Exchange rangepartitioning\(contract_id.*, (\d+)\)", plan)
     assert plan.count("Exchange ") == len(tasks) == 1 and int(tasks[0]) > spark.sparkContext.defaultParallelism
+
+
+def test_stored_events_make_a_bridge_in_one_shuffle(spark):
+    events = spark.range(9).selectExpr(
+        "id AS account_id", "1 AS product_id", "date'2026-01-31' AS month_end", "id AS d_amt", "id AS d_known", "id AS d_n"
+    )
+    plan = revenue.bridge_from_events(events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
