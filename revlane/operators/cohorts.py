@@ -91,16 +91,19 @@ def addon_eligible(contracts: DataFrame, as_of) -> DataFrame:
     return active.join(pending, PAIR_KEYS, "left_anti")
 
 
-def lapsed_subscriptions(contracts: DataFrame, as_of) -> DataFrame:
-    """Account-products whose last contract ended before ``as_of``, with days since expiry."""
+def lapsed_subscriptions(contracts: DataFrame, as_of, *of_last: str) -> DataFrame:
+    """Account-products whose last contract ended before ``as_of``, with days since expiry.
+
+    ``of_last`` names columns to take from the contract, or the term, that ended last.
+    """
     as_of = to_date(as_of)
     last = (
         contracts.where(F.col("contract_date") <= F.lit(as_of))
         .groupBy(*PAIR_KEYS)
-        .agg(F.max("end_date").alias("last_end"))
+        .agg(F.max("end_date").alias("last_end"), *(F.max_by(c, "end_date").alias(c) for c in of_last))
     )
     return last.where(F.col("last_end") < F.lit(as_of)).select(
-        *PAIR_KEYS, "last_end", days_between(F.lit(as_of), "last_end").cast("int").alias("days_since_exp")
+        *PAIR_KEYS, "last_end", days_between(F.lit(as_of), "last_end").cast("int").alias("days_since_exp"), *of_last
     )
 
 
@@ -109,6 +112,7 @@ def winback_propensity(lapsed: DataFrame, bands: DataFrame, base: float = 0.01)
 
     The bands are first cut into disjoint day ranges, each owned by one band,
     so the join matches at most one range per row and needs no aggregation afterwards.
+    Further columns of ``lapsed`` are kept.
     """
     owned = resolve_ranges(
         bands.select(
@@ -123,9 +127,7 @@ def winback_propensity(lapsed: DataFrame, bands: DataFrame, base: float = 0.01)
     )
     j = join_ranges(lapsed, owned, F.col("days_since_exp"), {"recap_prob": "recap_prob"})
     return j.select(
-        *PAIR_KEYS,
-        "last_end",
-        "days_since_exp",
+        *lapsed.columns,
         (F.col("recap_prob").cast("double") * F.lit(base)).alias("act_recap_prob"),
     )
 

@@ -17,7 +17,8 @@ For each future month end ``m`` after ``as_of``:
   expiry, times the monthly revenue of their last term.
 
 All parts are sums over rows expanded to at most twelve future months,
-grouped by month end with map-side partial aggregation.
+grouped by month end with map-side partial aggregation.  Only the win-back part needs
+contracts that have ended; the others read those that end after ``as_of``.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from revlane.functions.dates import days_between, month_ends_before, to_date
 from revlane.functions.dims import bounded_broadcast
 from revlane.operators import cohorts
+from revlane.operators.revenue import brought_together
 from revlane.operators.terms import TERM_KEYS, booked_by, subscription_terms
 
 HORIZON = 12
@@ -67,9 +69,9 @@ def arr_projection(
     as_of = to_date(as_of)
     first_m = F.last_day(F.add_months(F.lit(as_of), 1))
     last_m = F.last_day(F.add_months(F.lit(as_of), horizon))
-    used = booked_by(contracts, as_of)
+    used = booked_by(contracts, as_of, F.col("end_date") > F.lit(as_of))
 
-    live = used.where(F.col("end_date") > F.lit(as_of)).select(
+    live = used.select(
         "contract_amount",
         F.explode(
             _future_months(F.greatest(F.last_day("start_date"), first_m), F.least(month_ends_before("end_date"), last_m))
@@ -80,38 +82,39 @@ def arr_projection(
     )
 
     terms = subscription_terms(used)
-    starts = used.select("account_id", "product_id", F.col("start_date").alias("end_date")).distinct()
-    ending = terms.where((F.col("end_date") > F.lit(as_of)) & (F.col("end_date") <= last_m)).join(
-        starts, TERM_KEYS, "left_anti"
-    )
+    booked_ahead = (F.col("contract_date") <= F.lit(as_of)) & (F.col("start_date") > F.lit(as_of))
+    starts = contracts.where(booked_ahead).select("account_id", "product_id", F.col("start_date").alias("end_date")).distinct()
     chance = bounded_broadcast(renewal_chance(day_curves), size_of=day_curves)
-    renew = ending.withColumn("q_key", F.least(F.greatest(F.col("quantity"), F.lit(10)), F.lit(26))).join(
-        chance, "q_key", "left"
-    )
-    renew_rows = renew.select(
-        (F.col("amount").cast("double") / 12 * F.coalesce(F.col("p_renew"), F.lit(0.0))).alias("v"),
-        F.explode(_future_months(F.last_day("end_date"), F.least(F.last_day(F.add_months("end_date", 11)), last_m))).alias("m"),
-    )
-    renewals = renew_rows.groupBy(F.last_day("m").alias("month_end")).agg(F.sum("v").alias("expected_renewal_arr"))
-
     mean_added = qty_curves.where(F.col("curve") == "addon").agg(
         (F.sum(F.col("quantity") * F.col("weight")) / F.sum("weight")).alias("mean_added")
     ).first()["mean_added"] or 0.0
-    in_force = terms.where((F.col("first_start") <= F.lit(as_of)) & (F.col("end_date") > F.lit(as_of)))
     p_day = addon_daily_prob / 100.0
-    expand_rows = in_force.select(
-        (F.col("amount").cast("double") / 12 / F.greatest(F.col("quantity"), F.lit(1)) * F.lit(mean_added)).alias("per"),
-        "end_date",
-        F.explode(_future_months(first_m, F.least(month_ends_before("end_date"), last_m))).alias("m"),
-    ).select(
-        (F.col("per") * (F.lit(1.0) - F.pow(F.lit(1.0 - p_day), days_between(F.last_day("m"), F.lit(as_of))))).alias("v"),
-        F.last_day("m").alias("month_end"),
+    ahead = (
+        terms.join(starts.withColumn("renewed", F.lit(True)), TERM_KEYS, "left")
+        .withColumn("q_key", F.least(F.greatest(F.col("quantity"), F.lit(10)), F.lit(26)))
+        .join(chance, "q_key", "left")
+        .select(
+            "end_date",
+            F.when(F.col("renewed").isNull(), F.col("amount").cast("double") / 12 * F.coalesce(F.col("p_renew"), F.lit(0.0))).alias("renewal"),
+            F.when(
+                F.col("first_start") <= F.lit(as_of),
+                F.col("amount").cast("double") / 12 / F.greatest(F.col("quantity"), F.lit(1)) * F.lit(mean_added),
+            ).alias("per_addon"),
+            F.explode(_future_months(first_m, last_m)).alias("m"),
+        )
+        .withColumn("month_end", F.last_day("m"))
+    )
+    renewed_then = F.col("month_end").between(F.last_day("end_date"), F.last_day(F.add_months("end_date", 11)))
+    addon_by_then = F.lit(1.0) - F.pow(F.lit(1.0 - p_day), days_between("month_end", F.lit(as_of)))
+    grown = ahead.groupBy("month_end").agg(
+        F.sum(F.when(renewed_then, F.col("renewal"))).alias("expected_renewal_arr"),
+        F.sum(F.when(F.col("month_end") < F.col("end_date"), F.col("per_addon") * addon_by_then)).alias("expected_expansion_arr"),
     )
-    expansion = expand_rows.groupBy("month_end").agg(F.sum("v").alias("expected_expansion_arr"))
 
-    lapsed = cohorts.winback_propensity(cohorts.lapsed_subscriptions(contracts, as_of), winback_bands, base_recap_prob)
-    last_terms = terms.select("account_id", "product_id", F.col("end_date").alias("last_end"), "amount")
-    wb = lapsed.join(last_terms, ["account_id", "product_id", "last_end"], "left")
+    # All terms of an account and product are in one task, so the last one is found there with its amount.
+    subscribed = booked_by(contracts.dropna(subset=cohorts.PAIR_KEYS), as_of)
+    all_terms = subscription_terms(brought_together(subscribed, *cohorts.PAIR_KEYS)).withColumnRenamed("last_booked", "contract_date")
+    wb = cohorts.winback_propensity(cohorts.lapsed_subscriptions(all_terms, as_of, "amount"), winback_bands, base_recap_prob)
     wb_rows = wb.select(
         (F.col("amount").cast("double") / 12).alias("value"),
         (F.coalesce(F.col("act_recap_prob"), F.lit(0.0)) / 100.0).alias("p"),
@@ -128,8 +131,7 @@ def arr_projection(
     parts = ["contracted_arr", "expected_renewal_arr", "expected_expansion_arr", "expected_winback_arr"]
     out = (
         months.join(contracted, "month_end", "left")
-        .join(renewals, "month_end", "left")
-        .join(expansion, "month_end", "left")
+        .join(grown, "month_end", "left")
         .join(winbacks, "month_end", "left")
         .fillna(0.0, parts)
     )

@@ -61,6 +61,33 @@ def test_projection_contracted_part_matches_snapshot(spark, sf001):
     assert all(0.0 <= p <= 1.0 for p in chance.values())
 
 
+def test_projection_reads_ended_contracts_once(spark, sf001):
+    plan = subscriptions.arr_projection(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    filters = [above for above, line in zip(plan, plan[1:]) if "Relation [account_id" in line]
+    assert len([f for f in filters if "> 2026-06-30" not in f]) == 1
+
+
+def test_projection_expects_the_last_term_of_a_lapsed_product_back(spark, sf001):
+    day = dt.date.fromisoformat
+    rows = [  # made up for the test
+        (account, number, day(start), Decimal(amount), 1, 5, day(start), day(end))
+        for account, number, amount, start, end in [
+            (1, 1, "1200.00", "2023-01-01", "2024-01-01"),
+            (1, 2, "2400.00", "2024-01-01", "2025-01-01"),
+            (1, 2, "2400.00", "2024-01-01", "2025-01-01"),
+            (None, 3, "9600.00", "2024-01-01", "2025-01-01"),
+        ]
+    ]
+    t = Tables(spark, sf001)
+    bands = spark.createDataFrame([(1, 4000, 100)], "min_days int, max_days int, recap_prob int")
+    out = projection.arr_projection(
+        spark.createDataFrame(rows, CONTRACTS), t.day_curves, bands, t.qty_curves, "2026-06-30", base_recap_prob=0.01
+    )
+    first = out.orderBy("month_end").first()
+    assert abs(first["expected_winback_arr"] - 200 * (1 - 0.99**31)) < 1e-9
+    assert first["projected_arr"] == first["expected_winback_arr"]
+
+
 def test_winback_rates_are_rates(spark, sf001):
     rows = subscriptions.fit_winback_rates(spark, sf001).collect()
     bands = Tables(spark, sf001).winback_bands.count()
